@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from knightline.session import checkpointed
 
 # The per-partition table joined back is broadcast while the number of
 # partitions stays under this bound.
@@ -23,7 +24,7 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal")
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
     )
-    fixed = sorted_rows.checkpoint(eager=True)
+    fixed = checkpointed(sorted_rows)
     parts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knightline.operators import approx, archives, curate, export, lookup, openings, pools, records, trim
+from knightline.operators import approx, archives, curate, export, lookup, openings, pools, ratings, records, trim
 from knightline.operators.curate import fence, one_per_record
 from knightline.sources import tables
-from knightline.sources.documents import game_documents
+from knightline.plans import jobs
+from knightline.session import scratch_path
 from knightline.schema import STORED_COLUMNS
 
 
@@ -413,5 +414,71 @@ def export_player_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One JSON document per stored game."""
-    return game_documents(_games(spark, folder))
+    """One JSON document per stored game, published over eight writers; the documents as written."""
+    return jobs.publish_and_read(read_games(spark, folder), scratch_path(spark, "documents"))
+
+
+def publish_game_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The publishing job: read the store, append one document per game to the collection."""
+    return jobs.publish_and_read(read_games(spark, folder), scratch_path(spark, "collection"))
+
+
+# Jobs that write -------------------------------------------------------------------
+
+
+def write_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated games written partitioned by year and month, as read back."""
+    games = curate.curate_games(_records(spark, folder))
+    return jobs.write_and_read_games(games, scratch_path(spark, "games"), "append", jobs.RECORD_KEY)
+
+
+def curate_with_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept games to the store, rejected records with reason and text to quarantine; the statuses."""
+    work = scratch_path(spark, "quarantine")
+    return jobs.curate_quarantine(_records(spark, folder), f"{work}/games", f"{work}/quarantine")
+
+
+def dedupe_stored_games_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored table without copies; each distinct row with its copy count."""
+    return jobs.rewrite_without_copies(_games(spark, folder), scratch_path(spark, "deduped"))
+
+
+def trim_oversize_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Reduced copies of the archives over their source's budget; one row per trimmed archive."""
+    recs = _records(spark, folder)
+    return jobs.trim_oversize_archives(recs, tables.archive_sources(spark, folder), scratch_path(spark, "reduced"))
+
+
+def incremental_curate_new_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The store after incremental runs at increasing landing cut-offs."""
+    return jobs.incremental_runs(_records(spark, folder), scratch_path(spark, "incremental") + "/games")
+
+
+def store_smoke_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Traced lookups, a count, a preview and five samples, as rows to read."""
+    games = _games(spark, folder)
+    return jobs.store_smoke_checks(games, probe_game(games))
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def result_model_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic model of White's score against the rating difference, per pool."""
+    return ratings.result_model_from_ratings(_games(spark, folder))
+
+
+def player_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Bradley-Terry strength per player and pool."""
+    return ratings.player_strength_fit(_games(spark, folder))
+
+
+def player_opening_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening-style clusters of players per pool."""
+    return ratings.player_opening_clusters(_games(spark, folder))
+
+
+def curated_opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings per rating band of freshly curated games: landed records to the project's question."""
+    games = curate.curate_games(_records(spark, folder)).drop("record_id")
+    return openings.opening_frequency_by_rating(games)

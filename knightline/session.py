@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder, cutting the lineage.
+
+    The copy is reliable (written to the shared folder), so a lost executor
+    does not force the plan before it to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=eager)
