@@ -18,22 +18,30 @@ def approx_distinct_players_by_month(games: DataFrame, rsd: float = 0.01) -> Dat
     return joined.select(all_months.year, all_months.month, F.coalesce(est.players, F.lit(0.0)).alias("players"))
 
 
-def approx_rating_quantiles_by_pool(games: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """``p10``, ``p50``, ``p90`` of all ratings of a pool; rank error about ``1 / accuracy``."""
+def approx_rating_quantiles_by_pool(games: DataFrame, rank_error: float = 0.01) -> DataFrame:
+    """``p10``, ``p50``, ``p90`` of all ratings of a pool, each within ``rank_error`` of its rank.
+
+    Ratings are counted per distinct value (a table bound by the rating range,
+    not by the number of games), summed in rating order per pool, and each
+    quantile takes the first rating whose running count reaches
+    ``(q - rank_error) * n``: the value closest to the wanted rank from below
+    that the tolerance allows, and always a rating of the pool.
+    """
     g = distinct_games(games)
     ratings = g.select("Rating_Type", F.explode(F.array("White_Elo", "Black_Elo")).alias("elo")).filter(
         F.col("elo").isNotNull()
     )
-    agg = ratings.groupBy("Rating_Type").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile_approx("elo", [0.1, 0.5, 0.9], accuracy).alias("q"),
+    counts = ratings.groupBy("Rating_Type", "elo").agg(F.count(F.lit(1)).alias("_k"))
+    upto = Window.partitionBy("Rating_Type").orderBy("elo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_k").over(upto)).withColumn(
+        "_n", F.sum("_k").over(Window.partitionBy("Rating_Type"))
     )
-    return agg.select(
-        "Rating_Type",
-        "n",
-        F.get("q", 0).cast("int").alias("p10"),
-        F.get("q", 1).cast("int").alias("p50"),
-        F.get("q", 2).cast("int").alias("p90"),
+
+    def pick(q: float) -> F.Column:
+        return F.min(F.when(F.col("_cum") >= (q - rank_error) * F.col("_n"), F.col("elo"))).cast("int")
+
+    return ranked.groupBy("Rating_Type").agg(
+        F.first("_n").cast("bigint").alias("n"), pick(0.1).alias("p10"), pick(0.5).alias("p50"), pick(0.9).alias("p90")
     )
 
 
