@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knightline.session import checkpointed
+
 RESULTS = ("1-0", "0-1", "1/2-1/2")
 
 
@@ -69,7 +71,7 @@ def opening_rating_correlation(games: DataFrame, width: int = 200) -> DataFrame:
     sums: only pairs present in the data are aggregated. ``r`` is null for fewer
     than three bands or a share that is the same in every band.
     """
-    freq = opening_frequency_by_rating_unrounded(games, width)
+    freq = checkpointed(opening_frequency_by_rating_unrounded(games, width))
     pool = (
         freq.select("Rating_Type", "band")
         .distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from knightline.functions.tags import tag, tags_map
 from knightline.functions.text import drop_byte_order_mark, drop_every_cr, record_lines, utf8_length
 from knightline.operators.curate import classify_records, fence, one_per_record
+from knightline.session import checkpointed
 
 REJECTIONS = ("incomplete", "short", "rating_gap")
 MICROS_PER_DAY = 86_400_000_000
@@ -61,11 +62,12 @@ def cross_archive_duplicate_games(records: DataFrame) -> DataFrame:
     """Records whose text, without CRs and a leading byte-order mark, equals another record's.
 
     Texts are grouped by their SHA-256 digest, so only 32 bytes per record are
-    shuffled. A group that holds a large share of all records is merged from
+    shuffled, and the small digest table is checkpointed so the text is hashed
+    once although the digests are used twice. A group that holds a large share of all records is merged from
     partial counts, and its join back is split by adaptive skew handling.
     """
     normalized = drop_every_cr(drop_byte_order_mark(F.col("pgn")))
-    keyed = one_per_record(records.select("record_id", "archive", F.sha2(normalized, 256).alias("_digest")))
+    keyed = checkpointed(one_per_record(records.select("record_id", "archive", F.sha2(normalized, 256).alias("_digest"))))
     groups = (
         keyed.groupBy("_digest")
         .agg(F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).cast("bigint").alias("group_size"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from knightline.functions.text import drop_every_cr, utf8_length
 from knightline.operators.archives import REDUCED_SUFFIX, archive_stem
 from knightline.operators.curate import one_per_record
+from knightline.session import checkpointed
 
 # Records are summed in slices of this many bytes of archive offset, so that
 # no window holds more than one slice of an archive, however large the archive.
@@ -18,10 +19,11 @@ def running_bytes(records: DataFrame) -> DataFrame:
     """Distinct records with ``cum_bytes``, the running UTF-8 size (CRs removed) in offset order,
     and ``archive_bytes``, the archive's size as stored.
 
-    The running sum is taken within offset slices, the slice totals are summed
-    in order on a table with one row per slice, and the two are joined.
+    Each record is sized once into a small checkpointed table. The running sum
+    is taken within offset slices, the slice totals are summed in order on a
+    table with one row per slice, and the two are joined.
     """
-    recs = one_per_record(
+    recs = checkpointed(one_per_record(
         records.select(
             "record_id",
             "archive",
@@ -30,7 +32,7 @@ def running_bytes(records: DataFrame) -> DataFrame:
             utf8_length(drop_every_cr(F.col("pgn"))).alias("_size"),
             utf8_length(F.col("pgn")).alias("_stored"),
         )
-    ).withColumn("_slice", F.floor(F.col("byte_offset") / SLICE_BYTES).cast("bigint"))
+    ).withColumn("_slice", F.floor(F.col("byte_offset") / SLICE_BYTES).cast("bigint")))
     within = (
         Window.partitionBy("archive", "_slice")
         .orderBy("byte_offset", "record_id")
