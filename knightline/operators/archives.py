@@ -110,3 +110,41 @@ def landing_retry_report(log: DataFrame, listings: DataFrame) -> DataFrame:
         "last_landed_at",
         F.coalesce("listed", F.lit(False)).alias("listed"),
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
+
+ARCHIVE_MANIFEST_SQL = """
+SELECT c.archive, c.source, c.bytes,
+       coalesce(c.bytes > s.max_bytes, FALSE)
+         AND NOT suffix(regexp_extract(c.archive, '([^/]*)[.]pgn$', 1), '_reduced') AS needs_trim
+FROM (SELECT archive, arg_max(source, (listed_at, bytes)) AS source, arg_max(bytes, (listed_at, bytes)) AS bytes
+  FROM archive_files WHERE suffix(archive, '.pgn') GROUP BY archive) c LEFT JOIN archive_sources s USING (source)
+"""
+
+INGEST_NEW_ARCHIVES_SQL = """
+SELECT archive, source, bytes FROM (SELECT archive, arg_max(source, (listed_at, bytes)) AS source, arg_max(bytes, (listed_at, bytes)) AS bytes
+  FROM archive_files WHERE suffix(archive, '.pgn') GROUP BY archive) c
+WHERE NOT EXISTS (SELECT 1 FROM landing_log l WHERE l.archive = c.archive AND l.status = 'ok')
+"""
+
+REFRESH_SOURCE_SQL = """
+SELECT archive, source, 'replaced' AS state FROM (SELECT archive, arg_max(source, (listed_at, bytes)) AS source, arg_max(bytes, (listed_at, bytes)) AS bytes
+  FROM archive_files WHERE suffix(archive, '.pgn') GROUP BY archive) WHERE source = 'OTB_databases'
+UNION ALL
+SELECT archive, first(source) AS source, 'kept' AS state FROM landing_log
+WHERE status = 'ok' AND source <> 'OTB_databases' GROUP BY archive
+"""
+
+LANDING_RETRY_REPORT_SQL = """
+WITH a AS (
+  SELECT archive, CAST(count(*) AS BIGINT) AS attempts,
+         CAST(count(*) FILTER (WHERE status <> 'ok') AS BIGINT) AS failures,
+         max(landed_at) FILTER (WHERE status = 'ok') AS last_landed_at
+  FROM (SELECT DISTINCT * FROM landing_log) GROUP BY archive
+)
+SELECT coalesce(a.archive, c.archive) AS archive, coalesce(attempts, 0) AS attempts, coalesce(failures, 0) AS failures,
+       last_landed_at IS NOT NULL AS landed, last_landed_at, c.archive IS NOT NULL AS listed
+FROM a FULL OUTER JOIN (SELECT archive, arg_max(source, (listed_at, bytes)) AS source, arg_max(bytes, (listed_at, bytes)) AS bytes
+  FROM archive_files WHERE suffix(archive, '.pgn') GROUP BY archive) c ON a.archive = c.archive
+"""

@@ -170,3 +170,122 @@ def rating_band_histogram(games: DataFrame, width: int = 200) -> DataFrame:
         .groupBy("Rating_Type", rating_band(width).alias("band"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("games"))
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
+
+OPENING_FREQUENCY_BY_RATING_SQL = """
+WITH used AS (
+  SELECT Rating_Type,
+         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+         substr(ECO, 1, 3) AS opening
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
+), counts AS (
+  SELECT Rating_Type, band, opening, CAST(count(*) AS BIGINT) AS games FROM used GROUP BY ALL
+)
+SELECT Rating_Type, band, opening, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, band), 6) AS share
+FROM counts
+"""
+
+OPENING_SHARE_BY_MONTH_SQL = """
+WITH counts AS (
+  SELECT Rating_Type, year, month, substr(ECO, 1, 3) AS opening, CAST(count(*) AS BIGINT) AS games
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE year IS NOT NULL AND month IS NOT NULL AND length(ECO) >= 3
+  GROUP BY ALL
+)
+SELECT Rating_Type, year, month, opening, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, year, month), 6) AS share
+FROM counts
+"""
+
+OPENING_RATING_CORRELATION_SQL = """
+WITH used AS (
+  SELECT Rating_Type,
+         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+         substr(ECO, 1, 3) AS opening
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
+), counts AS (
+  SELECT Rating_Type, band, opening, count(*) AS games FROM used GROUP BY ALL
+), shares AS (
+  SELECT *, games / sum(games) OVER (PARTITION BY Rating_Type, band) AS share FROM counts
+), bands AS (SELECT DISTINCT Rating_Type, band FROM shares),
+openings AS (SELECT DISTINCT Rating_Type, opening FROM shares),
+grid AS (
+  SELECT o.Rating_Type, o.opening, b.band, coalesce(s.share, 0) AS share
+  FROM openings o JOIN bands b USING (Rating_Type)
+  LEFT JOIN shares s ON s.Rating_Type = o.Rating_Type AND s.opening = o.opening AND s.band = b.band
+)
+SELECT Rating_Type, opening, CAST(count(*) AS INTEGER) AS bands,
+       CASE WHEN count(*) < 3 OR min(share) = max(share) THEN NULL
+            ELSE round(corr(CAST(band AS DOUBLE), share), 6) END AS r
+FROM grid GROUP BY Rating_Type, opening
+"""
+
+WHITE_SCORE_BY_OPENING_AND_BAND_SQL = """
+SELECT Rating_Type,
+       CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+       substr(ECO, 1, 3) AS opening,
+       CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE Result = '1-0') AS BIGINT) AS white_wins,
+       CAST(count(*) FILTER (WHERE Result = '1/2-1/2') AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE Result = '0-1') AS BIGINT) AS black_wins,
+       round((count(*) FILTER (WHERE Result = '1-0') + count(*) FILTER (WHERE Result = '1/2-1/2') / 2.0) / count(*), 6)
+         AS white_score
+FROM (SELECT DISTINCT * FROM game_store)
+WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
+  AND Result IN ('1-0', '0-1', '1/2-1/2')
+GROUP BY ALL
+"""
+
+TOP_OPENINGS_PER_BAND_SQL = """
+WITH counts AS (
+  SELECT Rating_Type,
+         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+         substr(ECO, 1, 3) AS opening, CAST(count(*) AS BIGINT) AS games
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY Rating_Type, band ORDER BY games DESC, opening ASC) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT Rating_Type, band, rank, opening, games FROM ranked WHERE rank <= 3
+"""
+
+OPENING_MOVE_TREE_SQL = """
+WITH g AS (SELECT Rating_Type, Moves, Move_Count FROM (SELECT DISTINCT * FROM game_store)),
+levels AS (
+  SELECT Rating_Type, CAST(d AS INTEGER) AS depth, array_to_string(Moves[1:d], ' ') AS prefix
+  FROM g, range(1, 5) t(d) WHERE d <= Move_Count
+), counts AS (
+  SELECT Rating_Type, depth, prefix, CAST(count(*) AS BIGINT) AS games FROM levels GROUP BY ALL
+)
+SELECT Rating_Type, depth, prefix, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, depth), 6) AS share
+FROM counts
+"""
+
+FIRST_MOVE_FREQUENCY_BY_BAND_SQL = """
+WITH counts AS (
+  SELECT Rating_Type,
+         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+         Moves[1] AS first_move, CAST(count(*) AS BIGINT) AS games
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND len(Moves) >= 1
+  GROUP BY ALL
+)
+SELECT Rating_Type, band, first_move, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, band), 6) AS share
+FROM counts
+"""
+
+RATING_BAND_HISTOGRAM_SQL = """
+SELECT Rating_Type,
+       CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+       CAST(count(*) AS BIGINT) AS games
+FROM (SELECT DISTINCT * FROM game_store) GROUP BY ALL
+"""

@@ -151,3 +151,73 @@ def player_name_variants(games: DataFrame) -> DataFrame:
     keyed = counts.withColumn("name_key", name_key("name"))
     spelled = F.count(F.lit(1)).over(Window.partitionBy("name_key"))
     return keyed.withColumn("_spellings", spelled).filter(F.col("_spellings") >= 2).select("name_key", "name", "games")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
+
+TIME_CONTROL_MIX_BY_POOL_SQL = """
+WITH counts AS (
+  SELECT Rating_Type, Time_Control, CAST(count(*) AS BIGINT) AS games FROM (SELECT DISTINCT * FROM game_store) GROUP BY ALL
+)
+SELECT Rating_Type, Time_Control, games, round(games / sum(games) OVER (PARTITION BY Rating_Type), 6) AS share
+FROM counts
+"""
+
+GAME_LENGTH_BY_TIME_CONTROL_SQL = """
+SELECT Rating_Type, Time_Control, CAST(count(*) AS BIGINT) AS games, avg(Move_Count) AS avg_plies,
+       CAST(quantile_disc(Move_Count, 0.25) AS INTEGER) AS p25,
+       CAST(quantile_disc(Move_Count, 0.5) AS INTEGER) AS p50,
+       CAST(quantile_disc(Move_Count, 0.75) AS INTEGER) AS p75
+FROM (SELECT DISTINCT * FROM game_store) GROUP BY ALL
+"""
+
+STORE_PARTITION_SUMMARY_SQL = """
+WITH copies AS (SELECT *, count(*) AS copies FROM game_store GROUP BY ALL)
+SELECT year, month, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(count(DISTINCT Rating_Type) AS INTEGER) AS pools
+FROM copies GROUP BY year, month
+"""
+
+DEDUPE_STORED_GAMES_SQL = """
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM game_store GROUP BY ALL
+"""
+
+SCORE_BY_RATING_GAP_SQL = """
+SELECT Rating_Type,
+       CAST(floor((White_Elo - Black_Elo) / 50.0) * 50 AS INTEGER) AS gap,
+       CAST(count(*) AS BIGINT) AS games,
+       round(avg(CASE Result WHEN '1-0' THEN 1.0 WHEN '1/2-1/2' THEN 0.5 ELSE 0.0 END), 6) AS white_score
+FROM (SELECT DISTINCT * FROM game_store)
+WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND Result IN ('1-0', '0-1', '1/2-1/2')
+GROUP BY ALL
+"""
+
+GAMES_PER_PLAYER_SQL = """
+WITH g AS (SELECT * FROM (SELECT DISTINCT * FROM game_store)),
+sides AS (
+  SELECT Rating_Type, White_Player AS player, TRUE AS as_white,
+         CASE Result WHEN '1-0' THEN 1 WHEN '1/2-1/2' THEN 0 WHEN '0-1' THEN -1 END AS outcome,
+         Black_Elo AS opponent_elo
+  FROM g
+  UNION ALL
+  SELECT Rating_Type, Black_Player, FALSE,
+         CASE Result WHEN '0-1' THEN 1 WHEN '1/2-1/2' THEN 0 WHEN '1-0' THEN -1 END,
+         White_Elo
+  FROM g WHERE White_Player IS DISTINCT FROM Black_Player
+)
+SELECT Rating_Type, player, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE as_white) AS BIGINT) AS as_white,
+       CAST(count(*) FILTER (WHERE outcome = 1) AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE outcome = 0) AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE outcome = -1) AS BIGINT) AS losses,
+       avg(opponent_elo) AS avg_opponent_elo
+FROM sides GROUP BY Rating_Type, player
+"""
+
+HEAD_TO_HEAD_RECORDS_SQL = """
+SELECT White_Player, Black_Player, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE Result = '1-0') AS BIGINT) AS white_wins,
+       CAST(count(*) FILTER (WHERE Result = '1/2-1/2') AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE Result = '0-1') AS BIGINT) AS black_wins
+FROM (SELECT DISTINCT * FROM game_store) GROUP BY White_Player, Black_Player
+"""

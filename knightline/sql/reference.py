@@ -1,298 +1,36 @@
-"""Reference SQL over the named tables (DuckDB dialect), one statement per query it can state.
+"""Reference SQL gathered by query name; each statement lives beside the code of its query."""
 
-Each statement reads the tables as views named like the tables and returns
-the query's columns. Where the answer depends on parsing PGN text, the
-statement parses with DuckDB's own regular-expression functions, so it shares
-no code with the Spark expressions.
-"""
-
-# Rows of game_store with identical rows counted once.
-_DISTINCT_GAMES = "(SELECT DISTINCT * FROM game_store)"
-
-COUNT_GAMES_SQL = "SELECT CAST(count(*) AS BIGINT) AS games FROM game_store"
-
-READ_GAMES_SQL = "SELECT * FROM game_store"
-
-OPENING_FREQUENCY_BY_RATING_SQL = f"""
-WITH used AS (
-  SELECT Rating_Type,
-         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-         substr(ECO, 1, 3) AS opening
-  FROM {_DISTINCT_GAMES}
-  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
-), counts AS (
-  SELECT Rating_Type, band, opening, CAST(count(*) AS BIGINT) AS games FROM used GROUP BY ALL
-)
-SELECT Rating_Type, band, opening, games,
-       round(games / sum(games) OVER (PARTITION BY Rating_Type, band), 6) AS share
-FROM counts
-"""
-
-OPENING_SHARE_BY_MONTH_SQL = f"""
-WITH counts AS (
-  SELECT Rating_Type, year, month, substr(ECO, 1, 3) AS opening, CAST(count(*) AS BIGINT) AS games
-  FROM {_DISTINCT_GAMES}
-  WHERE year IS NOT NULL AND month IS NOT NULL AND length(ECO) >= 3
-  GROUP BY ALL
-)
-SELECT Rating_Type, year, month, opening, games,
-       round(games / sum(games) OVER (PARTITION BY Rating_Type, year, month), 6) AS share
-FROM counts
-"""
-
-OPENING_RATING_CORRELATION_SQL = f"""
-WITH used AS (
-  SELECT Rating_Type,
-         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-         substr(ECO, 1, 3) AS opening
-  FROM {_DISTINCT_GAMES}
-  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
-), counts AS (
-  SELECT Rating_Type, band, opening, count(*) AS games FROM used GROUP BY ALL
-), shares AS (
-  SELECT *, games / sum(games) OVER (PARTITION BY Rating_Type, band) AS share FROM counts
-), bands AS (SELECT DISTINCT Rating_Type, band FROM shares),
-openings AS (SELECT DISTINCT Rating_Type, opening FROM shares),
-grid AS (
-  SELECT o.Rating_Type, o.opening, b.band, coalesce(s.share, 0) AS share
-  FROM openings o JOIN bands b USING (Rating_Type)
-  LEFT JOIN shares s ON s.Rating_Type = o.Rating_Type AND s.opening = o.opening AND s.band = b.band
-)
-SELECT Rating_Type, opening, CAST(count(*) AS INTEGER) AS bands,
-       CASE WHEN count(*) < 3 OR min(share) = max(share) THEN NULL
-            ELSE round(corr(CAST(band AS DOUBLE), share), 6) END AS r
-FROM grid GROUP BY Rating_Type, opening
-"""
-
-WHITE_SCORE_BY_OPENING_AND_BAND_SQL = f"""
-SELECT Rating_Type,
-       CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-       substr(ECO, 1, 3) AS opening,
-       CAST(count(*) AS BIGINT) AS games,
-       CAST(count(*) FILTER (WHERE Result = '1-0') AS BIGINT) AS white_wins,
-       CAST(count(*) FILTER (WHERE Result = '1/2-1/2') AS BIGINT) AS draws,
-       CAST(count(*) FILTER (WHERE Result = '0-1') AS BIGINT) AS black_wins,
-       round((count(*) FILTER (WHERE Result = '1-0') + count(*) FILTER (WHERE Result = '1/2-1/2') / 2.0) / count(*), 6)
-         AS white_score
-FROM {_DISTINCT_GAMES}
-WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
-  AND Result IN ('1-0', '0-1', '1/2-1/2')
-GROUP BY ALL
-"""
-
-TOP_OPENINGS_PER_BAND_SQL = f"""
-WITH counts AS (
-  SELECT Rating_Type,
-         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-         substr(ECO, 1, 3) AS opening, CAST(count(*) AS BIGINT) AS games
-  FROM {_DISTINCT_GAMES}
-  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
-  GROUP BY ALL
-), ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY Rating_Type, band ORDER BY games DESC, opening ASC) AS INTEGER) AS rank
-  FROM counts
-)
-SELECT Rating_Type, band, rank, opening, games FROM ranked WHERE rank <= 3
-"""
-
-OPENING_MOVE_TREE_SQL = f"""
-WITH g AS (SELECT Rating_Type, Moves, Move_Count FROM {_DISTINCT_GAMES}),
-levels AS (
-  SELECT Rating_Type, CAST(d AS INTEGER) AS depth, array_to_string(Moves[1:d], ' ') AS prefix
-  FROM g, range(1, 5) t(d) WHERE d <= Move_Count
-), counts AS (
-  SELECT Rating_Type, depth, prefix, CAST(count(*) AS BIGINT) AS games FROM levels GROUP BY ALL
-)
-SELECT Rating_Type, depth, prefix, games,
-       round(games / sum(games) OVER (PARTITION BY Rating_Type, depth), 6) AS share
-FROM counts
-"""
-
-FIRST_MOVE_FREQUENCY_BY_BAND_SQL = f"""
-WITH counts AS (
-  SELECT Rating_Type,
-         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-         Moves[1] AS first_move, CAST(count(*) AS BIGINT) AS games
-  FROM {_DISTINCT_GAMES}
-  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND len(Moves) >= 1
-  GROUP BY ALL
-)
-SELECT Rating_Type, band, first_move, games,
-       round(games / sum(games) OVER (PARTITION BY Rating_Type, band), 6) AS share
-FROM counts
-"""
-
-RATING_BAND_HISTOGRAM_SQL = f"""
-SELECT Rating_Type,
-       CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
-       CAST(count(*) AS BIGINT) AS games
-FROM {_DISTINCT_GAMES} GROUP BY ALL
-"""
-
-TIME_CONTROL_MIX_BY_POOL_SQL = f"""
-WITH counts AS (
-  SELECT Rating_Type, Time_Control, CAST(count(*) AS BIGINT) AS games FROM {_DISTINCT_GAMES} GROUP BY ALL
-)
-SELECT Rating_Type, Time_Control, games, round(games / sum(games) OVER (PARTITION BY Rating_Type), 6) AS share
-FROM counts
-"""
-
-GAME_LENGTH_BY_TIME_CONTROL_SQL = f"""
-SELECT Rating_Type, Time_Control, CAST(count(*) AS BIGINT) AS games, avg(Move_Count) AS avg_plies,
-       CAST(quantile_disc(Move_Count, 0.25) AS INTEGER) AS p25,
-       CAST(quantile_disc(Move_Count, 0.5) AS INTEGER) AS p50,
-       CAST(quantile_disc(Move_Count, 0.75) AS INTEGER) AS p75
-FROM {_DISTINCT_GAMES} GROUP BY ALL
-"""
-
-STORE_PARTITION_SUMMARY_SQL = """
-WITH copies AS (SELECT *, count(*) AS copies FROM game_store GROUP BY ALL)
-SELECT year, month, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
-       CAST(count(DISTINCT Rating_Type) AS INTEGER) AS pools
-FROM copies GROUP BY year, month
-"""
-
-DEDUPE_STORED_GAMES_SQL = "SELECT *, CAST(count(*) AS BIGINT) AS copies FROM game_store GROUP BY ALL"
-
-SCORE_BY_RATING_GAP_SQL = f"""
-SELECT Rating_Type,
-       CAST(floor((White_Elo - Black_Elo) / 50.0) * 50 AS INTEGER) AS gap,
-       CAST(count(*) AS BIGINT) AS games,
-       round(avg(CASE Result WHEN '1-0' THEN 1.0 WHEN '1/2-1/2' THEN 0.5 ELSE 0.0 END), 6) AS white_score
-FROM {_DISTINCT_GAMES}
-WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND Result IN ('1-0', '0-1', '1/2-1/2')
-GROUP BY ALL
-"""
-
-GAMES_PER_PLAYER_SQL = f"""
-WITH g AS (SELECT * FROM {_DISTINCT_GAMES}),
-sides AS (
-  SELECT Rating_Type, White_Player AS player, TRUE AS as_white,
-         CASE Result WHEN '1-0' THEN 1 WHEN '1/2-1/2' THEN 0 WHEN '0-1' THEN -1 END AS outcome,
-         Black_Elo AS opponent_elo
-  FROM g
-  UNION ALL
-  SELECT Rating_Type, Black_Player, FALSE,
-         CASE Result WHEN '0-1' THEN 1 WHEN '1/2-1/2' THEN 0 WHEN '1-0' THEN -1 END,
-         White_Elo
-  FROM g WHERE White_Player IS DISTINCT FROM Black_Player
-)
-SELECT Rating_Type, player, CAST(count(*) AS BIGINT) AS games,
-       CAST(count(*) FILTER (WHERE as_white) AS BIGINT) AS as_white,
-       CAST(count(*) FILTER (WHERE outcome = 1) AS BIGINT) AS wins,
-       CAST(count(*) FILTER (WHERE outcome = 0) AS BIGINT) AS draws,
-       CAST(count(*) FILTER (WHERE outcome = -1) AS BIGINT) AS losses,
-       avg(opponent_elo) AS avg_opponent_elo
-FROM sides GROUP BY Rating_Type, player
-"""
-
-HEAD_TO_HEAD_RECORDS_SQL = f"""
-SELECT White_Player, Black_Player, CAST(count(*) AS BIGINT) AS games,
-       CAST(count(*) FILTER (WHERE Result = '1-0') AS BIGINT) AS white_wins,
-       CAST(count(*) FILTER (WHERE Result = '1/2-1/2') AS BIGINT) AS draws,
-       CAST(count(*) FILTER (WHERE Result = '0-1') AS BIGINT) AS black_wins
-FROM {_DISTINCT_GAMES} GROUP BY White_Player, Black_Player
-"""
-
-# A total order over games for the lookups that return a few rows.
-_GAME_ORDER = """UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST"""
-
-_PROBE = f"""(SELECT Event, White_Player, Black_Player, UTC_Date FROM game_store
-  WHERE UTC_Date IS NOT NULL AND Event IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL
-  ORDER BY {_GAME_ORDER} LIMIT 1)"""
-
-FIND_BY_EVENT_AND_PLAYERS_SQL = f"""
-SELECT g.* FROM game_store g, {_PROBE} p
-WHERE g.Event = p.Event AND g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player
-ORDER BY {_GAME_ORDER.replace("UTC_Date", "g.UTC_Date").replace("Event ASC", "g.Event ASC").replace("White_Player ASC", "g.White_Player ASC").replace("Black_Player ASC", "g.Black_Player ASC")} LIMIT 1
-"""
-
-FIND_BY_PLAYERS_SQL = f"""
-SELECT g.* FROM game_store g, {_PROBE} p
-WHERE g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player
-ORDER BY {_GAME_ORDER.replace("UTC_Date", "g.UTC_Date").replace("Event ASC", "g.Event ASC").replace("White_Player ASC", "g.White_Player ASC").replace("Black_Player ASC", "g.Black_Player ASC")} LIMIT 1
-"""
-
-FIND_BY_PLAYERS_AND_DATE_SQL = f"""
-SELECT g.* FROM game_store g, {_PROBE} p
-WHERE g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player AND g.UTC_Date = p.UTC_Date
-ORDER BY {_GAME_ORDER.replace("UTC_Date", "g.UTC_Date").replace("Event ASC", "g.Event ASC").replace("White_Player ASC", "g.White_Player ASC").replace("Black_Player ASC", "g.Black_Player ASC")} LIMIT 1
-"""
-
-FIND_LONG_GAMES_SQL = f"SELECT * FROM game_store WHERE Move_Count > 100 ORDER BY {_GAME_ORDER} LIMIT 5"
-FIND_WHITE_RATED_ABOVE_SQL = f"SELECT * FROM game_store WHERE White_Elo > 2000 ORDER BY {_GAME_ORDER} LIMIT 5"
-FIND_BLACK_RATED_BELOW_SQL = f"SELECT * FROM game_store WHERE Black_Elo < 2000 ORDER BY {_GAME_ORDER} LIMIT 5"
-FIND_BY_RATING_TYPE_SQL = f"SELECT * FROM game_store WHERE Rating_Type = 'otb' ORDER BY {_GAME_ORDER} LIMIT 5"
-FIND_WITH_TIME_CONTROL_SQL = f"SELECT * FROM game_store WHERE Time_Control IS NOT NULL ORDER BY {_GAME_ORDER} LIMIT 5"
-PREVIEW_GAMES_SQL = f"SELECT * FROM game_store ORDER BY {_GAME_ORDER} LIMIT 5"
-
-# The latest listing of every .pgn path: latest listed_at, then larger bytes.
-_CURRENT = """(SELECT archive, arg_max(source, (listed_at, bytes)) AS source, arg_max(bytes, (listed_at, bytes)) AS bytes
-  FROM archive_files WHERE suffix(archive, '.pgn') GROUP BY archive)"""
-
-ARCHIVE_MANIFEST_SQL = f"""
-SELECT c.archive, c.source, c.bytes,
-       coalesce(c.bytes > s.max_bytes, FALSE)
-         AND NOT suffix(regexp_extract(c.archive, '([^/]*)\\.pgn$', 1), '_reduced') AS needs_trim
-FROM {_CURRENT} c LEFT JOIN archive_sources s USING (source)
-"""
-
-INGEST_NEW_ARCHIVES_SQL = f"""
-SELECT archive, source, bytes FROM {_CURRENT} c
-WHERE NOT EXISTS (SELECT 1 FROM landing_log l WHERE l.archive = c.archive AND l.status = 'ok')
-"""
-
-REFRESH_SOURCE_SQL = f"""
-SELECT archive, source, 'replaced' AS state FROM {_CURRENT} WHERE source = 'OTB_databases'
-UNION ALL
-SELECT archive, first(source) AS source, 'kept' AS state FROM landing_log
-WHERE status = 'ok' AND source <> 'OTB_databases' GROUP BY archive
-"""
-
-LANDING_RETRY_REPORT_SQL = f"""
-WITH a AS (
-  SELECT archive, CAST(count(*) AS BIGINT) AS attempts,
-         CAST(count(*) FILTER (WHERE status <> 'ok') AS BIGINT) AS failures,
-         max(landed_at) FILTER (WHERE status = 'ok') AS last_landed_at
-  FROM (SELECT DISTINCT * FROM landing_log) GROUP BY archive
-)
-SELECT coalesce(a.archive, c.archive) AS archive, coalesce(attempts, 0) AS attempts, coalesce(failures, 0) AS failures,
-       last_landed_at IS NOT NULL AS landed, last_landed_at, c.archive IS NOT NULL AS listed
-FROM a FULL OUTER JOIN {_CURRENT} c ON a.archive = c.archive
-"""
+from knightline.operators import archives, lookup, openings, pools
 
 REFERENCE_SQL = {
-    "count_games": COUNT_GAMES_SQL,
-    "read_games": READ_GAMES_SQL,
-    "opening_frequency_by_rating": OPENING_FREQUENCY_BY_RATING_SQL,
-    "opening_share_by_month": OPENING_SHARE_BY_MONTH_SQL,
-    "opening_rating_correlation": OPENING_RATING_CORRELATION_SQL,
-    "white_score_by_opening_and_band": WHITE_SCORE_BY_OPENING_AND_BAND_SQL,
-    "top_openings_per_band": TOP_OPENINGS_PER_BAND_SQL,
-    "opening_move_tree": OPENING_MOVE_TREE_SQL,
-    "first_move_frequency_by_band": FIRST_MOVE_FREQUENCY_BY_BAND_SQL,
-    "rating_band_histogram": RATING_BAND_HISTOGRAM_SQL,
-    "time_control_mix_by_pool": TIME_CONTROL_MIX_BY_POOL_SQL,
-    "game_length_by_time_control": GAME_LENGTH_BY_TIME_CONTROL_SQL,
-    "store_partition_summary": STORE_PARTITION_SUMMARY_SQL,
-    "dedupe_stored_games": DEDUPE_STORED_GAMES_SQL,
-    "score_by_rating_gap": SCORE_BY_RATING_GAP_SQL,
-    "games_per_player": GAMES_PER_PLAYER_SQL,
-    "head_to_head_records": HEAD_TO_HEAD_RECORDS_SQL,
-    "find_by_event_and_players": FIND_BY_EVENT_AND_PLAYERS_SQL,
-    "find_by_players": FIND_BY_PLAYERS_SQL,
-    "find_by_players_and_date": FIND_BY_PLAYERS_AND_DATE_SQL,
-    "find_long_games": FIND_LONG_GAMES_SQL,
-    "find_white_rated_above": FIND_WHITE_RATED_ABOVE_SQL,
-    "find_black_rated_below": FIND_BLACK_RATED_BELOW_SQL,
-    "find_by_rating_type": FIND_BY_RATING_TYPE_SQL,
-    "find_with_time_control": FIND_WITH_TIME_CONTROL_SQL,
-    "preview_games": PREVIEW_GAMES_SQL,
-    "archive_manifest": ARCHIVE_MANIFEST_SQL,
-    "ingest_new_archives": INGEST_NEW_ARCHIVES_SQL,
-    "refresh_source": REFRESH_SOURCE_SQL,
-    "landing_retry_report": LANDING_RETRY_REPORT_SQL,
+    "opening_frequency_by_rating": openings.OPENING_FREQUENCY_BY_RATING_SQL,
+    "opening_share_by_month": openings.OPENING_SHARE_BY_MONTH_SQL,
+    "opening_rating_correlation": openings.OPENING_RATING_CORRELATION_SQL,
+    "white_score_by_opening_and_band": openings.WHITE_SCORE_BY_OPENING_AND_BAND_SQL,
+    "top_openings_per_band": openings.TOP_OPENINGS_PER_BAND_SQL,
+    "opening_move_tree": openings.OPENING_MOVE_TREE_SQL,
+    "first_move_frequency_by_band": openings.FIRST_MOVE_FREQUENCY_BY_BAND_SQL,
+    "rating_band_histogram": openings.RATING_BAND_HISTOGRAM_SQL,
+    "time_control_mix_by_pool": pools.TIME_CONTROL_MIX_BY_POOL_SQL,
+    "game_length_by_time_control": pools.GAME_LENGTH_BY_TIME_CONTROL_SQL,
+    "store_partition_summary": pools.STORE_PARTITION_SUMMARY_SQL,
+    "dedupe_stored_games": pools.DEDUPE_STORED_GAMES_SQL,
+    "score_by_rating_gap": pools.SCORE_BY_RATING_GAP_SQL,
+    "games_per_player": pools.GAMES_PER_PLAYER_SQL,
+    "head_to_head_records": pools.HEAD_TO_HEAD_RECORDS_SQL,
+    "count_games": lookup.COUNT_GAMES_SQL,
+    "read_games": lookup.READ_GAMES_SQL,
+    "find_by_event_and_players": lookup.FIND_BY_EVENT_AND_PLAYERS_SQL,
+    "find_by_players": lookup.FIND_BY_PLAYERS_SQL,
+    "find_by_players_and_date": lookup.FIND_BY_PLAYERS_AND_DATE_SQL,
+    "find_long_games": lookup.FIND_LONG_GAMES_SQL,
+    "find_white_rated_above": lookup.FIND_WHITE_RATED_ABOVE_SQL,
+    "find_black_rated_below": lookup.FIND_BLACK_RATED_BELOW_SQL,
+    "find_by_rating_type": lookup.FIND_BY_RATING_TYPE_SQL,
+    "find_with_time_control": lookup.FIND_WITH_TIME_CONTROL_SQL,
+    "preview_games": lookup.PREVIEW_GAMES_SQL,
+    "archive_manifest": archives.ARCHIVE_MANIFEST_SQL,
+    "ingest_new_archives": archives.INGEST_NEW_ARCHIVES_SQL,
+    "refresh_source": archives.REFRESH_SOURCE_SQL,
+    "landing_retry_report": archives.LANDING_RETRY_REPORT_SQL,
 }
