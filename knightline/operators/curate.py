@@ -205,3 +205,129 @@ def classify_records(records: DataFrame, keep: Sequence[str] = ("record_id", "ar
 def game_columns() -> list[str]:
     """The fourteen game columns in stored order."""
     return list(GAME_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
+# PARSED_RECORDS_SQL parses every distinct record with DuckDB's own list and regular-expression
+# functions; the statements below select from its last step, ``statuses``.
+
+PARSED_RECORDS_SQL = r"""
+WITH recs AS (
+  SELECT record_id, any_value(archive) AS archive, any_value(source) AS source,
+         any_value(pgn) AS pgn, any_value(byte_offset) AS byte_offset, any_value(landed_at) AS landed_at
+  FROM pgn_records GROUP BY record_id
+), split AS (
+  SELECT *, string_split(replace(CASE WHEN starts_with(pgn, chr(65279)) THEN substr(pgn, 2) ELSE pgn END, chr(13) || chr(10), chr(10)), chr(10)) AS lines
+  FROM recs
+), entries AS (
+  SELECT *,
+    list_transform(list_filter(lines, lambda l: starts_with(l, '[')),
+      lambda l: {'k': regexp_extract(l, '^\[([^ ]*)', 1),
+            'v': CASE WHEN contains(l, '"') THEN regexp_extract(l, '^[^"]*"([^"]*)', 1) END}) AS tag_list,
+    list_position(list_transform(lines, lambda l: NOT starts_with(l, '[') AND regexp_matches(l, '[^\s\x0b\x1c-\x1f]')), true) AS mstart
+  FROM split
+), tagged AS (
+  SELECT *,
+    regexp_split_to_array(
+      regexp_replace(CASE WHEN mstart > 0 THEN array_to_string(lines[mstart:], ' ') ELSE '' END, '\{[^}]*\}', '', 'g'),
+      '[\s\x0b\x1c-\x1f]+') AS tokens
+  FROM entries
+), fields AS (
+  SELECT record_id, archive, source, pgn, byte_offset, landed_at, tag_list,
+    list_filter(tokens, lambda t: t <> '' AND NOT regexp_matches(t, '^[0-9{}]') AND NOT contains(t, '[%clk')
+                          AND t NOT IN ('1-0', '0-1', '1/2-1/2', '*')) AS Moves,
+    list_filter(tag_list, lambda e: e.k = 'Event')[-1].v AS Event,
+    list_filter(tag_list, lambda e: e.k = 'UTCDate')[-1].v AS UTC_Date,
+    list_filter(tag_list, lambda e: e.k = 'UTCTime')[-1].v AS UTC_Time,
+    list_filter(tag_list, lambda e: e.k = 'TimeControl')[-1].v AS raw_tc,
+    list_filter(tag_list, lambda e: e.k = 'White')[-1].v AS White_Player,
+    list_filter(tag_list, lambda e: e.k = 'Black')[-1].v AS Black_Player,
+    list_filter(tag_list, lambda e: e.k = 'WhiteElo')[-1].v AS raw_white_elo,
+    list_filter(tag_list, lambda e: e.k = 'BlackElo')[-1].v AS raw_black_elo,
+    list_filter(tag_list, lambda e: e.k = 'Result')[-1].v AS Result,
+    list_filter(tag_list, lambda e: e.k = 'ECO')[-1].v AS ECO,
+    list_filter(tag_list, lambda e: e.k = 'Round')[-1].v AS Round,
+    list_filter(tag_list, lambda e: e.k = 'Site')[-1].v AS Site,
+    list_filter(tag_list, lambda e: e.k = 'Date')[-1].v AS Date_tag
+  FROM tagged
+), games AS (
+  SELECT *,
+    CASE
+      WHEN raw_tc IS NULL OR lower(raw_tc) IN ('', '-', '?') THEN NULL
+      WHEN contains(lower(raw_tc), '+') AND NOT contains(lower(raw_tc), '/') AND regexp_full_match(replace(lower(raw_tc), '+', ''), '[0-9]+') THEN
+        CASE WHEN len(string_split(lower(raw_tc), '+')) = 2 AND string_split(lower(raw_tc), '+')[1] <> '' AND string_split(lower(raw_tc), '+')[2] <> ''
+             THEN CAST(CAST(string_split(lower(raw_tc), '+')[1] AS HUGEINT) // 60 AS VARCHAR) || '+' || CAST(CAST(string_split(lower(raw_tc), '+')[2] AS HUGEINT) AS VARCHAR) END
+      WHEN contains(lower(raw_tc), '/') THEN
+        CASE WHEN regexp_full_match(coalesce(string_split(string_split(lower(raw_tc), ':')[1], '/')[2], ''), '\s*[+-]?[0-9]+\s*')
+             THEN CAST(floor(CAST(trim(string_split(string_split(lower(raw_tc), ':')[1], '/')[2]) AS HUGEINT) / 60) AS BIGINT)::VARCHAR || '+0' END
+      WHEN regexp_matches(lower(raw_tc), '[0-9]+\s*min') THEN
+        CAST(CAST(regexp_extract(lower(raw_tc), '([0-9]+)\s*min', 1) AS HUGEINT) AS VARCHAR) || '+' ||
+        CASE WHEN regexp_matches(lower(raw_tc), '[0-9]+\s*sec') THEN CAST(CAST(regexp_extract(lower(raw_tc), '([0-9]+)\s*sec', 1) AS HUGEINT) AS VARCHAR) ELSE '0' END
+      WHEN regexp_full_match(lower(raw_tc), '[0-9]+') THEN CAST(CAST(lower(raw_tc) AS HUGEINT) // 60 AS VARCHAR) || '+0'
+    END AS Time_Control,
+    CASE WHEN regexp_full_match(raw_white_elo, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(raw_white_elo) AS INTEGER) END AS White_Elo,
+    CASE WHEN regexp_full_match(raw_black_elo, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(raw_black_elo) AS INTEGER) END AS Black_Elo,
+    CAST(len(Moves) AS INTEGER) AS Move_Count,
+    CASE WHEN contains(pgn, '[%clk') OR coalesce(contains(lower(Site), 'lichess'), false) THEN 'lichess'
+         WHEN coalesce(contains(lower(Event), 'online'), false) THEN 'online' ELSE 'otb' END AS Rating_Type,
+    CASE WHEN coalesce(contains(lower(Site), 'lichess'), false) THEN 'lichess'
+         WHEN coalesce(contains(lower(Event), 'online'), false) THEN 'online' ELSE 'otb' END AS Rating_Type_site_event
+  FROM fields
+), statuses AS (
+  SELECT *,
+    CASE WHEN NOT (Time_Control IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL AND Result IS NOT NULL AND Move_Count > 0) THEN 'incomplete'
+         WHEN Move_Count <= 10 THEN 'short'
+         WHEN White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND abs(White_Elo - Black_Elo) >= 300 THEN 'rating_gap'
+         ELSE 'kept' END AS status,
+    string_split(UTC_Date, '.')[1] AS year,
+    string_split(UTC_Date, '.')[2] AS month
+  FROM games
+)
+"""
+
+_GAME = ("Event, UTC_Date, UTC_Time, Time_Control, White_Player, Black_Player, White_Elo, Black_Elo, "
+         "Result, Moves, Move_Count, ECO, Round, Rating_Type")
+
+EXTRACT_TAGS_SQL = PARSED_RECORDS_SQL + """
+SELECT record_id,
+       map_from_entries(list_filter(tag_list, lambda e, i: NOT list_contains(list_transform(tag_list[i + 1:], lambda x: x.k), e.k))) AS tags
+FROM statuses
+"""
+
+EXTRACT_MOVES_SQL = PARSED_RECORDS_SQL + "SELECT record_id, Moves, Move_Count FROM statuses"
+
+NORMALIZE_TIME_CONTROLS_SQL = PARSED_RECORDS_SQL + "SELECT record_id, raw_tc AS raw_time_control, Time_Control FROM statuses"
+
+CLASSIFY_RATING_TYPE_SQL = PARSED_RECORDS_SQL + "SELECT record_id, Rating_Type FROM statuses"
+
+CLASSIFY_RATING_TYPE_WITHOUT_CLOCK_RULE_SQL = (
+    PARSED_RECORDS_SQL + "SELECT record_id, Rating_Type_site_event AS Rating_Type FROM statuses"
+)
+
+PROJECT_GAMES_SQL = PARSED_RECORDS_SQL + f"SELECT record_id, {_GAME} FROM statuses"
+
+ADD_YEAR_MONTH_SQL = PARSED_RECORDS_SQL + "SELECT record_id, UTC_Date, year, month FROM statuses"
+
+FILTER_COMPLETE_SQL = PARSED_RECORDS_SQL + "SELECT record_id FROM statuses WHERE status <> 'incomplete'"
+
+FILTER_SHORT_GAMES_SQL = PARSED_RECORDS_SQL + "SELECT record_id, Move_Count FROM statuses WHERE Move_Count > 10"
+
+FILTER_RATING_GAP_SQL = PARSED_RECORDS_SQL + """
+SELECT record_id, White_Elo, Black_Elo FROM statuses
+WHERE White_Elo IS NULL OR Black_Elo IS NULL OR abs(White_Elo - Black_Elo) < 300
+"""
+
+CURATE_GAMES_SQL = PARSED_RECORDS_SQL + f"SELECT record_id, {_GAME}, year, month FROM statuses WHERE status = 'kept'"
+
+CURATE_GAMES_WITH_DATE_FALLBACK_SQL = PARSED_RECORDS_SQL + """
+SELECT record_id, coalesce(UTC_Date, Date_tag) AS UTC_Date,
+       string_split(coalesce(UTC_Date, Date_tag), '.')[1] AS year,
+       string_split(coalesce(UTC_Date, Date_tag), '.')[2] AS month
+FROM statuses WHERE status = 'kept'
+"""
+
+CONSOLIDATE_SOURCES_SQL = PARSED_RECORDS_SQL + f"""
+SELECT record_id, source, {_GAME}, year, month FROM statuses
+WHERE status = 'kept' AND source IN (SELECT source FROM archive_sources)
+"""
+

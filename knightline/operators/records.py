@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from knightline.functions.tags import tag, tags_map
 from knightline.functions.text import drop_byte_order_mark, drop_every_cr, record_lines, utf8_length
-from knightline.operators.curate import classify_records, fence, one_per_record
+from knightline.operators.curate import PARSED_RECORDS_SQL, classify_records, fence, one_per_record
 from knightline.session import checkpointed
 
 REJECTIONS = ("incomplete", "short", "rating_gap")
@@ -108,3 +108,46 @@ def late_landed_records(records: DataFrame, days: int = 30) -> DataFrame:
         (landed_day - game_day).cast("int").alias("delay_days"),
     )
     return one_per_record(late)
+
+
+# Reference SQL (DuckDB) for the checks above, on the record parse of the curation module.
+
+CURATE_WITH_QUARANTINE_SQL = PARSED_RECORDS_SQL + "SELECT record_id, archive, status FROM statuses"
+
+REJECTED_RECORDS_BY_REASON_SQL = PARSED_RECORDS_SQL + """
+SELECT archive, status AS reason, any_value(source) AS source, CAST(count(*) AS BIGINT) AS records
+FROM statuses WHERE status <> 'kept' GROUP BY archive, status
+"""
+
+ARCHIVE_SOURCE_SUMMARY_SQL = PARSED_RECORDS_SQL + """
+SELECT source, CAST(count(DISTINCT archive) AS BIGINT) AS archives, CAST(count(*) AS BIGINT) AS records,
+       CAST(sum(octet_length(encode(pgn))) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE status = 'kept') AS BIGINT) AS kept,
+       source IN (SELECT source FROM archive_sources) AS configured
+FROM statuses GROUP BY source
+"""
+
+CROSS_ARCHIVE_DUPLICATE_GAMES_SQL = """
+WITH recs AS (
+  SELECT record_id, any_value(archive) AS archive,
+         replace(CASE WHEN starts_with(any_value(pgn), chr(65279)) THEN substr(any_value(pgn), 2) ELSE any_value(pgn) END, chr(13), '') AS text
+  FROM pgn_records GROUP BY record_id
+), groups AS (
+  SELECT text, min(record_id) AS first_record_id, CAST(count(*) AS BIGINT) AS group_size
+  FROM recs GROUP BY text HAVING count(*) >= 2
+)
+SELECT record_id, archive, first_record_id, group_size FROM recs JOIN groups USING (text)
+"""
+
+LATE_LANDED_RECORDS_SQL = PARSED_RECORDS_SQL + """
+, dated AS (
+  SELECT record_id, archive, landed_at,
+         CASE WHEN regexp_full_match(UTC_Date, '[0-9]{4}[.][0-9]{2}[.][0-9]{2}') THEN CAST(try_strptime(UTC_Date, '%Y.%m.%d') AS DATE) END AS game_date
+  FROM statuses
+)
+SELECT record_id, archive, game_date, landed_at,
+       CAST(datediff('day', game_date, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER) AS delay_days
+FROM dated
+WHERE game_date IS NOT NULL AND landed_at > (CAST(game_date + INTERVAL 31 DAY AS TIMESTAMP) AT TIME ZONE 'UTC')
+"""
+

@@ -94,3 +94,22 @@ def trimmed_archives(records: DataFrame, budgets: DataFrame, max_bytes: int = 1_
     )
     reduced = F.regexp_replace(F.col("archive"), r"\.pgn$", REDUCED_SUFFIX + ".pgn")
     return summary.select("archive", reduced.alias("reduced"), "records_kept", "bytes_kept")
+
+
+# Reference SQL (DuckDB) for trim_to_byte_budget with the default budget.
+TRIM_TO_BYTE_BUDGET_SQL = """
+WITH recs AS (
+  SELECT record_id, any_value(archive) AS archive, any_value(byte_offset) AS byte_offset, any_value(pgn) AS pgn
+  FROM pgn_records GROUP BY record_id
+), sized AS (
+  SELECT *,
+    sum(octet_length(encode(replace(pgn, chr(13), '')))) OVER (PARTITION BY archive ORDER BY byte_offset, record_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_bytes,
+    sum(octet_length(encode(pgn))) OVER (PARTITION BY archive) AS archive_bytes
+  FROM recs
+)
+SELECT record_id, archive, byte_offset, CAST(cum_bytes AS BIGINT) AS cum_bytes FROM sized
+WHERE NOT (archive_bytes > 1000000 AND NOT suffix(regexp_extract(archive, '([^/]*)[.]pgn$', 1), '_reduced'))
+   OR cum_bytes <= 1000000
+"""
+

@@ -1,6 +1,6 @@
 """Reference SQL gathered by query name; each statement lives beside the code of its query."""
 
-from knightline.operators import archives, lookup, openings, pools
+from knightline.operators import archives, curate, lookup, openings, pools, records, trim
 
 REFERENCE_SQL = {
     "opening_frequency_by_rating": openings.OPENING_FREQUENCY_BY_RATING_SQL,
@@ -33,4 +33,23 @@ REFERENCE_SQL = {
     "ingest_new_archives": archives.INGEST_NEW_ARCHIVES_SQL,
     "refresh_source": archives.REFRESH_SOURCE_SQL,
     "landing_retry_report": archives.LANDING_RETRY_REPORT_SQL,
+    "extract_tags": curate.EXTRACT_TAGS_SQL,
+    "extract_moves": curate.EXTRACT_MOVES_SQL,
+    "normalize_time_controls": curate.NORMALIZE_TIME_CONTROLS_SQL,
+    "classify_rating_type": curate.CLASSIFY_RATING_TYPE_SQL,
+    "classify_rating_type_without_clock_rule": curate.CLASSIFY_RATING_TYPE_WITHOUT_CLOCK_RULE_SQL,
+    "project_games": curate.PROJECT_GAMES_SQL,
+    "add_year_month": curate.ADD_YEAR_MONTH_SQL,
+    "filter_complete": curate.FILTER_COMPLETE_SQL,
+    "filter_short_games": curate.FILTER_SHORT_GAMES_SQL,
+    "filter_rating_gap": curate.FILTER_RATING_GAP_SQL,
+    "curate_games": curate.CURATE_GAMES_SQL,
+    "curate_games_with_date_fallback": curate.CURATE_GAMES_WITH_DATE_FALLBACK_SQL,
+    "consolidate_sources": curate.CONSOLIDATE_SOURCES_SQL,
+    "curate_with_quarantine": records.CURATE_WITH_QUARANTINE_SQL,
+    "rejected_records_by_reason": records.REJECTED_RECORDS_BY_REASON_SQL,
+    "archive_source_summary": records.ARCHIVE_SOURCE_SUMMARY_SQL,
+    "cross_archive_duplicate_games": records.CROSS_ARCHIVE_DUPLICATE_GAMES_SQL,
+    "late_landed_records": records.LATE_LANDED_RECORDS_SQL,
+    "trim_to_byte_budget": trim.TRIM_TO_BYTE_BUDGET_SQL,
 }

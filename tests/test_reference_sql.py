@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from knightline.plans import catalog
 from knightline.sql.reference import REFERENCE_SQL
 from tests.compare import assert_same, duck, rows_of
+from tests.conftest import data_root
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(catalog, name)(spark, sf001)
-    expected = duck(sf001, REFERENCE_SQL[name])
+def test_matches_reference_sql(spark, name, tables):
+    folder = os.path.join(data_root(), tables)
+    df = getattr(catalog, name)(spark, folder)
+    expected = duck(folder, REFERENCE_SQL[name])
     assert_same(rows_of(df), expected, df.columns)
