@@ -12,6 +12,9 @@ RESULTS = ["1-0", "0-1", "1/2-1/2", "*"]
 
 _COMMENT = r"\{[^}]*\}"
 
+# A token starting with one of these characters is a move number, a result or a comment piece.
+_DROPPED_FIRST = list("0123456789{}")
+
 
 def movetext_start(lines: Column) -> Column:
     """1-based index of the first non-blank line that is not a tag line; 0 when none."""
@@ -37,7 +40,7 @@ def move_tokens(lines: Column, start: Column | None = None) -> Column:
     tokens = F.split(text, WHITESPACE_RUN)
     return F.filter(
         tokens,
-        lambda t: (t != "") & ~t.rlike(r"^[0-9{}]") & ~t.contains("[%clk") & ~t.isin(*RESULTS),
+        lambda t: (t != "") & ~F.substring(t, 1, 1).isin(*_DROPPED_FIRST) & ~t.contains("[%clk") & ~t.isin(*RESULTS),
     )
 
 

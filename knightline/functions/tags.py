@@ -17,34 +17,26 @@ def tag_entries(lines: Column) -> Column:
     return F.transform(
         tag_lines,
         lambda line: F.struct(
-            F.regexp_extract(line, r"^\[([^ ]*)", 1).alias("k"),
-            F.when(line.contains('"'), F.regexp_extract(line, r'^[^"]*"([^"]*)', 1)).alias("v"),
+            F.substring_index(F.substring(line, 2, 1 << 30), " ", 1).alias("k"),
+            F.when(line.contains('"'), F.substring_index(F.substring_index(line, '"', 2), '"', -1)).alias("v"),
         ),
     )
 
 
-def last_entry_per_key(entries: Column) -> Column:
-    """Keep only the last entry of each repeated key, so that later lines win."""
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["k"] == e["k"],
-        ),
-    )
+def sorted_entries(entries: Column) -> Column:
+    """Entries as ``struct(k, i, v)`` sorted by name, then line position, with the native array sort."""
+    return F.array_sort(F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["v"].alias("v"))))
 
 
-def tags_from_entries(entries: Column) -> Column:
-    """``map<string,string>`` from tag name to value; the last repeat of a name wins.
+def tags_from_sorted(ordered: Column) -> Column:
+    """``map<string,string>`` from sorted entries; the last repeat of a name wins.
 
-    Pass a column reference (not an expression) so the entries are built once.
+    An entry is kept when the next one in (name, position) order has another
+    name, which is linear in the number of tags. Pass a column reference to a
+    :func:`sorted_entries` column, so that the sort runs once per record.
     """
-    return F.map_from_entries(last_entry_per_key(entries))
-
-
-def tags_map(lines: Column) -> Column:
-    """``map<string,string>`` from tag name to value; empty when there are no tags."""
-    return tags_from_entries(tag_entries(lines))
+    last = F.filter(ordered, lambda e, i: F.coalesce(F.get(ordered, i + 1)["k"] != e["k"], F.lit(True)))
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"))))
 
 
 def tag(tags: Column, name: str) -> Column:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
 
-# White space as Python's str.split() and str.strip() see it: Unicode white
-# space plus the four information separators U+001C to U+001F.
-WHITESPACE_CLASS = r"\s\x{1C}-\x{1F}"
-WHITESPACE_RUN = r"(?U)[" + WHITESPACE_CLASS + "]+"
-NOT_WHITESPACE = r"(?U)[^" + WHITESPACE_CLASS + "]"
+# White space as Python's str.split() and str.strip() see it, listed as code
+# points: tab to carriage return, U+001C to U+001F, space, U+0085, U+00A0,
+# U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CLASS = (
+    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+WHITESPACE_RUN = "[" + WHITESPACE_CLASS + "]+"
+NOT_WHITESPACE = "[^" + WHITESPACE_CLASS + "]"
 
 
 def drop_byte_order_mark(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from knightline.functions.moves import mainline_tokens, move_tokens, movetext_start
 from knightline.functions.numbers import parse_int
 from knightline.functions.pools import has_clock_comment, rating_type
-from knightline.functions.tags import has_tag, tag, tag_entries, tags_from_entries
+from knightline.functions.tags import has_tag, sorted_entries, tag, tag_entries, tags_from_sorted
 from knightline.functions.text import record_lines
 from knightline.functions.timecontrol import normalize_time_control
 from knightline.schema import GAME_COLUMNS, STORED_COLUMNS
@@ -37,10 +37,10 @@ def fence(df: DataFrame) -> DataFrame:
 def with_tags(records: DataFrame, pgn: str = "pgn") -> DataFrame:
     """Add ``_lines`` (normalised lines), ``_start`` (movetext start) and ``_tags`` (tag map)."""
     lined = records.withColumn("_lines", record_lines(F.col(pgn)))
-    entries = lined.withColumn("_entries", tag_entries(F.col("_lines"))).withColumn(
+    entries = lined.withColumn("_sorted", sorted_entries(tag_entries(F.col("_lines")))).withColumn(
         "_start", movetext_start(F.col("_lines"))
     )
-    return entries.withColumn("_tags", tags_from_entries(F.col("_entries"))).drop("_entries")
+    return entries.withColumn("_tags", tags_from_sorted(F.col("_sorted"))).drop("_sorted")
 
 
 def project_games(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knightline.functions.tags import tag, tags_map
-from knightline.functions.text import drop_byte_order_mark, drop_every_cr, record_lines, utf8_length
-from knightline.operators.curate import PARSED_RECORDS_SQL, classify_records, fence, one_per_record
+from knightline.functions.tags import tag
+from knightline.functions.text import drop_byte_order_mark, drop_every_cr, utf8_length
+from knightline.operators.curate import PARSED_RECORDS_SQL, classify_records, fence, one_per_record, with_tags
 from knightline.session import checkpointed
 
 REJECTIONS = ("incomplete", "short", "rating_gap")
@@ -82,9 +82,7 @@ def late_landed_records(records: DataFrame, days: int = 30) -> DataFrame:
     Day arithmetic is done on microseconds since the epoch, so the result does
     not depend on the session time zone.
     """
-    tags = records.select(
-        "record_id", "archive", "landed_at", tags_map(record_lines(F.col("pgn"))).alias("_tags")
-    )
+    tags = with_tags(records).select("record_id", "archive", "landed_at", "_tags")
     raw_date = tag(F.col("_tags"), "UTCDate")
     dated = fence(
         tags.select(
