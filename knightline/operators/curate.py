@@ -24,14 +24,18 @@ DEFAULT_REQUIRED = ("Time_Control", "White_Player", "Black_Player", "Result")
 STATUSES = ("incomplete", "short", "rating_gap", "kept")
 
 
-def fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Pass rows through a generator so later filters are not pushed below it.
 
     Catalyst pushes a filter on a derived column down by copying the column's
     expression into the filter. For the parsed game columns that would run the
     tag and move parsing once more per condition; the generator keeps it at one.
+    ``keep`` columns pass beside the generator unchanged, so a partitioning on
+    them (such as by ``record_id``) is still known after it.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    keep = list(keep)
+    others = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in others]))))
 
 
 def with_tags(records: DataFrame, pgn: str = "pgn") -> DataFrame:
@@ -113,7 +117,7 @@ def project_games(
         "Round",
         rating_type(clock, F.col("_site"), F.col("Event")).alias("Rating_Type"),
     )
-    return fence(games)
+    return fence(games, keep)
 
 
 def add_year_month(games: DataFrame, date: str = "UTC_Date") -> DataFrame:
