@@ -40,11 +40,14 @@ def fence(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_tags(records: DataFrame, pgn: str = "pgn") -> DataFrame:
     """Add ``_lines`` (normalised lines), ``_start`` (movetext start) and ``_tags`` (tag map)."""
-    lined = records.withColumn("_lines", record_lines(F.col(pgn)))
-    entries = lined.withColumn("_sorted", sorted_entries(tag_entries(F.col("_lines")))).withColumn(
-        "_start", movetext_start(F.col("_lines"))
+    lined = records.select("*", record_lines(F.col(pgn)).alias("_lines"))
+    staged = lined.select(
+        "*",
+        sorted_entries(tag_entries(F.col("_lines"))).alias("_sorted"),
+        movetext_start(F.col("_lines")).alias("_start"),
     )
-    return entries.withColumn("_tags", tags_from_sorted(F.col("_sorted"))).drop("_sorted")
+    kept = [c for c in staged.columns if c != "_sorted"]
+    return staged.select(*kept, tags_from_sorted(F.col("_sorted")).alias("_tags"))
 
 
 def project_games(
@@ -123,7 +126,7 @@ def project_games(
 def add_year_month(games: DataFrame, date: str = "UTC_Date") -> DataFrame:
     """Add ``year`` and ``month``: the first two dot-separated parts of the date text."""
     parts = F.split(F.col(date), r"\.", -1)
-    return games.withColumn("year", F.get(parts, 0)).withColumn("month", F.get(parts, 1))
+    return games.withColumns({"year": F.get(parts, 0), "month": F.get(parts, 1)})
 
 
 def complete_condition(required: Sequence[str] = DEFAULT_REQUIRED) -> Column:
@@ -180,8 +183,8 @@ def curate_games(
     filters, so only kept games are shuffled.
     """
     games = project_games(records, keep=keep, **parse_options)
-    kept = filter_rating_gap(filter_short_games(filter_complete(games, required), more_than), less_than)
-    staged = add_year_month(kept).select(*keep, *STORED_COLUMNS)
+    valid = complete_condition(required) & (F.col("Move_Count") > more_than) & rating_gap_condition(less_than)
+    staged = add_year_month(games.filter(valid)).select(*keep, *STORED_COLUMNS)
     return one_per_record(staged, dedupe_key) if dedupe_key else staged
 
 
