@@ -30,6 +30,10 @@ def funnel_rows(counts: DataFrame) -> DataFrame:
     )
 
 
+# Row index within a Spark partition: the low 33 bits of monotonically_increasing_id.
+_ROW_BITS = (1 << 33) - 1
+
+
 def curation_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Seven counts from one read of the archive files under ``root``.
 
@@ -39,6 +43,11 @@ def curation_funnel(spark: SparkSession, root: str) -> DataFrame:
     one, and only the few block-start records that could be a file's first
     (those not already starting with ``[Event ``) are classified a second time
     as they stand; per file, the first record's flags are then corrected.
+
+    Every aggregate is a sum, ``min`` or ``max`` of numbers, so both levels
+    (per split, then per file) are hash aggregations with map-side merging.
+    The first and last rows of a split are found by packing the row's index
+    within its partition together with its flags into one number.
     """
     raw = read_positioned(spark, root, RECORD_SEPARATOR)
     bare = F.regexp_replace(F.col("value"), "^" + BYTE_ORDER_MARK, "")
@@ -50,34 +59,57 @@ def curation_funnel(spark: SparkSession, root: str) -> DataFrame:
     exploded = raw.select(
         "archive",
         "_block",
-        "_pos",
+        F.col("_pos").bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
         (F.size(F.split(F.col("value"), "\n", -1)) - 1).alias("_newlines"),
-        ((F.col("value") != "") & ~F.col("value").endswith("\n")).alias("_open_end"),
+        ((F.col("value") != "") & ~F.col("value").endswith("\n")).cast("int").alias("_open_end"),
         F.inline(F.filter(variants, lambda v: v.isNotNull())),
     )
-    classified = classify_records(exploded, keep=("archive", "_block", "_pos", "_newlines", "_open_end", "as_first"))
+    classified = classify_records(exploded, keep=("archive", "_block", "_row", "_newlines", "_open_end", "as_first"))
+    s = F.col("status")
     flagged = classified.select(
-        "archive", "_block", "_pos", "_newlines", "_open_end", "as_first", *_flags()
+        "archive",
+        "_block",
+        "_row",
+        "_newlines",
+        "_open_end",
+        "as_first",
+        (F.when(s != "incomplete", 4).otherwise(0) + F.when(s.isin("rating_gap", "kept"), 2).otherwise(0)
+         + F.when(s == "kept", 1).otherwise(0)).alias("_flags"),
     )
-    order = F.struct("_block", "_pos")
-    flag_struct = F.struct(*[F.col(f) for f in _FLAGS])
     later = ~F.col("as_first")
-    per_file = flagged.groupBy("archive").agg(
+    flags = F.col("_flags")
+    per_split = flagged.groupBy("archive", "_block").agg(
         F.count_if(later).alias("records"),
         F.sum(F.when(later, F.col("_newlines"))).alias("newlines"),
-        F.max_by(F.when(later, F.col("_open_end")), F.when(later, order)).alias("open_end"),
-        *[F.sum(F.when(later, F.col(f))).alias(f) for f in _FLAGS],
-        F.min_by(F.when(later, flag_struct), F.when(later, order)).alias("first_later"),
-        F.min(F.when(later, order)).alias("first_pos"),
-        F.min_by(F.when(F.col("as_first"), flag_struct), F.when(F.col("as_first"), order)).alias("first_as_is"),
-        F.min(F.when(F.col("as_first"), order)).alias("first_as_is_pos"),
+        F.sum(F.when(later, F.shiftright(flags, 2))).alias("parsed"),
+        F.sum(F.when(later, F.shiftright(flags, 1).bitwiseAND(F.lit(1)))).alias("long_enough"),
+        F.sum(F.when(later, flags.bitwiseAND(F.lit(1)))).alias("rating_ok"),
+        F.min(F.when(later, F.col("_row") * 8 + flags)).alias("first_later"),
+        F.min(F.when(F.col("as_first"), F.col("_row") * 8 + flags)).alias("first_as_is"),
+        F.max(F.when(later, F.col("_row") * 2 + F.col("_open_end"))).alias("last_open"),
+    )
+    first_block = F.col("_block") == 0
+    per_file = per_split.groupBy("archive").agg(
+        F.sum("records").alias("records"),
+        F.sum("newlines").alias("newlines"),
+        *[F.sum(c).alias(c) for c in _FLAGS],
+        F.min(F.when(first_block, F.col("first_later"))).alias("first_later"),
+        F.min(F.when(first_block, F.col("first_as_is"))).alias("first_as_is"),
+        F.max(F.col("_block") * 2 + F.col("last_open").bitwiseAND(F.lit(1))).alias("last_open"),
+    )
+    fix = F.col("first_as_is").isNotNull() & (
+        F.shiftright(F.col("first_as_is"), 3) == F.shiftright(F.col("first_later"), 3)
     )
-    fix = F.col("first_as_is").isNotNull() & (F.col("first_as_is_pos") == F.col("first_pos"))
+    bits = {"parsed": 2, "long_enough": 1, "rating_ok": 0}
+
+    def flag_of(packed: str, name: str):
+        return F.shiftright(F.col(packed), bits[name]).bitwiseAND(F.lit(1))
+
     corrected = [
-        (F.col(f) - F.when(fix, F.col(f"first_later.{f}") - F.col(f"first_as_is.{f}")).otherwise(F.lit(0))).alias(f)
+        (F.col(f) + F.when(fix, flag_of("first_as_is", f) - flag_of("first_later", f)).otherwise(F.lit(0))).alias(f)
         for f in _FLAGS
     ]
-    lines = F.col("newlines") + F.col("records") - 1 + F.when(F.col("open_end"), 1).otherwise(0)
+    lines = F.col("newlines") + F.col("records") - 1 + F.col("last_open").bitwiseAND(F.lit(1))
     files = per_file.select(lines.alias("lines"), "records", *corrected)
     totals = files.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),

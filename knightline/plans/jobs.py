@@ -87,7 +87,7 @@ def save_funnel(spark: SparkSession, obs: Observation, path: str) -> DataFrame:
     counts = obs.get
     row = spark.createDataFrame([{name: int(counts.get(name) or 0) for name in funnel.STAGES}])
     rows = funnel.funnel_rows(row)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -381,13 +381,40 @@ def trim_oversize_archives(records: DataFrame, sources: DataFrame, out_root: str
         files.repartition("source", "reduced")
         .sortWithinPartitions("source", "reduced", "byte_offset")
         .select("source", "reduced", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("source", "reduced")
         .text(out_root)
     )
     return summary
 
 
+def consolidate_archive_sources(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """Curate the archive files of several sources, each under its own root, into one table.
+
+    Each source's files are split as they lie under its root and the records
+    are put together by name, so a game found in two sources or archives is
+    kept in each. Columns: ``source, archive, seq`` and the stored game columns.
+    """
+    parts = [
+        archive_text.split_games(spark, root).withColumn("source", F.lit(source)) for source, root in roots.items()
+    ]
+    if not parts:
+        return spark.createDataFrame([], store.stored_schema(T.StructType(
+            [T.StructField("source", T.StringType())] + list(ARCHIVE_KEY.fields))))
+    records = parts[0]
+    for part in parts[1:]:
+        records = records.unionByName(part)
+    return curate.curate_games(records, keep=("source", "archive", "seq"), dedupe_key=None)
+
+
+def write_pgn(games: DataFrame, path: str, roundtrip: bool = False) -> None:
+    """Write games as PGN text files under ``path``, one game per record, blank line between games."""
+    from knightline.operators.export import roundtrip_pgn_text
+
+    text = roundtrip_pgn_text() if roundtrip else F.concat(pgn_text(), F.lit("\n"))
+    games.select(text.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
 # Checks for a person to read --------------------------------------------------------
 
 

@@ -67,8 +67,13 @@ def read_positioned(spark: SparkSession, root: str, separator: str, glob: str =
 
 
 def _split_bound(df: DataFrame) -> int:
-    """Upper bound on the number of (file, split) pairs of a file scan."""
-    return len(df.inputFiles()) + df.rdd.getNumPartitions()
+    """Upper bound on the number of (file, split) pairs of a file scan.
+
+    Each file adds at most one split beyond the partitions the scan is cut
+    into. Both numbers come from planning; the file list stays in the JVM.
+    """
+    files = len(df._jdf.inputFiles())
+    return files + df.rdd.getNumPartitions()
 
 
 def with_file_order(df: DataFrame, name: str) -> DataFrame:

@@ -137,3 +137,16 @@ def test_curate_archives_and_resume(spark, root):
     final = jobs.curate_archives_resumable(spark, root, store, archives_per_commit=1)
     keys = [(r["archive"], r["seq"]) for r in final.collect()]
     assert sorted(keys) == sorted(expected)
+
+
+def test_consolidate_archive_sources_and_write_pgn(spark, root):
+    per_source = {}
+    for rel in FILES:
+        per_source.setdefault(rel.split("/")[0], os.path.join(root, rel.split("/")[0]))
+    merged = jobs.consolidate_archive_sources(spark, per_source)
+    whole = jobs.curate_archives(spark, root, tempfile.mkdtemp(prefix="knightline-c-") + "/games")
+    assert merged.count() == whole.count()
+    out = tempfile.mkdtemp(prefix="knightline-pgn-") + "/pgn"
+    jobs.write_pgn(whole.drop("archive", "seq"), out, roundtrip=True)
+    texts = spark.read.text(out, wholetext=False).count()
+    assert texts > 0
