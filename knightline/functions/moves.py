@@ -80,5 +80,5 @@ def mainline_tokens(lines: Column, start: Column | None = None) -> Column:
     )
     return F.filter(
         castled,
-        lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+$") & ~t.rlike(r"^[0-9]+\.*$") & ~t.isin(*RESULTS),
+        lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+\z") & ~t.rlike(r"^[0-9]+\.*\z") & ~t.isin(*RESULTS),
     )

@@ -34,7 +34,7 @@ def normalize_time_control(raw: Column, base_unit: str = "seconds", has_utc_date
 
     # Rule 2: only digits and '+', with at least one of each.
     plus_fields = F.split(tc, r"\+", -1)
-    plus_test = tc.contains("+") & ~tc.contains("/") & F.regexp_replace(tc, r"\+", "").rlike(r"^[0-9]+$")
+    plus_test = tc.contains("+") & ~tc.contains("/") & F.regexp_replace(tc, r"\+", "").rlike(r"^[0-9]+\z")
     b_text = F.get(plus_fields, 0)
     i_text = F.get(plus_fields, 1)
     plus_ok = (F.size(plus_fields) == 2) & (b_text != "") & (i_text != "")
@@ -68,7 +68,7 @@ def normalize_time_control(raw: Column, base_unit: str = "seconds", has_utc_date
     minute_value = F.concat(minutes, F.lit("+"), F.when(sec != "", _int_text(sec)).otherwise(F.lit("0")))
 
     # Rule 5: a bare number of seconds.
-    digits_test = tc.rlike(r"^[0-9]+$")
+    digits_test = tc.rlike(r"^[0-9]+\z")
     digits_value = F.concat(floor_div(tc.try_cast("bigint"), 60).cast("string"), F.lit("+0"))
 
     return (

@@ -70,7 +70,7 @@ def _seconds_time_control() -> Column:
     """A stored ``minutes+increment`` written back in seconds, as archives carry it."""
     parts = F.split(F.col("Time_Control"), r"\+", -1)
     minutes = F.get(parts, 0)
-    ok = (F.size(parts) == 2) & F.col("Time_Control").rlike(r"^[0-9]+\+[0-9]+$")
+    ok = (F.size(parts) == 2) & F.col("Time_Control").rlike(r"^[0-9]+\+[0-9]+\z")
     seconds = (minutes.try_cast("bigint") * 60).cast("string")
     return F.when(ok, F.concat(seconds, F.lit("+"), F.get(parts, 1))).otherwise(F.col("Time_Control"))
 

@@ -89,7 +89,7 @@ def late_landed_records(records: DataFrame, days: int = 30) -> DataFrame:
             "record_id",
             "archive",
             "landed_at",
-            F.when(raw_date.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"), F.try_to_date(raw_date, "yyyy.MM.dd")).alias(
+            F.when(raw_date.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(raw_date, "yyyy.MM.dd")).alias(
                 "game_date"
             ),
         )

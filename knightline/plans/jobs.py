@@ -24,6 +24,9 @@ from knightline.sources.documents import DEFAULT_WRITERS, game_documents, publis
 
 ARCHIVE_KEY = T.StructType([T.StructField("archive", T.StringType()), T.StructField("seq", T.LongType())])
 RECORD_KEY = T.StructType([T.StructField("record_id", T.LongType())])
+# Small tables counted before a join are broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
+
 RAW_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
@@ -322,7 +325,7 @@ def curate_new_archives(records: DataFrame, store_path: str, cutoff: datetime) -
     todo = checkpointed(arrived.join(done, "archive", "left_anti"))
     if todo.isEmpty():
         return 0
-    chosen = records.join(F.broadcast(todo) if todo.count() <= 100_000 else todo, "archive", "left_semi")
+    chosen = records.join(F.broadcast(todo) if todo.count() <= BROADCAST_ROWS else todo, "archive", "left_semi")
     kept = curate.curate_games(chosen, keep=("record_id", "archive"))
     store.write_games(kept, store_path, "append")
     todo.write.mode("append").parquet(progress_path)
@@ -369,8 +372,11 @@ def trim_oversize_archives(records: DataFrame, sources: DataFrame, out_root: str
     summary = checkpointed(trim.trimmed_archives(records, sources))
     kept = trim.trim_to_byte_budget(records, budgets=sources).filter(F.col("trimmed"))
     texts = records.select("record_id", "pgn").dropDuplicates(["record_id"])
-    body = kept.join(texts, "record_id").join(F.broadcast(summary.select("archive", "reduced")), "archive")
-    line = F.regexp_replace(F.regexp_replace(F.col("pgn"), "\r", ""), "\n$", "")
+    names = summary.select("archive", "reduced")
+    # One row per trimmed archive; broadcast only while that stays small.
+    names = F.broadcast(names) if summary.count() <= BROADCAST_ROWS else names
+    body = kept.join(texts, "record_id").join(names, "archive")
+    line = F.regexp_replace(F.regexp_replace(F.col("pgn"), "\r", ""), "\n\\z", "")
     files = body.select(
         F.get(F.split("reduced", "/"), 0).alias("source"),
         F.regexp_extract("reduced", r"([^/]*)$", 1).alias("reduced"),

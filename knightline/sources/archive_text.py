@@ -110,7 +110,7 @@ def scan_archives(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = read_positioned(spark, root, "\n")
     ordered = with_file_order(raw, "line_no")
-    value = F.regexp_replace(F.col("value"), "\r$", "")
+    value = F.regexp_replace(F.col("value"), "\r\\z", "")
     value = F.when(F.col("line_no") == 1, F.regexp_replace(value, "^" + BYTE_ORDER_MARK, "")).otherwise(value)
     return ordered.select("archive", "line_no", value.alias("value"))
 
@@ -125,7 +125,7 @@ def record_text(ordinal: Column, value: Column, last: Column | None) -> Column:
     head = F.when(ordinal > 1, F.lit(RECORD_START)).otherwise(F.lit(""))
     tail = F.lit("\n") if last is None else F.when(last, F.lit("")).otherwise(F.lit("\n"))
     text = F.concat(head, value, tail)
-    text = F.regexp_replace(F.regexp_replace(text, "\r\n", "\n"), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(text, "\r\n", "\n"), "\r\\z", "")
     return F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")
 
 

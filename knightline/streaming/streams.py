@@ -44,7 +44,7 @@ def _run(writer) -> None:
 def game_day() -> F.Column:
     """``UTC_Date`` as a calendar date; null unless it is a valid ``yyyy.MM.dd``."""
     d = F.col("UTC_Date")
-    return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"), F.try_to_date(d, "yyyy.MM.dd"))
+    return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(d, "yyyy.MM.dd"))
 
 
 def stream_curate_records(spark: SparkSession, source: str, store_path: str, checkpoint: str) -> DataFrame:

@@ -72,3 +72,27 @@ def test_refresh_source(spark):
     empty = listing.filter(F.col("source") != "OTB_databases")
     state = {r["archive"] for r in archives.refresh_source(empty, log).collect()}
     assert state == {"lichess/m1.pgn"}
+
+
+def test_trim_oversize_archives_writes_leading_games(spark):
+    import glob
+
+    rows, offset = [], 0
+    texts = [f'[Event "g{i}"]\r\n\r\n1. e4 e5 *\r\n\r\n' for i in range(6)]
+    for i, text in enumerate(texts):
+        rows.append((i, "lichess/big.pgn", "lichess", offset, text, dt.datetime(2026, 1, 1)))
+        offset += len(text)
+    rows.append((10, "lichess/big_reduced.pgn", "lichess", 0, texts[0] * 9, dt.datetime(2026, 1, 1)))
+    recs = spark.createDataFrame(rows, "record_id long, archive string, source string, byte_offset long, pgn string, landed_at timestamp")
+    sources = spark.createDataFrame([("lichess", "/raw/lichess", "append", 100)], SOURCES_SCHEMA)
+    out = tempfile.mkdtemp(prefix="knightline-trim-") + "/reduced"
+    summary = {r["archive"]: r for r in jobs.trim_oversize_archives(recs, sources, out).collect()}
+    size = len(texts[0].replace("\r", ""))
+    assert set(summary) == {"lichess/big.pgn"}
+    assert summary["lichess/big.pgn"]["reduced"] == "lichess/big_reduced.pgn"
+    assert summary["lichess/big.pgn"]["records_kept"] == 100 // size
+    assert summary["lichess/big.pgn"]["bytes_kept"] == (100 // size) * size
+    files = glob.glob(f"{out}/source=lichess/reduced=big_reduced.pgn/*.txt")
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        assert fh.read() == "".join(t.replace("\r", "") for t in texts[: 100 // size])
