@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knightline.functions.cache import per_application
 from knightline.functions.moves import mainline_tokens, move_tokens, movetext_start
 from knightline.functions.numbers import parse_int
 from knightline.functions.pools import has_clock_comment, rating_type
@@ -38,54 +39,37 @@ def fence(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in others]))))
 
 
-def with_tags(records: DataFrame, pgn: str = "pgn") -> DataFrame:
-    """Add ``_lines`` (normalised lines), ``_start`` (movetext start) and ``_tags`` (tag map)."""
-    lined = records.select("*", record_lines(F.col(pgn)).alias("_lines"))
-    staged = lined.select(
-        "*",
+@per_application
+def _tag_columns(pgn: str) -> tuple[Column, Column, Column, Column]:
+    return (
+        record_lines(F.col(pgn)).alias("_lines"),
         sorted_entries(tag_entries(F.col("_lines"))).alias("_sorted"),
         movetext_start(F.col("_lines")).alias("_start"),
+        tags_from_sorted(F.col("_sorted")).alias("_tags"),
     )
-    kept = [c for c in staged.columns if c != "_sorted"]
-    return staged.select(*kept, tags_from_sorted(F.col("_sorted")).alias("_tags"))
 
 
-def project_games(
-    records: DataFrame,
-    *,
-    keep: Sequence[str] = ("record_id",),
-    pgn: str = "pgn",
-    mainline_only: bool = False,
-    base_unit: str = "seconds",
-    date_fallback: bool = False,
-    clock_means_lichess: bool = True,
-) -> DataFrame:
-    """Map each record's tags and moves onto the fourteen typed game columns.
+def with_tags(records: DataFrame, pgn: str = "pgn") -> DataFrame:
+    """Add ``_lines`` (normalised lines), ``_start`` (movetext start) and ``_tags`` (tag map)."""
+    lines, ordered, start, tags = _tag_columns(pgn)
+    staged = records.select("*", lines).select("*", ordered, start)
+    kept = [c for c in staged.columns if c != "_sorted"]
+    return staged.select(*kept, tags)
 
-    No row is filtered. The options switch on the fixes of known quirks:
-    ``mainline_only`` reads only the main line, ``base_unit`` changes how
-    ``B+I`` time controls are read, ``date_fallback`` takes ``Date`` when
-    ``UTCDate`` is missing, and ``clock_means_lichess=False`` stops a clock
-    comment alone from marking a game as lichess play. The parse runs once per
-    record; the output is fenced so that filters on it do not repeat it.
-    """
-    keep = list(keep)
-    parsed = with_tags(records, pgn)
+
+@per_application
+def _game_columns(
+    pgn: str, mainline_only: bool, base_unit: str, date_fallback: bool, clock_means_lichess: bool
+) -> tuple[list[Column], list, list]:
     lines, start = F.col("_lines"), F.col("_start")
     moves = mainline_tokens(lines, start) if mainline_only else move_tokens(lines, start)
-    staged = parsed.select(
-        *keep,
-        has_clock_comment(F.col(pgn)).alias("_clock"),
-        F.col("_tags"),
-        moves.alias("Moves"),
-    )
+    staged = [has_clock_comment(F.col(pgn)).alias("_clock"), F.col("_tags"), moves.alias("Moves")]
 
     def t(name: str) -> Column:
         return tag(F.col("_tags"), name)
 
     utc_date = F.coalesce(t("UTCDate"), t("Date")) if date_fallback else t("UTCDate")
-    raw = staged.select(
-        *keep,
+    raw = [
         "_clock",
         "Moves",
         t("Event").alias("Event"),
@@ -101,10 +85,9 @@ def project_games(
         t("ECO").alias("ECO"),
         t("Round").alias("Round"),
         t("Site").alias("_site"),
-    )
+    ]
     clock = F.col("_clock") if clock_means_lichess else F.lit(False)
-    games = raw.select(
-        *keep,
+    games = [
         "Event",
         "UTC_Date",
         "UTC_Time",
@@ -119,7 +102,33 @@ def project_games(
         "ECO",
         "Round",
         rating_type(clock, F.col("_site"), F.col("Event")).alias("Rating_Type"),
-    )
+    ]
+    return staged, raw, games
+
+
+def project_games(
+    records: DataFrame,
+    *,
+    keep: Sequence[str] = ("record_id",),
+    pgn: str = "pgn",
+    mainline_only: bool = False,
+    base_unit: str = "seconds",
+    date_fallback: bool = False,
+    clock_means_lichess: bool = True,
+) -> DataFrame:
+    """Map each record's tags and moves onto the fourteen typed game columns.
+
+    No row is filtered. The options switch on the fixes of known quirks:
+    ``mainline_only`` reads only the main line, ``base_unit`` changes how
+    ``B+I`` time controls are read, ``date_fallback`` takes ``Date`` when
+    ``UTCDate`` is missing, and ``clock_means_lichess=False`` stops a clock
+    comment alone from marking a game as lichess play. The parse runs once per
+    record; the output is fenced so that filters on it do not repeat it.
+    """
+    keep = list(keep)
+    staged_cols, raw_cols, game_cols = _game_columns(pgn, mainline_only, base_unit, date_fallback, clock_means_lichess)
+    staged = with_tags(records, pgn).select(*keep, *staged_cols)
+    games = staged.select(*keep, *raw_cols).select(*keep, *game_cols)
     return fence(games, keep)
 
 
