@@ -347,3 +347,22 @@ SELECT record_id, source, {_GAME}, year, month FROM statuses
 WHERE status = 'kept' AND source IN (SELECT source FROM archive_sources)
 """
 
+NORMALIZE_TIME_CONTROLS_MINUTES_SQL = PARSED_RECORDS_SQL + r"""
+, pieces AS (
+  SELECT record_id, Time_Control AS by_seconds, lower(raw_tc) AS tc,
+         len(list_filter(tag_list, lambda e: e.k = 'UTCDate')) > 0 AS has_utc_date,
+         raw_tc IS NOT NULL AND lower(raw_tc) NOT IN ('', '-', '?') AND contains(lower(raw_tc), '+')
+           AND NOT contains(lower(raw_tc), '/') AND regexp_full_match(replace(lower(raw_tc), '+', ''), '[0-9]+') AS plus_rule
+  FROM statuses
+), units AS (
+  SELECT *, u.base_unit FROM pieces, (VALUES ('minutes'), ('auto')) u(base_unit)
+)
+SELECT record_id, base_unit,
+  CASE WHEN NOT plus_rule THEN by_seconds
+       WHEN len(string_split(tc, '+')) <> 2 OR string_split(tc, '+')[1] = '' OR string_split(tc, '+')[2] = '' THEN NULL
+       WHEN base_unit = 'minutes' OR (NOT has_utc_date AND CAST(string_split(tc, '+')[1] AS HUGEINT) < 180)
+         THEN CAST(CAST(string_split(tc, '+')[1] AS HUGEINT) AS VARCHAR) || '+' || CAST(CAST(string_split(tc, '+')[2] AS HUGEINT) AS VARCHAR)
+       ELSE by_seconds END AS Time_Control
+FROM units
+"""
+

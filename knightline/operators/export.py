@@ -120,3 +120,44 @@ def export_player_games(games: DataFrame, player: str) -> DataFrame:
     rendered = mine.select("UTC_Date", "UTC_Time", pgn_text().alias("pgn"))
     order = [F.col("UTC_Date").asc_nulls_last(), F.col("UTC_Time").asc_nulls_last(), F.col("pgn").asc()]
     return with_ordinal(rendered, order, "ordinal").select("ordinal", "pgn")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the exports above return.
+
+_PGN_TEXT_SQL = """concat_ws(chr(10),
+    '[Event "' || coalesce(Event, '?') || '"]',
+    '[Site "?"]',
+    '[Date "' || coalesce(UTC_Date, '????.??.??') || '"]',
+    '[Round "' || coalesce(Round, '?') || '"]',
+    '[White "' || coalesce(White_Player, '?') || '"]',
+    '[Black "' || coalesce(Black_Player, '?') || '"]',
+    '[Result "' || coalesce(Result, '*') || '"]',
+    CASE WHEN White_Elo IS NOT NULL THEN '[WhiteElo "' || CAST(White_Elo AS VARCHAR) || '"]' END,
+    CASE WHEN Black_Elo IS NOT NULL THEN '[BlackElo "' || CAST(Black_Elo AS VARCHAR) || '"]' END,
+    CASE WHEN ECO IS NOT NULL AND ECO <> '' THEN '[ECO "' || ECO || '"]' END,
+    CASE WHEN Time_Control IS NOT NULL AND Time_Control <> '' THEN '[TimeControl "' || Time_Control || '"]' END,
+    '',
+    CASE WHEN len(Moves) > 0
+         THEN array_to_string(list_transform(Moves, lambda m, i: CASE WHEN i % 2 = 1 THEN CAST((i + 1) // 2 AS VARCHAR) || '. ' || m ELSE m END), ' ')
+              || ' ' || coalesce(Result, '*')
+         ELSE coalesce(Result, '*') END)"""
+
+EXPORT_PGN_SQL = f"SELECT {_PGN_TEXT_SQL} AS pgn FROM game_store"
+
+EXPORT_PLAYER_GAMES_SQL = f"""
+WITH probe AS (
+  SELECT White_Player AS player FROM game_store
+  WHERE UTC_Date IS NOT NULL AND Event IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL
+  ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST, White_Player ASC NULLS LAST,
+    Black_Player ASC NULLS LAST, Round ASC NULLS LAST, array_to_string(Moves, ' ') ASC NULLS LAST,
+    Time_Control ASC NULLS LAST, Result ASC NULLS LAST, ECO ASC NULLS LAST, White_Elo ASC NULLS LAST,
+    Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST
+  LIMIT 1
+), mine AS (
+  SELECT UTC_Date, UTC_Time, {_PGN_TEXT_SQL} AS pgn FROM game_store, probe
+  WHERE White_Player = probe.player OR Black_Player = probe.player
+)
+SELECT CAST(row_number() OVER (ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, pgn ASC) AS BIGINT) AS ordinal, pgn
+FROM mine
+"""
+

@@ -1,6 +1,6 @@
 """Reference SQL gathered by query name; each statement lives beside the code of its query."""
 
-from knightline.operators import archives, curate, lookup, openings, pools, records, trim
+from knightline.operators import archives, curate, export, lookup, openings, pools, records, trim
 
 REFERENCE_SQL = {
     "opening_frequency_by_rating": openings.OPENING_FREQUENCY_BY_RATING_SQL,
@@ -36,6 +36,7 @@ REFERENCE_SQL = {
     "extract_tags": curate.EXTRACT_TAGS_SQL,
     "extract_moves": curate.EXTRACT_MOVES_SQL,
     "normalize_time_controls": curate.NORMALIZE_TIME_CONTROLS_SQL,
+    "normalize_time_controls_minutes": curate.NORMALIZE_TIME_CONTROLS_MINUTES_SQL,
     "classify_rating_type": curate.CLASSIFY_RATING_TYPE_SQL,
     "classify_rating_type_without_clock_rule": curate.CLASSIFY_RATING_TYPE_WITHOUT_CLOCK_RULE_SQL,
     "project_games": curate.PROJECT_GAMES_SQL,
@@ -52,4 +53,6 @@ REFERENCE_SQL = {
     "cross_archive_duplicate_games": records.CROSS_ARCHIVE_DUPLICATE_GAMES_SQL,
     "late_landed_records": records.LATE_LANDED_RECORDS_SQL,
     "trim_to_byte_budget": trim.TRIM_TO_BYTE_BUDGET_SQL,
+    "export_pgn": export.EXPORT_PGN_SQL,
+    "export_player_games": export.EXPORT_PLAYER_GAMES_SQL,
 }
