@@ -47,7 +47,9 @@ def game_day() -> F.Column:
     return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(d, "yyyy.MM.dd"))
 
 
-def stream_curate_records(spark: SparkSession, source: str, store_path: str, checkpoint: str) -> DataFrame:
+def stream_curate_records(
+    spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Curate a record stream into the partitioned game table, each record once.
 
     A record id seen earlier in the stream adds nothing: de-duplication keeps
@@ -55,7 +57,7 @@ def stream_curate_records(spark: SparkSession, source: str, store_path: str, che
     The file sink commits each batch once, so a restart neither loses nor
     repeats a record.
     """
-    kept = curate.curate_games(record_stream(spark, source))
+    kept = curate.curate_games(record_stream(spark, source, files_per_batch))
     writer = (
         kept.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -67,7 +69,9 @@ def stream_curate_records(spark: SparkSession, source: str, store_path: str, che
     return store.read_games(spark, store_path, RECORD_KEY)
 
 
-def stream_daily_game_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> DataFrame:
+def stream_daily_game_counts(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Per-day counts of kept games by pool, updated as records arrive.
 
     Late records update their day's count: the count state is kept per day
@@ -75,7 +79,7 @@ def stream_daily_game_counts(spark: SparkSession, source: str, out_path: str, ch
     watermark drops them. Each batch appends its updated counts tagged with
     the batch id; the current count of a day is its latest update.
     """
-    kept = curate.curate_games(record_stream(spark, source))
+    kept = curate.curate_games(record_stream(spark, source, files_per_batch))
     counts = (
         kept.select(game_day().alias("game_day"), "Rating_Type")
         .filter(F.col("game_day").isNotNull())
@@ -102,9 +106,11 @@ def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def stream_funnel_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> DataFrame:
+def stream_funnel_counts(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Running record-level funnel counts over a record stream, each record id once."""
-    statuses = curate.classify_records(record_stream(spark, source), keep=("record_id",)).select(
+    statuses = curate.classify_records(record_stream(spark, source, files_per_batch), keep=("record_id",)).select(
         "record_id", "status"
     )
     once = statuses.dropDuplicates(["record_id"])
