@@ -47,17 +47,36 @@ def game_day() -> F.Column:
     return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(d, "yyyy.MM.dd"))
 
 
+def kept_once(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Curated games of a record stream, each record id once.
+
+    By default every kept record id stays in the state store, so a copy that
+    arrives at any later point adds nothing. Copies of a record are identical,
+    ``landed_at`` included; with ``copies_within`` (a delay such as ``"1 day"``)
+    the state is bounded instead, by a watermark on ``landed_at``, and only
+    copies arriving within that delay of the stream's progress are recognised.
+    """
+    if copies_within is None:
+        return curate.curate_games(stream)
+    kept = curate.curate_games(stream.withWatermark("landed_at", copies_within), keep=("record_id", "landed_at"), dedupe_key=None)
+    return kept.dropDuplicatesWithinWatermark(["record_id"]).drop("landed_at")
+
+
 def stream_curate_records(
-    spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    store_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    copies_within: str | None = None,
 ) -> DataFrame:
     """Curate a record stream into the partitioned game table, each record once.
 
-    A record id seen earlier in the stream adds nothing: de-duplication keeps
-    the ids of kept games in the state store, checkpointed with the stream.
-    The file sink commits each batch once, so a restart neither loses nor
-    repeats a record.
+    A record id seen earlier in the stream adds nothing (see :func:`kept_once`
+    for the state this keeps). The file sink commits each batch once, so a
+    restart neither loses nor repeats a record.
     """
-    kept = curate.curate_games(record_stream(spark, source, files_per_batch))
+    kept = kept_once(record_stream(spark, source, files_per_batch), copies_within)
     writer = (
         kept.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

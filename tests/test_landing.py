@@ -96,3 +96,14 @@ def test_trim_oversize_archives_writes_leading_games(spark):
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.read() == "".join(t.replace("\r", "") for t in texts[: 100 // size])
+
+
+def test_stream_curation_with_bounded_state(spark, sf001):
+    from knightline.plans import catalog
+    from knightline.streaming import streams
+
+    work = tempfile.mkdtemp(prefix="knightline-stream-")
+    spark.read.parquet(os.path.join(sf001, "pgn_records.parquet")).orderBy("landed_at").coalesce(1).write.parquet(f"{work}/in")
+    got = streams.stream_curate_records(spark, f"{work}/in", f"{work}/games", f"{work}/cp", copies_within="1 day")
+    batch = catalog.curate_games(spark, sf001)
+    assert sorted(r["record_id"] for r in got.collect()) == sorted(r["record_id"] for r in batch.collect())
