@@ -19,22 +19,24 @@ from knightline.session import scratch_path
 from knightline.schema import STORED_COLUMNS
 
 
-def spread(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Spread a scan over the session's cores when it yields fewer splits than cores.
 
     A large input already has more splits than the cluster has cores and is
     left as it is; a small one (a single Parquet row group, say) would
-    otherwise be parsed by one task. Rows are hashed on ``key``, so a later
-    grouping on that key finds them already in place.
+    otherwise be parsed by one task. Rows are hashed on their position in the
+    scan, which is unique and the same on every retry, so even a record with a
+    great many landed copies is spread evenly; the later de-duplication merges
+    copies map-side before its own shuffle.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark, tables.records(spark, folder), "record_id")
+    return spread(spark, tables.records(spark, folder))
 
 
 def _games(spark: SparkSession, folder: str) -> DataFrame:

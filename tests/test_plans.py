@@ -22,9 +22,10 @@ def test_curation_has_no_python_and_one_shuffle(spark, sf001):
     assert "Generate" in plan
 
 
-def test_small_scan_spread_is_reused_by_dedupe(spark, sf001):
+def test_small_scan_is_spread_then_deduplicated(spark, sf001):
     plan = _plan(catalog.curate_games(spark, sf001))
-    assert plan.count("Exchange") == 1, plan
+    assert plan.count("Exchange") == 2, plan
+    assert "hashpartitioning(record_id" in plan
 
 
 def test_parse_runs_once_per_record(spark, sf001):
