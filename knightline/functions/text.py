@@ -45,3 +45,9 @@ def record_lines(pgn: Column) -> Column:
 def utf8_length(text: Column) -> Column:
     """Length of the text in UTF-8 bytes."""
     return F.octet_length(text).cast("bigint")
+
+
+def newline_count(text: Column) -> Column:
+    """Number of LF characters in the text."""
+    return F.length(text) - F.length(F.regexp_replace(text, "\n", ""))
+

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightline.operators.openings import distinct_games, has_opening, opening_code
@@ -37,7 +37,7 @@ def approx_rating_quantiles_by_pool(games: DataFrame, rank_error: float = 0.01)
         "_n", F.sum("_k").over(Window.partitionBy("Rating_Type"))
     )
 
-    def pick(q: float) -> F.Column:
+    def pick(q: float) -> Column:
         return F.min(F.when(F.col("_cum") >= (q - rank_error) * F.col("_n"), F.col("elo"))).cast("int")
 
     return ranked.groupBy("Rating_Type").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knightline.functions.text import BYTE_ORDER_MARK
+from knightline.functions.text import BYTE_ORDER_MARK, newline_count
 from knightline.operators.curate import classify_records
 from knightline.sources.archive_text import RECORD_SEPARATOR, RECORD_START, read_positioned
 
@@ -60,7 +60,7 @@ def curation_funnel(spark: SparkSession, root: str) -> DataFrame:
         "archive",
         "_block",
         F.col("_pos").bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
-        (F.size(F.split(F.col("value"), "\n", -1)) - 1).alias("_newlines"),
+        newline_count(F.col("value")).alias("_newlines"),
         ((F.col("value") != "") & ~F.col("value").endswith("\n")).cast("int").alias("_open_end"),
         F.inline(F.filter(variants, lambda v: v.isNotNull())),
     )

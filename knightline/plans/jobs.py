@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from knightline.operators import archives, curate, funnel, lookup, trim
 from knightline.operators.export import pgn_text
 from knightline.schema import LANDING_LOG_SCHEMA, STORED_COLUMNS
 from knightline.session import checkpointed, scratch_path
+from knightline.functions.text import newline_count
 from knightline.sources import archive_text, store
 from knightline.sources.documents import DEFAULT_WRITERS, game_documents, publish_documents
 
@@ -79,8 +80,9 @@ def curate_with_funnel(records: DataFrame, keep: Sequence[str]) -> tuple[DataFra
     return kept, obs
 
 
-def _line_count(pgn: F.Column) -> F.Column:
-    newlines = F.size(F.split(pgn, "\n", -1)) - 1
+def _line_count(pgn: Column) -> Column:
+    """Lines a record adds to its file: its newlines, plus one for an unterminated last line."""
+    newlines = newline_count(pgn)
     open_end = (pgn != "") & ~pgn.endswith("\n")
     return newlines + F.when(open_end, 1).otherwise(0)
 

@@ -10,7 +10,7 @@ result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,7 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def game_day() -> F.Column:
+def game_day() -> Column:
     """``UTC_Date`` as a calendar date; null unless it is a valid ``yyyy.MM.dd``."""
     d = F.col("UTC_Date")
     return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(d, "yyyy.MM.dd"))

@@ -71,10 +71,12 @@ def root():
 @pytest.fixture(params=["64", "997", "134217728"])
 def split_spark(spark: SparkSession, request):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     yield spark
     spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
 
 
 def test_split_games_exact(split_spark, root):

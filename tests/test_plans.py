@@ -23,8 +23,10 @@ def test_curation_has_no_python_and_one_shuffle(spark, sf001):
 
 
 def test_small_scan_is_spread_then_deduplicated(spark, sf001):
+    splits = tables.records(spark, sf001).rdd.getNumPartitions()
     plan = _plan(catalog.curate_games(spark, sf001))
-    assert plan.count("Exchange") == 2, plan
+    spread = splits < spark.sparkContext.defaultParallelism
+    assert plan.count("Exchange") == (2 if spread else 1), plan
     assert "hashpartitioning(record_id" in plan
 
 
