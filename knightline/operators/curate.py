@@ -366,3 +366,18 @@ SELECT record_id, base_unit,
 FROM units
 """
 
+CURATED_OPENING_FREQUENCY_SQL = PARSED_RECORDS_SQL + f"""
+, used AS (
+  SELECT Rating_Type,
+         CAST(((CAST(White_Elo AS BIGINT) + Black_Elo) // 400) * 200 AS INTEGER) AS band,
+         substr(ECO, 1, 3) AS opening
+  FROM (SELECT DISTINCT {_GAME}, year, month FROM statuses WHERE status = 'kept')
+  WHERE White_Elo IS NOT NULL AND Black_Elo IS NOT NULL AND length(ECO) >= 3
+), counts AS (
+  SELECT Rating_Type, band, opening, CAST(count(*) AS BIGINT) AS games FROM used GROUP BY ALL
+)
+SELECT Rating_Type, band, opening, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, band), 6) AS share
+FROM counts
+"""
+

@@ -172,6 +172,20 @@ def rating_band_histogram(games: DataFrame, width: int = 200) -> DataFrame:
     )
 
 
+
+def opening_frequency_by_time_control(games: DataFrame) -> DataFrame:
+    """How often each opening is played per pool and time control, with its share of them.
+
+    Games with an ECO code of at least three characters count once each
+    (identical stored rows once); the share is of the pool and time control's
+    games, so openings of fast and slow play can be compared within a pool.
+    """
+    used = distinct_games(games).filter(has_opening())
+    counts = used.groupBy("Rating_Type", "Time_Control", opening_code().alias("opening")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("games")
+    )
+    return counts.withColumn("share", F.round(_share(F.col("games"), "Rating_Type", "Time_Control"), 6))
+
 # Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
 
 OPENING_FREQUENCY_BY_RATING_SQL = """
@@ -289,3 +303,15 @@ SELECT Rating_Type,
        CAST(count(*) AS BIGINT) AS games
 FROM (SELECT DISTINCT * FROM game_store) GROUP BY ALL
 """
+
+OPENING_FREQUENCY_BY_TIME_CONTROL_SQL = """
+WITH counts AS (
+  SELECT Rating_Type, Time_Control, substr(ECO, 1, 3) AS opening, CAST(count(*) AS BIGINT) AS games
+  FROM (SELECT DISTINCT * FROM game_store)
+  WHERE length(ECO) >= 3
+  GROUP BY ALL
+)
+SELECT Rating_Type, Time_Control, opening, games,
+       round(games / sum(games) OVER (PARTITION BY Rating_Type, Time_Control), 6) AS share
+FROM counts
+"""

@@ -310,6 +310,11 @@ def opening_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return openings.opening_rating_correlation(_games(spark, folder))
 
 
+def opening_frequency_by_time_control(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening counts and shares per pool and time control."""
+    return openings.opening_frequency_by_time_control(_games(spark, folder))
+
+
 def opening_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Opening shares per pool and month."""
     return openings.opening_share_by_month(_games(spark, folder))

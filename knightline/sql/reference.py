@@ -55,4 +55,6 @@ REFERENCE_SQL = {
     "trim_to_byte_budget": trim.TRIM_TO_BYTE_BUDGET_SQL,
     "export_pgn": export.EXPORT_PGN_SQL,
     "export_player_games": export.EXPORT_PLAYER_GAMES_SQL,
+    "curated_opening_frequency": curate.CURATED_OPENING_FREQUENCY_SQL,
+    "opening_frequency_by_time_control": openings.OPENING_FREQUENCY_BY_TIME_CONTROL_SQL,
 }
