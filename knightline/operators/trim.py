@@ -113,3 +113,24 @@ WHERE NOT (archive_bytes > 1000000 AND NOT suffix(regexp_extract(archive, '([^/]
    OR cum_bytes <= 1000000
 """
 
+# Reference SQL (DuckDB) for trimmed_archives with each source's budget from archive_sources.
+TRIMMED_ARCHIVES_SQL = """
+WITH recs AS (
+  SELECT record_id, any_value(archive) AS archive, any_value(source) AS source,
+         any_value(byte_offset) AS byte_offset, any_value(pgn) AS pgn
+  FROM pgn_records GROUP BY record_id
+), sized AS (
+  SELECT r.*, coalesce(s.max_bytes, 1000000) AS budget,
+    sum(octet_length(encode(replace(pgn, chr(13), '')))) OVER (PARTITION BY archive ORDER BY byte_offset, record_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_bytes,
+    sum(octet_length(encode(pgn))) OVER (PARTITION BY archive) AS archive_bytes
+  FROM recs r LEFT JOIN archive_sources s USING (source)
+)
+SELECT archive, regexp_replace(archive, '[.]pgn$', '_reduced.pgn') AS reduced,
+       CAST(count(*) FILTER (WHERE cum_bytes <= budget) AS BIGINT) AS records_kept,
+       CAST(coalesce(max(cum_bytes) FILTER (WHERE cum_bytes <= budget), 0) AS BIGINT) AS bytes_kept
+FROM sized
+WHERE archive_bytes > budget AND NOT suffix(regexp_extract(archive, '([^/]*)[.]pgn$', 1), '_reduced')
+GROUP BY archive
+"""
+

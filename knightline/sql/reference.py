@@ -57,4 +57,9 @@ REFERENCE_SQL = {
     "export_player_games": export.EXPORT_PLAYER_GAMES_SQL,
     "curated_opening_frequency": curate.CURATED_OPENING_FREQUENCY_SQL,
     "opening_frequency_by_time_control": openings.OPENING_FREQUENCY_BY_TIME_CONTROL_SQL,
+    "write_games": curate.CURATE_GAMES_SQL,
+    "incremental_curate_new_archives": curate.PARSED_RECORDS_SQL
+    + "SELECT record_id, Event, UTC_Date, UTC_Time, Time_Control, White_Player, Black_Player, White_Elo, Black_Elo, "
+    "Result, Moves, Move_Count, ECO, Round, Rating_Type, year, month FROM statuses WHERE status = 'kept'",
+    "trim_oversize_archives": trim.TRIMMED_ARCHIVES_SQL,
 }
