@@ -381,3 +381,33 @@ SELECT Rating_Type, band, opening, games,
 FROM counts
 """
 
+EXTRACT_MAINLINE_MOVES_SQL = PARSED_RECORDS_SQL + r"""
+, main AS (
+  SELECT e.record_id,
+    list_filter(
+      regexp_split_to_array(
+        regexp_replace(regexp_replace(
+          regexp_replace(CASE WHEN e.mstart > 0 THEN array_to_string(e.lines[e.mstart:], ' ') ELSE '' END, '\{[^}]*\}', ' ', 'g'),
+          '\(', ' ( ', 'g'), '\)', ' ) ', 'g'),
+        '[\s\x0b\x1c-\x1f]+'),
+      lambda t: t <> '') AS toks
+  FROM entries e
+), folded AS (
+  SELECT record_id,
+    list_reduce(toks, lambda acc, t:
+      CASE WHEN t = '(' THEN {'depth': acc.depth + 1, 'kept': acc.kept}
+           WHEN t = ')' THEN {'depth': greatest(acc.depth - 1, 0), 'kept': acc.kept}
+           WHEN acc.depth = 0 THEN {'depth': acc.depth, 'kept': list_append(acc.kept, t)}
+           ELSE acc END,
+      {'depth': 0, 'kept': []::VARCHAR[]}).kept AS kept
+  FROM main
+), cleaned AS (
+  SELECT record_id,
+    list_filter(
+      list_transform(coalesce(kept, []::VARCHAR[]), lambda t: regexp_replace(regexp_replace(regexp_replace(t, '^[0-9]+\.+', ''), '^0-0-0', 'O-O-O'), '^0-0', 'O-O')),
+      lambda t: t <> '' AND NOT regexp_full_match(t, '\$[0-9]+') AND NOT regexp_full_match(t, '[0-9]+\.*') AND t NOT IN ('1-0', '0-1', '1/2-1/2', '*')
+    ) AS Moves
+  FROM folded
+)
+SELECT record_id, Moves, CAST(len(Moves) AS INTEGER) AS Move_Count FROM cleaned
+"""

@@ -62,4 +62,5 @@ REFERENCE_SQL = {
     + "SELECT record_id, Event, UTC_Date, UTC_Time, Time_Control, White_Player, Black_Player, White_Elo, Black_Elo, "
     "Result, Moves, Move_Count, ECO, Round, Rating_Type, year, month FROM statuses WHERE status = 'kept'",
     "trim_oversize_archives": trim.TRIMMED_ARCHIVES_SQL,
+    "extract_mainline_moves": curate.EXTRACT_MAINLINE_MOVES_SQL,
 }
