@@ -107,3 +107,21 @@ def test_stream_curation_with_bounded_state(spark, sf001):
     got = streams.stream_curate_records(spark, f"{work}/in", f"{work}/games", f"{work}/cp", copies_within="1 day")
     batch = catalog.curate_games(spark, sf001)
     assert sorted(r["record_id"] for r in got.collect()) == sorted(r["record_id"] for r in batch.collect())
+
+
+def test_write_games_modes(spark, sf001):
+    from knightline.operators import curate
+    from knightline.sources import store, tables
+
+    games = curate.curate_games(tables.records(spark, sf001))
+    path = tempfile.mkdtemp(prefix="knightline-write-") + "/games"
+    store.write_games(games, path)
+    once = store.read_games(spark, path, jobs.RECORD_KEY)
+    n = games.count()
+    assert once.count() == n
+    assert dict(once.dtypes)["month"] == "string" and dict(once.dtypes)["year"] == "string"
+    assert sorted(map(str, once.collect())) == sorted(map(str, games.collect()))
+    store.write_games(games, path, "append")
+    assert store.read_games(spark, path, jobs.RECORD_KEY).count() == 2 * n
+    store.write_games(games, path, "overwrite")
+    assert store.read_games(spark, path, jobs.RECORD_KEY).count() == n
