@@ -481,6 +481,11 @@ def player_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.player_strength_fit(_games(spark, folder))
 
 
+def period_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo ratings per pool and player, updated once per calendar month."""
+    return ratings.period_elo_ratings(_games(spark, folder))
+
+
 def player_opening_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Opening-style clusters of players per pool."""
     return ratings.player_opening_clusters(_games(spark, folder))

@@ -41,3 +41,15 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
+
+    Iterative jobs use this to start each step from a plain scan: the lineage
+    and every trace of the earlier plan are cut, and a lost executor recomputes
+    nothing before the written copy.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -239,3 +239,30 @@ def test_export_player_games_order(spark, folder):
     games = _table(folder, "game_store")
     rows = catalog.export_player_games(spark, folder).collect()
     assert [r["ordinal"] for r in sorted(rows, key=lambda r: r["ordinal"])] == list(range(1, len(rows) + 1))
+
+
+def test_period_elo_ratings_match_replay(spark, folder):
+    games = {tuple((k, tuple(v) if isinstance(v, list) else v) for k, v in g.items()) for g in _table(folder, "game_store")}
+    by_period = defaultdict(list)
+    for g in map(dict, games):
+        if g["UTC_Date"] is None or g["Result"] not in ("1-0", "0-1", "1/2-1/2"):
+            continue
+        s = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}[g["Result"]]
+        by_period[g["UTC_Date"][:7]].append((g["Rating_Type"], g["White_Player"], g["Black_Player"], s))
+    rating, count = {}, Counter()
+    for period in sorted(by_period):
+        delta = Counter()
+        for pool, w, b, s in by_period[period]:
+            rw, rb = rating.get((pool, w), 1500.0), rating.get((pool, b), 1500.0)
+            d = 20.0 * (s - 1.0 / (1.0 + 10 ** ((rb - rw) / 400.0)))
+            delta[(pool, w)] += d
+            delta[(pool, b)] -= d
+            count[(pool, w)] += 1
+            count[(pool, b)] += 1
+        for key, d in delta.items():
+            rating[key] = rating.get(key, 1500.0) + d
+    got = {(r["Rating_Type"], r["player"]): (r["games"], r["rating"]) for r in catalog.period_elo_ratings(spark, folder).collect()}
+    assert set(got) == set(rating)
+    for key, r in rating.items():
+        assert got[key][0] == count[key]
+        assert abs(got[key][1] - r) < 1e-6, key
