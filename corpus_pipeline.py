@@ -24,15 +24,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text. A null id goes with its copies; rows that repeat an id stay or go together."""
-    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    """Keep one document of each text. Rows without an id all stay; rows that repeat an id stay or go together."""
+    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("dropped_id"))
     return without(docs, written_copy(dropped.distinct(), "dropped-copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies. Rows without an id all stay."""
     groups = simhash.near_duplicates(docs, NEAR_SHINGLE_WORDS, NEAR_BITS)
-    dropped = groups.where("component_id is not null and not doc_id <=> component_id")
+    dropped = groups.where("doc_id <> component_id")
     return without(docs, written_copy(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-near-copies"))
 
 

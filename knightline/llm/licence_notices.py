@@ -66,7 +66,6 @@ class NoticeFinder:
         made = [(name, pairs(words_of(text))) for name, texts in templates.items() for text in texts]
         self.templates = sorted(((own.total(), name, own) for name, own in made), key=lambda t: t[:2])
         self.known = {pair for _, _, own in self.templates for pair in own}
-        self.first_words = {first for first, _ in self.known}
         self.least = least
 
     def best(self, own: Counter) -> tuple[float, str] | None:
@@ -86,17 +85,18 @@ class NoticeFinder:
     def notices(self, text: str) -> Iterator[dict]:
         """Every line that is a licence notice, and every longer run of lines that make up one.
 
-        Only neighbouring lines that each share a word pair with some template are joined.
+        Only neighbouring lines that each share a word pair with some template, or
+        hold a word at most, are joined.
         """
         run: list[tuple[int, list[str]]] = []
-        for number, line in enumerate([*text.split("\n"), ""]):
+        for number, line in enumerate(text.split("\n")):
             words = words_of(line) if line else []
-            if any(pair in self.known for pair in zip(words, words[1:])):
+            if any(pair in self.known for pair in zip(words, words[1:])) or run and len(words) < 2:
                 run.append((number, words))
-                continue
-            if run and (words or number == text.count("\n") + 1):
+            elif run:
                 yield from self._in_run(run)
                 run = []
+        yield from self._in_run(run)
 
     def _in_run(self, run: list[tuple[int, list[str]]]) -> Iterator[dict]:
         longest = self.templates[-1][0] * (2 - self.least) / self.least

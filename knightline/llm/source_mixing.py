@@ -65,6 +65,23 @@ def _order(shelves: int, seed: int) -> list[Column]:
     return [F.pmod(mark, F.lit(shelves)).alias("shelf"), F.xxhash64(mark).alias("mark")]
 
 
+def golden_step(points: int) -> int:
+    """A step near ``points`` over the golden ratio that visits every point once.
+
+    Of the nearby steps without a common factor it is the one whose continued
+    fraction has the smallest terms, which spreads every run of points evenly.
+    """
+
+    def largest_term(step: int) -> int:
+        above, below, most = points, step, 0
+        while below:
+            most, above, below = max(most, above // below), below, above % below
+        return most
+
+    near = max(1, int(points / ((1 + math.sqrt(5)) / 2)))
+    return min((step for step in range(near, near + 64) if math.gcd(step, points) == 1), key=largest_term, default=1)
+
+
 class Mix:
     """The decisions of one mix: every document's stretch in its source's stream, and the sources' targets.
 
@@ -108,9 +125,7 @@ class Mix:
         and start or end inside one. A document taken again has rows in later blocks.
         """
         points = self.sources.agg(F.sum("blocks")).first()[0] or 1
-        step = max(1, round(points / ((1 + math.sqrt(5)) / 2)))
-        while math.gcd(step, points) > 1:
-            step += 1
+        step = golden_step(points)
         back = pow(step, -1, points) if points > 1 else 0
         rounds = F.sequence(F.lit(0), F.lit(self.most_repeats - 1))
         lines = self._with_sources(self.placed.where("size > 0")).withColumn("again", F.explode(rounds))
