@@ -64,9 +64,13 @@ def approx_top_openings(games: DataFrame, support: float = 0.0075) -> DataFrame:
 
 
 def sample_games_by_pool(games: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed and input give the same rows.
+    """Each row kept independently with probability ``fraction``; the same seed and files give the same rows.
+
+    ``games`` must read files: a row is chosen by a hash of the seed, its file's
+    name and its place in that file, however the file is split between tasks.
 
     The same fraction applies to every pool, so a Bernoulli filter samples each
     pool at that rate without knowing the pools in advance.
     """
-    return games.filter(F.rand(seed) < fraction)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return games.filter(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))

@@ -151,7 +151,7 @@ def rating_gap_condition(less_than: int = 300) -> Column:
     return (
         F.col("White_Elo").isNull()
         | F.col("Black_Elo").isNull()
-        | (F.abs(F.col("White_Elo") - F.col("Black_Elo")) < less_than)
+        | (F.abs(F.col("White_Elo").cast("bigint") - F.col("Black_Elo")) < less_than)
     )
 
 

@@ -71,7 +71,7 @@ def _seconds_time_control() -> Column:
     parts = F.split(F.col("Time_Control"), r"\+", -1)
     minutes = F.get(parts, 0)
     ok = (F.size(parts) == 2) & F.col("Time_Control").rlike(r"^[0-9]+\+[0-9]+\z")
-    seconds = (minutes.try_cast("bigint") * 60).cast("string")
+    seconds = (minutes.try_cast("decimal(36,0)") * 60).cast("decimal(38,0)").cast("string")
     return F.when(ok, F.concat(seconds, F.lit("+"), F.get(parts, 1))).otherwise(F.col("Time_Control"))
 
 

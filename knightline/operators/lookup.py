@@ -41,13 +41,14 @@ def date_partition(date: str) -> tuple[str | None, str | None]:
 def find_by_players_and_date(games: DataFrame, white: str, black: str, date: str, order_by=None) -> DataFrame:
     """One game of these players on this UTC date.
 
-    The equality on ``year`` and ``month`` adds nothing logically (they derive
-    from the date) but lets a partitioned store read only that month's folder.
+    ``year`` and ``month`` derive from the date, so testing them too lets a
+    partitioned store read only that month's folder and those of rows that were
+    stored without a year or month.
     """
     year, month = date_partition(date)
     cond = (F.col("White_Player") == white) & (F.col("Black_Player") == black) & (F.col("UTC_Date") == date)
-    cond = cond & (F.col("year") == year)
-    cond = cond & (F.col("month") == month if month is not None else F.col("month").isNull())
+    cond = cond & (F.col("year").isNull() | (F.col("year") == year))
+    cond = cond & (F.col("month").isNull() | (F.col("month") == month) if month is not None else F.col("month").isNull())
     return find_games(games, cond, 1, order_by)
 
 
@@ -114,87 +115,3 @@ SELECT CAST(count(*) AS BIGINT) AS games FROM game_store
 READ_GAMES_SQL = """
 SELECT * FROM game_store
 """
-
-FIND_BY_EVENT_AND_PLAYERS_SQL = """
-SELECT g.* FROM game_store g, (SELECT Event, White_Player, Black_Player, UTC_Date FROM game_store
-  WHERE UTC_Date IS NOT NULL AND Event IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL
-  ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1) p
-WHERE g.Event = p.Event AND g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player
-ORDER BY g.UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, g.Event ASC NULLS LAST,
-  g.White_Player ASC NULLS LAST, g.Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1
-"""
-
-FIND_BY_PLAYERS_SQL = """
-SELECT g.* FROM game_store g, (SELECT Event, White_Player, Black_Player, UTC_Date FROM game_store
-  WHERE UTC_Date IS NOT NULL AND Event IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL
-  ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1) p
-WHERE g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player
-ORDER BY g.UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, g.Event ASC NULLS LAST,
-  g.White_Player ASC NULLS LAST, g.Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1
-"""
-
-FIND_BY_PLAYERS_AND_DATE_SQL = """
-SELECT g.* FROM game_store g, (SELECT Event, White_Player, Black_Player, UTC_Date FROM game_store
-  WHERE UTC_Date IS NOT NULL AND Event IS NOT NULL AND White_Player IS NOT NULL AND Black_Player IS NOT NULL
-  ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1) p
-WHERE g.White_Player = p.White_Player AND g.Black_Player = p.Black_Player AND g.UTC_Date = p.UTC_Date
-ORDER BY g.UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, g.Event ASC NULLS LAST,
-  g.White_Player ASC NULLS LAST, g.Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 1
-"""
-
-FIND_LONG_GAMES_SQL = """
-SELECT * FROM game_store WHERE Move_Count > 100 ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""
-
-FIND_WHITE_RATED_ABOVE_SQL = """
-SELECT * FROM game_store WHERE White_Elo > 2000 ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""
-
-FIND_BLACK_RATED_BELOW_SQL = """
-SELECT * FROM game_store WHERE Black_Elo < 2000 ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""
-
-FIND_BY_RATING_TYPE_SQL = """
-SELECT * FROM game_store WHERE Rating_Type = 'otb' ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""
-
-FIND_WITH_TIME_CONTROL_SQL = """
-SELECT * FROM game_store WHERE Time_Control IS NOT NULL ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""
-
-PREVIEW_GAMES_SQL = """
-SELECT * FROM game_store ORDER BY UTC_Date ASC NULLS LAST, UTC_Time ASC NULLS LAST, Event ASC NULLS LAST,
-  White_Player ASC NULLS LAST, Black_Player ASC NULLS LAST, Round ASC NULLS LAST,
-  array_to_string(Moves, ' ') ASC NULLS LAST, Time_Control ASC NULLS LAST, Result ASC NULLS LAST,
-  ECO ASC NULLS LAST, White_Elo ASC NULLS LAST, Black_Elo ASC NULLS LAST, Rating_Type ASC NULLS LAST LIMIT 5
-"""

@@ -45,9 +45,15 @@ def white_score() -> Column:
     return F.when(r == "1-0", F.lit(1.0)).when(r == "1/2-1/2", F.lit(0.5)).when(r == "0-1", F.lit(0.0))
 
 
-def distinct_games(games: DataFrame) -> DataFrame:
-    """Stored games with repeated identical rows counted once."""
-    return games.distinct()
+def distinct_games(games: DataFrame, moves: int = 0) -> DataFrame:
+    """Stored games with repeated identical rows counted once.
+
+    ``Moves`` holds only the first ``moves`` plies. The rest of the list is
+    compared by its SHA-256 digest, so whole move lists are never shuffled.
+    """
+    digest = F.sha2(F.to_json(F.struct("Moves"), {"ignoreNullFields": "false"}), 256)
+    short = games.withColumn("_moves", digest).withColumn("Moves", F.slice("Moves", 1, moves) if moves else F.lit(None))
+    return short.distinct().drop("_moves")
 
 
 def _share(count: Column, *group: str) -> Column:
@@ -145,7 +151,7 @@ def top_openings_per_band(games: DataFrame, width: int = 200, k: int = 3) -> Dat
 def opening_move_tree(games: DataFrame, depth: int = 4) -> DataFrame:
     """Games per pool and move prefix of 1 to ``depth`` plies, with the share of the pool's
     games that reach that many plies."""
-    used = distinct_games(games).select("Rating_Type", "Moves", "Move_Count")
+    used = distinct_games(games, moves=4).select("Rating_Type", "Moves", "Move_Count")
     levels = F.filter(F.array(*[F.lit(d) for d in range(1, depth + 1)]), lambda d: d <= F.col("Move_Count"))
     prefixes = used.select("Rating_Type", "Moves", F.explode(levels).alias("depth")).select(
         "Rating_Type", F.col("depth").cast("int"), F.array_join(F.slice("Moves", 1, F.col("depth")), " ").alias("prefix")
@@ -156,7 +162,7 @@ def opening_move_tree(games: DataFrame, depth: int = 4) -> DataFrame:
 
 def first_move_frequency_by_band(games: DataFrame, width: int = 200) -> DataFrame:
     """White's first move per pool and band, with its share of the band's games."""
-    used = distinct_games(games).filter(rated() & (F.size("Moves") >= 1))
+    used = distinct_games(games, moves=1).filter(rated() & (F.size("Moves") >= 1))
     counts = used.groupBy("Rating_Type", rating_band(width).alias("band"), F.get("Moves", 0).alias("first_move")).agg(
         F.count(F.lit(1)).cast("bigint").alias("games")
     )

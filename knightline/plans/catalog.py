@@ -2,8 +2,7 @@
 
 Every function reads the tables it needs from ``folder`` (``<name>.parquet``
 inside it) and returns a lazy DataFrame; nothing is collected. Lookup
-parameters that the caller does not give are taken from the data itself: the
-first dated stored game in a fixed total order.
+parameters that the caller does not give are taken from the earliest dated game.
 """
 
 from __future__ import annotations
@@ -19,24 +18,8 @@ from knightline.session import scratch_path
 from knightline.schema import STORED_COLUMNS
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer splits than cores.
-
-    A large input already has more splits than the cluster has cores and is
-    left as it is; a small one (a single Parquet row group, say) would
-    otherwise be parsed by one task. Rows are hashed on their position in the
-    scan, which is unique and the same on every retry, so even a record with a
-    great many landed copies is spread evenly; the later de-duplication merges
-    copies map-side before its own shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark, tables.records(spark, folder))
+    return tables.records(spark, folder)
 
 
 def _games(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,16 +186,6 @@ def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return archives.archive_manifest(tables.listings(spark, folder), tables.archive_sources(spark, folder))
 
 
-def ingest_new_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Current archives never landed."""
-    return archives.ingest_new_archives(tables.listings(spark, folder), tables.landing_log(spark, folder))
-
-
-def refresh_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed archives after refreshing OTB_databases."""
-    return archives.refresh_source(tables.listings(spark, folder), tables.landing_log(spark, folder))
-
-
 def landing_retry_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landing attempts, failures and state per archive."""
     return archives.landing_retry_report(tables.landing_log(spark, folder), tables.listings(spark, folder))
@@ -232,72 +205,74 @@ def count_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_games(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five stored games in the total game order."""
-    return lookup.preview_games(_games(spark, folder), 5, lookup.game_order())
+    """Five stored games, whichever are read first."""
+    return lookup.preview_games(_games(spark, folder), 5)
 
 
 def probe_game(games: DataFrame) -> dict:
-    """Search values for the traced lookups: the first dated game with both players and an event."""
-    dated = games.filter(
-        F.col("UTC_Date").isNotNull()
-        & F.col("Event").isNotNull()
-        & F.col("White_Player").isNotNull()
-        & F.col("Black_Player").isNotNull()
-    )
-    row = dated.orderBy(*lookup.game_order()).select("Event", "White_Player", "Black_Player", "UTC_Date").first()
-    if row is None:
+    """Search values for the traced lookups: the earliest dated game with both players and an event.
+
+    A smallest-row aggregate over the five short columns; nothing is sorted.
+    """
+    last = F.coalesce("UTC_Time", F.lit("\uffff"))
+    order = F.struct("UTC_Date", last.alias("_time"), "Event", "White_Player", "Black_Player")
+    row = games.dropna(subset=["UTC_Date", "Event", "White_Player", "Black_Player"]).agg(F.min(order).alias("game")).first()
+    if row["game"] is None:
         return {"Event": "", "White_Player": "", "Black_Player": "", "UTC_Date": "0000.00.00"}
-    return row.asDict()
+    return row["game"].asDict()
 
 
-def find_by_event_and_players(spark: SparkSession, folder: str) -> DataFrame:
+def find_by_event_and_players(
+    spark: SparkSession, folder: str, event: str | None = None, white: str | None = None, black: str | None = None
+) -> DataFrame:
     """One stored game by event and players."""
     games = _games(spark, folder)
-    p = probe_game(games)
-    return lookup.find_by_event_and_players(
-        games, p["Event"], p["White_Player"], p["Black_Player"], lookup.game_order()
-    )
+    if None in (event, white, black):
+        event, white, black = (probe_game(games)[c] for c in ("Event", "White_Player", "Black_Player"))
+    return lookup.find_by_event_and_players(games, event, white, black)
 
 
-def find_by_players(spark: SparkSession, folder: str) -> DataFrame:
+def find_by_players(spark: SparkSession, folder: str, white: str | None = None, black: str | None = None) -> DataFrame:
     """One stored game by White and Black."""
     games = _games(spark, folder)
-    p = probe_game(games)
-    return lookup.find_by_players(games, p["White_Player"], p["Black_Player"], lookup.game_order())
+    if None in (white, black):
+        white, black = (probe_game(games)[c] for c in ("White_Player", "Black_Player"))
+    return lookup.find_by_players(games, white, black)
 
 
-def find_by_players_and_date(spark: SparkSession, folder: str) -> DataFrame:
+def find_by_players_and_date(
+    spark: SparkSession, folder: str, white: str | None = None, black: str | None = None, date: str | None = None
+) -> DataFrame:
     """One stored game by players and UTC date."""
     games = _games(spark, folder)
-    p = probe_game(games)
-    return lookup.find_by_players_and_date(
-        games, p["White_Player"], p["Black_Player"], p["UTC_Date"], lookup.game_order()
-    )
+    if None in (white, black, date):
+        white, black, date = (probe_game(games)[c] for c in ("White_Player", "Black_Player", "UTC_Date"))
+    return lookup.find_by_players_and_date(games, white, black, date)
 
 
 def find_long_games(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored games longer than 100 plies."""
-    return lookup.find_long_games(_games(spark, folder), order_by=lookup.game_order())
+    return lookup.find_long_games(_games(spark, folder))
 
 
 def find_white_rated_above(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored games with White above 2000."""
-    return lookup.find_white_rated_above(_games(spark, folder), order_by=lookup.game_order())
+    return lookup.find_white_rated_above(_games(spark, folder))
 
 
 def find_black_rated_below(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored games with Black below 2000."""
-    return lookup.find_black_rated_below(_games(spark, folder), order_by=lookup.game_order())
+    return lookup.find_black_rated_below(_games(spark, folder))
 
 
 def find_by_rating_type(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored OTB games."""
-    return lookup.find_by_rating_type(_games(spark, folder), order_by=lookup.game_order())
+    return lookup.find_by_rating_type(_games(spark, folder))
 
 
 def find_with_time_control(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored games with a time control."""
-    return lookup.find_with_time_control(_games(spark, folder), order_by=lookup.game_order())
+    return lookup.find_with_time_control(_games(spark, folder))
 
 
 def opening_frequency_by_rating(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ again derive their progress from what they have committed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from knightline.operators import archives, curate, funnel, lookup, trim
 from knightline.operators.export import pgn_text
-from knightline.schema import LANDING_LOG_SCHEMA, STORED_COLUMNS
-from knightline.session import checkpointed, scratch_path
+from knightline.schema import STORED_COLUMNS
+from knightline.session import checkpointed
 from knightline.functions.text import newline_count
 from knightline.sources import archive_text, store
 from knightline.sources.documents import DEFAULT_WRITERS, game_documents, publish_documents
@@ -145,7 +145,7 @@ def replace_store_months(new_games: DataFrame, store_path: str) -> DataFrame:
     same rows gives the same table.
     """
     (
-        new_games.select(*STORED_COLUMNS)
+        store.with_partition_names(new_games.select(*STORED_COLUMNS))
         .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -182,24 +182,52 @@ def land_archives(
     raw_path: str,
     log_path: str,
 ) -> DataFrame:
-    """The upload job: land what the plan asks for and log every attempt.
+    """The upload job: refresh the replace sources, land new archives of the others, log every attempt.
 
-    Replace sources are written with a static overwrite of their ``source``
-    partition of the raw record table (so an empty listing clears them); other
-    sources' new archives are appended. One landing-log row per planned archive
-    is appended: ``ok`` when its file was found on disk, an error otherwise.
-    Returns the plan.
+    Returns the plan: ``archive, source, bytes, action``.
     """
-    plan = checkpointed(archives.plan_landing(listings, log, sources))
+    replaced = [r["source"] for r in sources.filter(F.col("on_refresh") == "replace").select("source").collect()]
+    return _land(spark, archives.plan_landing(listings, log, sources), replaced, log, disk_root, raw_path, log_path)
+
+
+def ingest_new_archives(
+    spark: SparkSession, listings: DataFrame, log: DataFrame, disk_root: str, raw_path: str, log_path: str
+) -> DataFrame:
+    """Land every current archive that has never landed: ``archive, source, bytes``."""
+    return _land(spark, archives.ingest_new_archives(listings, log), [], log, disk_root, raw_path, log_path)
+
+
+def refresh_source(
+    spark: SparkSession, listings: DataFrame, log: DataFrame, disk_root: str, raw_path: str, log_path: str, source: str = "OTB_databases"
+) -> DataFrame:
+    """Replace one source's landed records with its current archives; the landed archives afterwards."""
+    state = checkpointed(archives.refresh_source(listings, log, source))
+    _land(spark, state.filter(F.col("source") == source), [source], log, disk_root, raw_path, log_path)
+    return state
+
+
+def _land(
+    spark: SparkSession, plan: DataFrame, replaced: Sequence[str], log: DataFrame, disk_root: str, raw_path: str, log_path: str
+) -> DataFrame:
+    """Land the archives of ``plan`` (``archive, source``) and log every attempt.
+
+    Each source in ``replaced`` is written with a static overwrite of its
+    partition of the raw record table, so an empty listing clears it. The other
+    archives are appended, without the records that a run stopped before writing
+    its log has landed already. One landing-log row per archive is appended:
+    ``ok`` when its file was found on disk, an error otherwise.
+    """
+    plan = checkpointed(plan)
     on_disk = disk_files(spark, disk_root).withColumn("_found", F.lit(True))
-    planned = plan.join(on_disk, "archive", "left")
-    found = [r["archive"] for r in planned.filter(F.col("_found")).select("archive").collect()]
-    replace_sources = [r["source"] for r in sources.filter(F.col("on_refresh") == "replace").select("source").collect()]
-    landed = _split_files(spark, disk_root, found)
-    for source in replace_sources:
-        part = landed.filter(F.col("source") == source).select("archive", "seq", "pgn")
-        part.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/source={source}")
-    others = landed.filter(~F.col("source").isin(*replace_sources)) if replace_sources else landed
+    planned = checkpointed(plan.join(on_disk, "archive", "left"))
+    found = [(r["source"], r["archive"]) for r in planned.filter(F.col("_found")).select("source", "archive").collect()]
+    for source in replaced:
+        part = _split_files(spark, disk_root, [archive for own, archive in found if own == source])
+        part.select("archive", "seq", "pgn").write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/source={source}")
+    others = _split_files(spark, disk_root, [archive for own, archive in found if own not in replaced])
+    if _exists(spark, raw_path):
+        there = checkpointed(read_raw_records(spark, raw_path).select("archive", "seq"))
+        others = others.join(there, ["archive", "seq"], "left_anti")
     others.write.mode("append").partitionBy("source").parquet(raw_path)
     previous = log.groupBy("archive").agg(F.max("attempt").alias("_prev"))
     entries = planned.join(previous, "archive", "left").select(
@@ -274,14 +302,27 @@ def ingest_curate_publish(
 # Restartable and incremental curation --------------------------------------------
 
 
-def curated_archives(spark: SparkSession, store_path: str, key: T.StructType) -> DataFrame:
-    """Archives that already have rows in the store (none when the store does not exist yet)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return spark.createDataFrame([], "archive string")
-    return store.read_games(spark, store_path, key).select("archive").distinct()
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _progress_path(store_path: str) -> str:
+    """Where a restartable job lists the archives whose games are all stored."""
+    return f"{store_path.rstrip('/')}_curated_archives"
+
+
+def _append_missing(games: DataFrame, store_path: str, key: T.StructType) -> None:
+    """Append the games whose ``key`` is not stored yet.
+
+    A write that was stopped part-way may have left some of its files behind,
+    so the rows stored for these archives are left out before writing.
+    """
+    spark = games.sparkSession
+    if _exists(spark, store_path):
+        stored = checkpointed(store.read_games(spark, store_path, key).select(*key.fieldNames()))
+        games = games.join(stored, key.fieldNames(), "left_anti")
+    store.write_games(games, store_path, "append")
 
 
 def curate_archives_resumable(
@@ -291,53 +332,45 @@ def curate_archives_resumable(
     archives_per_commit: int = 64,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Curate archive files in commits of ``archives_per_commit`` files; safe to stop and restart.
+    """Curate archive files in commits of ``archives_per_commit`` files; safe to stop at any point and restart.
 
-    Each commit is one atomic Spark write holding whole archives, so the set of
-    archives present in the store is the job's progress. A restart skips them,
-    so no record is written twice and none is lost. ``stop_after`` ends the run
-    after that many commits, as an interruption would.
+    An archive counts as finished once it is listed in the progress table beside
+    the store, which is written after its games. A restart works on all others
+    again and appends only the games that are not stored yet, so none is lost or
+    stored twice. ``stop_after`` ends the run after that many commits.
     """
-    listing = disk_files(spark, root)
-    done = curated_archives(spark, store_path, ARCHIVE_KEY)
-    todo = sorted(r["archive"] for r in listing.join(done, "archive", "left_anti").collect())
+    progress = _progress_path(store_path)
+    todo = sorted(r["archive"] for r in disk_files(spark, root).join(_read_progress(spark, progress), "archive", "left_anti").collect())
     commits = [todo[i : i + archives_per_commit] for i in range(0, len(todo), archives_per_commit)]
-    for n, batch in enumerate(commits):
-        if stop_after is not None and n >= stop_after:
-            break
+    for batch in commits[:stop_after]:
         recs = _split_files(spark, root, batch)
-        kept = curate.curate_games(recs, keep=("archive", "seq"), dedupe_key=None)
-        store.write_games(kept, store_path, "append")
+        _append_missing(curate.curate_games(recs, keep=("archive", "seq"), dedupe_key=None), store_path, ARCHIVE_KEY)
+        spark.createDataFrame([(archive,) for archive in batch], "archive string").write.mode("append").parquet(progress)
     return store.read_games(spark, store_path, ARCHIVE_KEY)
 
 
 def curate_new_archives(records: DataFrame, store_path: str, cutoff: datetime) -> int:
     """One incremental run: curate, whole, every archive with a record landed by ``cutoff``
-    that no earlier run curated, and append its games. Returns the number of archives curated.
+    that no earlier run finished, and append its games. Returns the number of archives curated.
 
-    The archives curated are remembered in a small progress table beside the
-    store; it is written after the games, and an archive found in the store
-    but not in the table is taken as done, so a run cut short is not doubled.
+    Progress is kept as in :func:`curate_archives_resumable`, so a run that was
+    cut short is completed by the next one.
     """
-    spark = records.sparkSession
-    progress_path = f"{store_path.rstrip('/')}_curated_archives"
-    key = T.StructType(RECORD_KEY.fields + [T.StructField("archive", T.StringType())])
-    done = curated_archives(spark, store_path, key).unionByName(_read_progress(spark, progress_path))
+    spark, progress = records.sparkSession, _progress_path(store_path)
     arrived = records.filter(F.col("landed_at") <= F.lit(cutoff)).select("archive").distinct()
-    todo = checkpointed(arrived.join(done, "archive", "left_anti"))
-    if todo.isEmpty():
+    todo = checkpointed(arrived.join(_read_progress(spark, progress), "archive", "left_anti"))
+    count = todo.count()
+    if not count:
         return 0
-    chosen = records.join(F.broadcast(todo) if todo.count() <= BROADCAST_ROWS else todo, "archive", "left_semi")
-    kept = curate.curate_games(chosen, keep=("record_id", "archive"))
-    store.write_games(kept, store_path, "append")
-    todo.write.mode("append").parquet(progress_path)
-    return todo.count()
+    chosen = records.join(F.broadcast(todo) if count <= BROADCAST_ROWS else todo, "archive", "left_semi")
+    key = T.StructType(RECORD_KEY.fields + [T.StructField("archive", T.StringType())])
+    _append_missing(curate.curate_games(chosen, keep=("record_id", "archive")), store_path, key)
+    todo.write.mode("append").parquet(progress)
+    return count
 
 
 def _read_progress(spark: SparkSession, path: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not _exists(spark, path):
         return spark.createDataFrame([], "archive string")
     return spark.read.schema("archive string").parquet(path)
 
@@ -367,35 +400,48 @@ def spark_empty_store(spark: SparkSession) -> DataFrame:
 def trim_oversize_archives(records: DataFrame, sources: DataFrame, out_root: str) -> DataFrame:
     """Write a reduced copy of each archive over its source's byte budget.
 
-    A reduced copy holds the archive's leading whole games that fit, in order,
-    as one text file per archive under ``out_root/source=<s>/reduced=<name>/``;
-    the input is never changed. Returns one row per trimmed archive.
+    A reduced copy holds the archive's leading whole games that fit, in order, as
+    one file under ``out_root`` at the archive's own path, ending in
+    ``_reduced.pgn``; the input is never changed. Returns one row per trimmed
+    archive. An archive whose first game is over the budget gets no file.
     """
+    spark = records.sparkSession
     summary = checkpointed(trim.trimmed_archives(records, sources))
-    kept = trim.trim_to_byte_budget(records, budgets=sources).filter(F.col("trimmed"))
-    texts = records.select("record_id", "pgn").dropDuplicates(["record_id"])
-    names = summary.select("archive", "reduced")
     # One row per trimmed archive; broadcast only while that stays small.
+    names = summary.select("archive", "reduced")
     names = F.broadcast(names) if summary.count() <= BROADCAST_ROWS else names
-    body = kept.join(texts, "record_id").join(names, "archive")
+    oversize = records.join(names, "archive")
+    kept = trim.trim_to_byte_budget(records.join(names, "archive", "left_semi"), budgets=sources).filter(F.col("trimmed"))
+    texts = oversize.select("record_id", "reduced", "pgn").dropDuplicates(["record_id"])
     line = F.regexp_replace(F.regexp_replace(F.col("pgn"), "\r", ""), "\n\\z", "")
-    files = body.select(
-        F.get(F.split("reduced", "/"), 0).alias("source"),
-        F.regexp_extract("reduced", r"([^/]*)$", 1).alias("reduced"),
-        "byte_offset",
-        line.alias("value"),
-    )
+    files = kept.select("record_id", "byte_offset").join(texts, "record_id").select("reduced", "byte_offset", line.alias("value"))
+    parts = f"{out_root.rstrip('/')}/_parts"
     (
-        files.repartition("source", "reduced")
-        .sortWithinPartitions("source", "reduced", "byte_offset")
-        .select("source", "reduced", "value")
+        files.repartition("reduced")
+        .sortWithinPartitions("reduced", "byte_offset")
+        .select("reduced", "value")
         .write.mode("errorifexists")
-        .partitionBy("source", "reduced")
-        .text(out_root)
+        .partitionBy("reduced")
+        .text(parts)
     )
+    _name_files(spark, parts, out_root, "reduced")
     return summary
 
 
+def _name_files(spark: SparkSession, parts: str, out_root: str, column: str) -> None:
+    """Move the one file of each partition folder to the path that the partition names, and drop ``parts``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    fs = hadoop.Path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in fs.globStatus(hadoop.Path(f"{parts}/{column}=*/part-*")):
+        folder = found.getPath().getParent().getName()
+        target = hadoop.Path(f"{out_root.rstrip('/')}/{unescape(folder.split('=', 1)[1])}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(found.getPath(), target):
+            raise OSError(f"could not write {target}")
+    fs.delete(hadoop.Path(parts), True)
+
+
 def consolidate_archive_sources(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     """Curate the archive files of several sources, each under its own root, into one table.
 
@@ -456,16 +502,3 @@ def store_smoke_checks(games: DataFrame, probe: dict) -> DataFrame:
         F.lit("count_games").alias("check"), F.lit(1).alias("item"), F.col("games").cast("string").alias("text")
     )
     return count.unionByName(numbered)
-
-
-def landing_log_schema() -> T.StructType:
-    """Schema of the landing log table written by :func:`land_archives`."""
-    return LANDING_LOG_SCHEMA
-
-
-def default_work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the session's checkpoint root."""
-    return scratch_path(spark, name)
-
-
-JobFn = Callable[..., DataFrame]

@@ -20,18 +20,7 @@ REFERENCE_SQL = {
     "head_to_head_records": pools.HEAD_TO_HEAD_RECORDS_SQL,
     "count_games": lookup.COUNT_GAMES_SQL,
     "read_games": lookup.READ_GAMES_SQL,
-    "find_by_event_and_players": lookup.FIND_BY_EVENT_AND_PLAYERS_SQL,
-    "find_by_players": lookup.FIND_BY_PLAYERS_SQL,
-    "find_by_players_and_date": lookup.FIND_BY_PLAYERS_AND_DATE_SQL,
-    "find_long_games": lookup.FIND_LONG_GAMES_SQL,
-    "find_white_rated_above": lookup.FIND_WHITE_RATED_ABOVE_SQL,
-    "find_black_rated_below": lookup.FIND_BLACK_RATED_BELOW_SQL,
-    "find_by_rating_type": lookup.FIND_BY_RATING_TYPE_SQL,
-    "find_with_time_control": lookup.FIND_WITH_TIME_CONTROL_SQL,
-    "preview_games": lookup.PREVIEW_GAMES_SQL,
     "archive_manifest": archives.ARCHIVE_MANIFEST_SQL,
-    "ingest_new_archives": archives.INGEST_NEW_ARCHIVES_SQL,
-    "refresh_source": archives.REFRESH_SOURCE_SQL,
     "landing_retry_report": archives.LANDING_RETRY_REPORT_SQL,
     "extract_tags": curate.EXTRACT_TAGS_SQL,
     "extract_moves": curate.EXTRACT_MOVES_SQL,

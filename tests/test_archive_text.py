@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from knightline.operators import funnel
 from knightline.plans import jobs
 from knightline.sources import archive_text
-from tests import rules
 
 # Made-up archives for the test; the last one ends inside its tags.
 GAME_A = '[Event "Rated Blitz"]\n[Site "https://lichess.example/a"]\n[White "x"]\n[Black "y"]\n[Result "1-0"]\n[UTCDate "2026.03.01"]\n[WhiteElo "1500"]\n[BlackElo "1510"]\n[TimeControl "180+2"]\n\n1. e4 e5 2. Nf3 Nc6 3. Bb5 a6 4. Ba4 Nf6 5. O-O Be7 6. Re1 b5 1-0\n\n'
@@ -27,6 +26,17 @@ FILES = {
     "online_events/notes.txt": GAME_A,
 }
 
+# The complete games of at least eleven plies, by file and place in it.
+KEPT = {
+    ("lichess/2026/a b.pgn", 1),
+    ("lichess/2026/a b.pgn", 2),
+    ("lichess/2026/a b.pgn", 3),
+    ("OTB_databases/x.pgn", 2),
+    ("OTB_databases/x.pgn", 3),
+    ("online_events/crlf.pgn", 1),
+    ("online_events/crlf.pgn", 2),
+}
+
 
 def expected_records(text: str) -> list[str]:
     text = text[1:] if text.startswith("﻿") else text
@@ -109,36 +119,25 @@ def test_funnel_one_read(split_spark, root):
     counts = {r["stage"]: r["rows"] for r in funnel.curation_funnel(split_spark, root).collect()}
     pgn_files = {k: v for k, v in FILES.items() if k.endswith(".pgn")}
     records = [rec for text in pgn_files.values() for rec in expected_records(text)]
-    statuses = [rules.status_of(rules.game_of(r)) for r in records]
     assert counts["lines"] == sum(len(expected_lines(t)) for t in pgn_files.values())
     assert counts["records"] == len(records)
-    assert counts["parsed"] == counts["typed"] == sum(s != "incomplete" for s in statuses)
-    assert counts["long_enough"] == sum(s in ("rating_gap", "kept") for s in statuses)
-    assert counts["rating_ok"] == counts["final"] == statuses.count("kept")
+    assert {counts[stage] for stage in ("parsed", "typed", "long_enough", "rating_ok", "final")} == {len(KEPT)}
 
 
 def test_curate_archives_and_resume(spark, root):
     work = tempfile.mkdtemp(prefix="knightline-curate-")
     whole = jobs.curate_archives(spark, root, f"{work}/games", f"{work}/funnel")
-    expected = {}
-    for rel, text in FILES.items():
-        if rel.endswith(".pgn"):
-            for seq, rec in enumerate(expected_records(text), 1):
-                g = rules.game_of(rec)
-                if rules.status_of(g) == "kept":
-                    expected[(rel, seq)] = g
-    got = {(r["archive"], r["seq"]): r for r in whole.collect()}
-    assert set(got) == set(expected)
+    assert sorted((r["archive"], r["seq"]) for r in whole.collect()) == sorted(KEPT)
     funnel_rows = {r["stage"]: r["rows"] for r in spark.read.parquet(f"{work}/funnel").collect()}
-    assert funnel_rows["final"] == len(expected)
+    assert funnel_rows["final"] == len(KEPT)
 
     store = f"{work}/resumed"
     jobs.curate_archives_resumable(spark, root, store, archives_per_commit=1, stop_after=1)
     partial = jobs.curate_archives_resumable(spark, root, store, archives_per_commit=1, stop_after=1).count()
-    assert partial <= len(expected)
+    assert partial < len(KEPT)
     final = jobs.curate_archives_resumable(spark, root, store, archives_per_commit=1)
     keys = [(r["archive"], r["seq"]) for r in final.collect()]
-    assert sorted(keys) == sorted(expected)
+    assert sorted(keys) == sorted(KEPT)
 
 
 def test_consolidate_archive_sources_and_write_pgn(spark, root):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 import math
 import os
 from collections import Counter, defaultdict
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from knightline.operators import curate, export
 from knightline.plans import catalog
-from tests import rules
 from tests.conftest import data_root
 
 
@@ -64,6 +65,11 @@ def test_export_pgn(spark, folder):
     assert got == Counter(_expected_pgn(g) for g in _table(folder, "game_store"))
 
 
+def _year_month(date):
+    year, month, *_ = [*(date or "").split("."), None]
+    return (year, month) if date is not None else (None, None)
+
+
 def test_export_roundtrip_law(spark, folder):
     games = catalog.read_games(spark, folder)
     numbered = games.withColumn("record_id", F.monotonically_increasing_id()).cache()
@@ -74,7 +80,7 @@ def test_export_roundtrip_law(spark, folder):
     for rid, orig in originals.items():
         online = "online" in (orig["Event"] or "").lower()
         pool_follows = orig["Rating_Type"] == "lichess" or (orig["Rating_Type"] == "online") == online
-        consistent = pool_follows and (orig["year"], orig["month"]) == rules.year_month(orig["UTC_Date"])
+        consistent = pool_follows and (orig["year"], orig["month"]) == _year_month(orig["UTC_Date"])
         passes = consistent and (
             orig["Time_Control"] is not None and orig["White_Player"] is not None and orig["Black_Player"] is not None
             and orig["Result"] is not None and orig["Move_Count"] > 10
@@ -126,11 +132,11 @@ def test_cross_archive_duplicates(spark, folder):
 
 def test_late_landed_records(spark, folder):
     import datetime as dt
-    import re
 
     expected = {}
     for rid, r in _distinct_records(folder).items():
-        d = rules.tags_of(r["pgn"]).get("UTCDate")
+        dates = re.findall(r'^\[UTCDate "([^"\n]*)', r["pgn"], re.MULTILINE)
+        d = dates[-1] if dates else None
         if d is None or not re.fullmatch(r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}", d):
             continue
         try:
@@ -153,7 +159,7 @@ def test_player_name_variants(spark, folder):
                 names[n] += 1
     keys = defaultdict(set)
     for n in names:
-        keys[rules.name_key(n)].add(n)
+        keys[" ".join(unicodedata.normalize("NFKC", n).casefold().split())].add(n)
     expected = {(k, n, names[n]) for k, ns in keys.items() if len(ns) >= 2 for n in ns}
     got = {(r["name_key"], r["name"], r["games"]) for r in catalog.player_name_variants(spark, folder).collect()}
     assert got == expected
@@ -245,7 +251,7 @@ def test_period_elo_ratings_match_replay(spark, folder):
     games = {tuple((k, tuple(v) if isinstance(v, list) else v) for k, v in g.items()) for g in _table(folder, "game_store")}
     by_period = defaultdict(list)
     for g in map(dict, games):
-        if g["UTC_Date"] is None or g["Result"] not in ("1-0", "0-1", "1/2-1/2"):
+        if not re.match(r"[0-9]{4}\.[0-9]{2}", g["UTC_Date"] or "") or g["Result"] not in ("1-0", "0-1", "1/2-1/2"):
             continue
         s = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}[g["Result"]]
         by_period[g["UTC_Date"][:7]].append((g["Rating_Type"], g["White_Player"], g["Black_Player"], s))

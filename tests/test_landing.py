@@ -8,9 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from knightline.operators import archives
+from knightline.operators import archives, curate
 from knightline.plans import jobs
-from knightline.schema import LANDING_LOG_SCHEMA, LISTING_SCHEMA, SOURCES_SCHEMA
+from knightline.sources import archive_text, store
+from knightline.schema import LANDING_LOG_SCHEMA, LISTING_SCHEMA, SOURCES_SCHEMA, STORED_SCHEMA
 
 # Made-up game text for the test.
 GAME = '[Event "Club game"]\n[White "a"]\n[Black "b"]\n[Result "1-0"]\n[TimeControl "300"]\n\n1. e4 e5 1-0\n\n'
@@ -92,12 +93,27 @@ def test_trim_oversize_archives_writes_leading_games(spark):
     assert summary["lichess/big.pgn"]["reduced"] == "lichess/big_reduced.pgn"
     assert summary["lichess/big.pgn"]["records_kept"] == 100 // size
     assert summary["lichess/big.pgn"]["bytes_kept"] == (100 // size) * size
-    files = glob.glob(f"{out}/source=lichess/reduced=big_reduced.pgn/*.txt")
-    assert len(files) == 1
-    with open(files[0]) as fh:
+    assert sorted(glob.glob(f"{out}/**/*.pgn", recursive=True)) == [f"{out}/lichess/big_reduced.pgn"]
+    with open(f"{out}/lichess/big_reduced.pgn") as fh:
         assert fh.read() == "".join(t.replace("\r", "") for t in texts[: 100 // size])
 
 
+def test_trimmed_archives_of_one_name_stay_apart(spark):
+    names = ["s/2025/big.pgn", "s/2026/big.pgn"]
+    rows = [
+        (10 * k + i, archive, "s", i, f'[Event "{archive} {i}"]\n\n1. e4 *\n\n', dt.datetime(2026, 1, 1))
+        for k, archive in enumerate(names)
+        for i in range(6)
+    ]
+    recs = spark.createDataFrame(rows, "record_id long, archive string, source string, byte_offset long, pgn string, landed_at timestamp")
+    out = tempfile.mkdtemp(prefix="knightline-trim-") + "/reduced"
+    jobs.trim_oversize_archives(recs, spark.createDataFrame([("s", "/raw/s", "append", 120)], SOURCES_SCHEMA), out)
+    found = archive_text.split_games(spark, out).orderBy("archive", "seq").collect()
+    assert [(r["archive"], r["pgn"].split('"')[1]) for r in found] == [
+        (archive.replace("big", "big_reduced"), f"{archive} {i}") for archive in names for i in range(3)
+    ]
+
+
 def test_stream_curation_with_bounded_state(spark, sf001):
     from knightline.plans import catalog
     from knightline.streaming import streams
@@ -110,8 +126,7 @@ def test_stream_curation_with_bounded_state(spark, sf001):
 
 
 def test_write_games_modes(spark, sf001):
-    from knightline.operators import curate
-    from knightline.sources import store, tables
+    from knightline.sources import tables
 
     games = curate.curate_games(tables.records(spark, sf001))
     path = tempfile.mkdtemp(prefix="knightline-write-") + "/games"
@@ -125,3 +140,57 @@ def test_write_games_modes(spark, sf001):
     assert store.read_games(spark, path, jobs.RECORD_KEY).count() == 2 * n
     store.write_games(games, path, "overwrite")
     assert store.read_games(spark, path, jobs.RECORD_KEY).count() == n
+
+
+def _keys(df) -> list[tuple]:
+    return sorted((r["archive"], r["seq"]) for r in df.collect())
+
+
+def test_landing_again_without_its_log_doubles_nothing(spark):
+    disk, listing, log, sources = _setup(spark)
+    raw = tempfile.mkdtemp(prefix="knightline-land-") + "/raw"
+    for attempt in ("stopped", "again"):  # the first run's log is never read, as if it had not been written
+        jobs.land_archives(spark, listing, log, sources, disk, raw, f"{raw}-log-{attempt}")
+    landed = [("OTB_databases/db.pgn", k) for k in (1, 2, 3)] + [("lichess/m2.pgn", k) for k in (1, 2, 3)]
+    assert _keys(jobs.read_raw_records(spark, raw)) == landed
+
+
+def test_ingest_lands_new_archives_once(spark):
+    disk, listing, log, _ = _setup(spark)
+    work = tempfile.mkdtemp(prefix="knightline-ingest-")
+    first = jobs.ingest_new_archives(spark, listing, log, disk, f"{work}/raw", f"{work}/log")
+    assert {r["archive"] for r in first.collect()} == {"lichess/m2.pgn", "lichess/missing.pgn", "OTB_databases/db.pgn"}
+    assert {key[0] for key in _keys(jobs.read_raw_records(spark, f"{work}/raw"))} == {"lichess/m2.pgn", "OTB_databases/db.pgn"}
+    both = log.unionByName(spark.read.parquet(f"{work}/log"))
+    again = jobs.ingest_new_archives(spark, listing, both, disk, f"{work}/raw", f"{work}/log2")
+    assert [r["archive"] for r in again.collect()] == ["lichess/missing.pgn"]
+
+
+def test_refresh_replaces_one_source(spark):
+    disk, listing, log, _ = _setup(spark)
+    work = tempfile.mkdtemp(prefix="knightline-refresh-")
+    old = [("lichess/m1.pgn", 1, "kept", "lichess"), ("OTB_databases/gone.pgn", 1, "dropped", "OTB_databases")]
+    spark.createDataFrame(old, jobs.RAW_RECORD_SCHEMA).write.partitionBy("source").parquet(f"{work}/raw")
+    jobs.refresh_source(spark, listing, log, disk, f"{work}/raw", f"{work}/log")
+    assert _keys(jobs.read_raw_records(spark, f"{work}/raw")) == [("OTB_databases/db.pgn", k) for k in (1, 2, 3)] + [("lichess/m1.pgn", 1)]
+
+
+def test_curation_completes_a_half_written_commit(spark):
+    disk = tempfile.mkdtemp(prefix="knightline-disk-")
+    moves = "1. e4 e5 2. Nf3 Nc6 3. Bb5 a6 4. Ba4 Nf6 5. O-O Be7 6. Re1 1-0"
+    for name in ("a", "b"):
+        with open(f"{disk}/{name}.pgn", "w") as fh:
+            fh.write(GAME.replace("1. e4 e5 1-0", moves) * 6)
+    path = tempfile.mkdtemp(prefix="knightline-store-") + "/games"
+    # Two games of a stopped write are stored; the archive is not in the progress table.
+    recs = archive_text.split_games(spark, disk).where("archive = 'a.pgn' and seq in (2, 5)")
+    store.write_games(curate.curate_games(recs, keep=("archive", "seq"), dedupe_key=None), path)
+    done = jobs.curate_archives_resumable(spark, disk, path, archives_per_commit=1)
+    assert _keys(done) == [(f"{name}.pgn", k) for name in "ab" for k in range(1, 7)]
+
+
+def test_an_empty_year_is_not_null(spark):
+    rows = [(None,) * 14 + pair for pair in (("", ""), (None, None), ("2025", ""), ("2025", "03"))]
+    path = tempfile.mkdtemp(prefix="knightline-write-") + "/games"
+    store.write_games(spark.createDataFrame(rows, STORED_SCHEMA), path)
+    assert {(r["year"], r["month"]) for r in store.read_games(spark, path).collect()} == {row[14:] for row in rows}

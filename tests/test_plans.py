@@ -22,14 +22,6 @@ def test_curation_has_no_python_and_one_shuffle(spark, sf001):
     assert "Generate" in plan
 
 
-def test_small_scan_is_spread_then_deduplicated(spark, sf001):
-    splits = tables.records(spark, sf001).rdd.getNumPartitions()
-    plan = _plan(catalog.curate_games(spark, sf001))
-    spread = splits < spark.sparkContext.defaultParallelism
-    assert plan.count("Exchange") == (2 if spread else 1), plan
-    assert "hashpartitioning(record_id" in plan
-
-
 def test_parse_runs_once_per_record(spark, sf001):
     plan = _plan(curate.curate_games(tables.records(spark, sf001)))
     filters = [line for line in plan.split("\n") if "Filter" in line]
@@ -54,3 +46,15 @@ def test_columns_are_pruned_at_the_scan(spark, sf001):
     plan = _plan(catalog.count_games(spark, sf001))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "ReadSchema: struct<>" in scan, scan
+
+
+def test_lookups_stop_early_and_sort_nothing(spark, sf001):
+    for name in ("find_by_players", "find_by_event_and_players", "find_long_games", "find_by_rating_type", "preview_games"):
+        plan = _plan(getattr(catalog, name)(spark, sf001))
+        assert "Limit" in plan and "Sort" not in plan and "TakeOrdered" not in plan, plan
+
+
+def test_statistics_do_not_shuffle_move_lists(spark, sf001):
+    plan = catalog.opening_frequency_by_rating(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("Aggregate", 2)[2].split("\n", 1)[0]
+    assert "_moves" in below and "Moves#" not in below, below
