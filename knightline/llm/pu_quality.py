@@ -73,7 +73,7 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts = np.quantile(high, np.linspace(0, 0.9, 91))
     above_good = 1 - np.searchsorted(high, cuts) / len(high)
     above_mixed = 1 - np.searchsorted(mixed, cuts) / len(mixed)
-    doubt = np.sqrt(np.log(40) / 2) * (len(high) ** -0.5 + len(mixed) ** -0.5)
+    doubt = np.sqrt(0.5) * (len(high) ** -0.5 + len(mixed) ** -0.5)  # no less than the standard errors of both shares
     best = int(np.argmin((above_mixed + doubt) / above_good))
     return float(np.clip(above_mixed[best] / above_good[best], 0.05, 0.99))
 
