@@ -218,10 +218,6 @@ def classify_records(records: DataFrame, keep: Sequence[str] = ("record_id", "ar
     return games.withColumn("status", curation_status(games))
 
 
-def game_columns() -> list[str]:
-    """The fourteen game columns in stored order."""
-    return list(GAME_COLUMNS)
-
 
 # Reference SQL (DuckDB, over views named like the tables) stating what the queries above return.
 # PARSED_RECORDS_SQL parses every distinct record with DuckDB's own list and regular-expression

@@ -117,8 +117,9 @@ def curate_quarantine(records: DataFrame, store_path: str, quarantine_path: str)
     Both tables come from one classification of each record.
     """
     classified = curate.classify_records(records, keep=("record_id", "archive", "pgn"))
-    statuses = curate.one_per_record(classified)
-    fixed = checkpointed(statuses)
+    # Only rejected records need their text from here on.
+    texts = F.when(F.col("status") != "kept", F.col("pgn"))
+    fixed = checkpointed(curate.one_per_record(classified.withColumn("pgn", texts)))
     kept = curate.add_year_month(fixed.filter(F.col("status") == "kept")).select("record_id", *STORED_COLUMNS)
     store.write_games(kept, store_path, "append")
     rejected = fixed.filter(F.col("status") != "kept").select(

@@ -189,8 +189,3 @@ def stream_land_new_archives(
     stream = listing_stream(spark, source)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land))
     return read_or_empty(spark, landed_path, "archive string, source string, first_listed_at timestamp")
-
-
-def landed_so_far(spark: SparkSession, landed_path: str) -> bool:
-    """Whether the landing sink has been written yet."""
-    return exists(spark, landed_path)

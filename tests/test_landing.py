@@ -194,3 +194,16 @@ def test_an_empty_year_is_not_null(spark):
     path = tempfile.mkdtemp(prefix="knightline-write-") + "/games"
     store.write_games(spark.createDataFrame(rows, STORED_SCHEMA), path)
     assert {(r["year"], r["month"]) for r in store.read_games(spark, path).collect()} == {row[14:] for row in rows}
+
+
+def test_quarantine_keeps_the_text_of_rejected_records(spark, sf001):
+    from knightline.sources import tables
+
+    work = tempfile.mkdtemp(prefix="knightline-quarantine-")
+    records = tables.records(spark, sf001)
+    statuses = {r["record_id"]: r["status"] for r in jobs.curate_quarantine(records, f"{work}/games", f"{work}/bad").collect()}
+    texts = {r["record_id"]: r["pgn"] for r in records.collect()}
+    rejected = {r["record_id"]: (r["reason"], r["pgn"]) for r in spark.read.parquet(f"{work}/bad").collect()}
+    assert rejected == {k: (status, texts[k]) for k, status in statuses.items() if status != "kept"}
+    kept = store.read_games(spark, f"{work}/games", jobs.RECORD_KEY).select("record_id").collect()
+    assert sorted(r["record_id"] for r in kept) == sorted(k for k, status in statuses.items() if status == "kept")
