@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from knightline.functions.text import NOT_WHITESPACE, WHITESPACE_RUN
 
@@ -44,6 +43,31 @@ def move_tokens(lines: Column, start: Column | None = None) -> Column:
     )
 
 
+def outside_variations(text: Column) -> Column:
+    """``text`` with a space for every variation; one that is never closed runs to the end.
+
+    The fold goes over the stretches between parentheses, not over moves, so a
+    long game without variations is a single step.
+    """
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+
+    def step(acc: Column, piece: Column) -> Column:
+        opens, closes = piece.startswith("("), piece.startswith(")")
+        depth = F.when(opens, acc["depth"] + 1).when(closes, F.greatest(acc["depth"] - 1, F.lit(0))).otherwise(acc["depth"])
+        rest = F.when(closes, F.substring(piece, 2, 1 << 30)).otherwise(piece)
+        return F.struct(depth.alias("depth"), F.when(depth == 0, F.concat(acc["kept"], F.lit(" "), rest)).otherwise(acc["kept"]).alias("kept"))
+
+    return F.aggregate(F.split(text, r"(?=[()])"), start, step)["kept"]
+
+
+def mainline_move(token: Column) -> Column:
+    """The move in a token: without its number, castling with the letter O; empty when the token is no move."""
+    bare = F.regexp_replace(token, r"^[0-9]+\.+", "")
+    castled = F.regexp_replace(F.regexp_replace(bare, r"^0-0-0", "O-O-O"), r"^0-0", "O-O")
+    no_move = castled.rlike(r"^\$[0-9]+\z") | castled.rlike(r"^[0-9]+\.*\z") | castled.isin(*RESULTS)
+    return F.when(no_move, F.lit("")).otherwise(castled)
+
+
 def mainline_tokens(lines: Column, start: Column | None = None) -> Column:
     """Main-line move tokens.
 
@@ -52,33 +76,5 @@ def mainline_tokens(lines: Column, start: Column | None = None) -> Column:
     ``0-0-0`` become ``O-O`` and ``O-O-O``, and NAGs, bare move numbers and
     results are dropped.
     """
-    text = F.regexp_replace(movetext(lines, start), _COMMENT, " ")
-    padded = F.regexp_replace(F.regexp_replace(text, r"\(", " ( "), r"\)", " ) ")
-    tokens = F.filter(F.split(padded, WHITESPACE_RUN), lambda t: t != "")
-    empty = F.array().cast(T.ArrayType(T.StringType()))
-    start = F.struct(F.lit(0).alias("depth"), empty.alias("kept"))
-
-    def step(acc: Column, t: Column) -> Column:
-        return (
-            F.when(t == "(", F.struct((acc["depth"] + 1).alias("depth"), acc["kept"].alias("kept")))
-            .when(
-                t == ")",
-                F.struct(F.greatest(acc["depth"] - 1, F.lit(0)).alias("depth"), acc["kept"].alias("kept")),
-            )
-            .when(
-                acc["depth"] == 0,
-                F.struct(acc["depth"].alias("depth"), F.concat(acc["kept"], F.array(t)).alias("kept")),
-            )
-            .otherwise(acc)
-        )
-
-    outside = F.aggregate(tokens, start, step)["kept"]
-    unnumbered = F.transform(outside, lambda t: F.regexp_replace(t, r"^[0-9]+\.+", ""))
-    castled = F.transform(
-        unnumbered,
-        lambda t: F.regexp_replace(F.regexp_replace(t, r"^0-0-0", "O-O-O"), r"^0-0", "O-O"),
-    )
-    return F.filter(
-        castled,
-        lambda t: (t != "") & ~t.rlike(r"^\$[0-9]+\z") & ~t.rlike(r"^[0-9]+\.*\z") & ~t.isin(*RESULTS),
-    )
+    text = outside_variations(F.regexp_replace(movetext(lines, start), _COMMENT, " "))
+    return F.filter(F.transform(F.split(text, WHITESPACE_RUN), mainline_move), lambda t: t != "")

@@ -13,14 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor sees. When the session
-    names none (a local session, as in tests), a fresh local folder is created
-    and registered as the session's checkpoint folder.
+    On a cluster this must be storage every executor sees, so the setting is
+    required there. A local session that names none gets a fresh local folder,
+    registered as its checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir() or None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="knightline-checkpoints-")
         spark.conf.set(CHECKPOINT_SETTING, root)
     if not spark.sparkContext.getCheckpointDir():

@@ -34,8 +34,21 @@ def listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -
     return spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer, spark: SparkSession) -> None:
+    """Run until the available input is processed, with state kept on disk rather than in executor memory.
+
+    A stream that already has a checkpoint keeps the state store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -84,7 +97,7 @@ def stream_curate_records(
         .partitionBy("year", "month")
         .outputMode("append")
     )
-    _run(writer)
+    _run(writer, spark)
     return store.read_games(spark, store_path, RECORD_KEY)
 
 
@@ -109,7 +122,7 @@ def stream_daily_game_counts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
 
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert), spark)
     return latest_counts(spark, out_path)
 
 
@@ -145,7 +158,7 @@ def stream_funnel_counts(
     def snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
 
-    _run(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot))
+    _run(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot), spark)
     schema = "records bigint, parsed bigint, typed bigint, long_enough bigint, rating_ok bigint, batch_id bigint"
     log = read_or_empty(spark, out_path, schema)
     last = log.orderBy(F.col("batch_id").desc()).limit(1)
@@ -187,5 +200,5 @@ def stream_land_new_archives(
         ).write.mode("append").parquet(log_path)
 
     stream = listing_stream(spark, source)
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land))
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), spark)
     return read_or_empty(spark, landed_path, "archive string, source string, first_listed_at timestamp")
