@@ -60,12 +60,15 @@ def outside_variations(text: Column) -> Column:
     return F.aggregate(F.split(text, r"(?=[()])"), start, step)["kept"]
 
 
-def mainline_move(token: Column) -> Column:
-    """The move in a token: without its number, castling with the letter O; empty when the token is no move."""
-    bare = F.regexp_replace(token, r"^[0-9]+\.+", "")
-    castled = F.regexp_replace(F.regexp_replace(bare, r"^0-0-0", "O-O-O"), r"^0-0", "O-O")
-    no_move = castled.rlike(r"^\$[0-9]+\z") | castled.rlike(r"^[0-9]+\.*\z") | castled.isin(*RESULTS)
-    return F.when(no_move, F.lit("")).otherwise(castled)
+def bare_move(token: Column) -> Column:
+    """A token without its move number, castling written with the letter O."""
+    unnumbered = F.regexp_replace(token, r"^[0-9]+\.+", "")
+    return F.regexp_replace(F.regexp_replace(unnumbered, r"^0-0-0", "O-O-O"), r"^0-0", "O-O")
+
+
+def is_move(token: Column) -> Column:
+    """Whether a :func:`bare_move` is a move: not empty, an annotation code, a number or a result."""
+    return ~token.rlike(r"^(\$[0-9]+|[0-9]+\.*)?\z") & ~token.isin(*RESULTS)
 
 
 def mainline_tokens(lines: Column, start: Column | None = None) -> Column:
@@ -77,4 +80,59 @@ def mainline_tokens(lines: Column, start: Column | None = None) -> Column:
     results are dropped.
     """
     text = outside_variations(F.regexp_replace(movetext(lines, start), _COMMENT, " "))
-    return F.filter(F.transform(F.split(text, WHITESPACE_RUN), mainline_move), lambda t: t != "")
+    return F.filter(F.transform(F.split(text, WHITESPACE_RUN), bare_move), is_move)
+
+
+# Stand in for the white space and parentheses of a comment, and for the start of a move.
+_NOTE, _MOVE = "\x01", "\x02"
+
+
+def annotated_mainline(lines: Column, start: Column | None = None) -> Column:
+    """The moves of :func:`mainline_tokens`, each followed by its comments.
+
+    A move owns the comments between it and the next main-line move, outside
+    variations. Each comment first becomes a single token without parentheses, so
+    variations and white space are read as before. :func:`written_move` and
+    :func:`last_note` take the entries apart.
+    """
+    text = movetext(lines, start)
+    between = F.split(text, _COMMENT, -1)
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT), 0)
+    spacing = "[()" + WHITESPACE_RUN[1:-2] + "]"
+
+    def with_comment(before: Column, comment: Column) -> Column:
+        token = F.concat(F.lit(" " + _NOTE), F.regexp_replace(comment, spacing, _NOTE), F.lit(" "))
+        return F.concat(before, F.coalesce(token, F.lit("")))
+
+    marked = F.array_join(F.zip_with(between, comments, with_comment), "")
+    tokens = F.transform(F.split(outside_variations(marked), WHITESPACE_RUN), bare_move)
+    parts = F.transform(tokens, lambda t: F.when(t.startswith(_NOTE), t).when(is_move(t), F.concat(F.lit(_MOVE), t)).otherwise(""))
+    moves = F.split(F.array_join(parts, ""), _MOVE, -1)
+    return F.slice(moves, F.lit(2), F.size(moves))
+
+
+def written_move(entry: Column) -> Column:
+    """The move of an :func:`annotated_mainline` entry."""
+    return F.substring_index(entry, _NOTE, 1)
+
+
+def last_note(entry: Column, name: str) -> Column:
+    """What the last ``[%name ...]`` of an :func:`annotated_mainline` entry holds; null when it has none."""
+    found = F.regexp_extract_all(entry, F.lit(rf"\[%{name}{_NOTE}([^\]]*)\]"), 1)
+    return F.try_element_at(found, F.lit(-1))
+
+
+def clock_seconds(clock: Column) -> Column:
+    """``h:mm:ss`` in seconds, which may have decimals; null for any other form."""
+    h, m, s = (F.get(F.split(clock, ":"), k).try_cast("double") for k in range(3))
+    return F.when(clock.rlike(r"^[0-9]+:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"), h * 3600 + m * 60 + s)
+
+
+def pawns(value: Column) -> Column:
+    """An evaluation in pawns; null for a mate or any other form."""
+    return F.when(value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), value.try_cast("double"))
+
+
+def mate_in(value: Column) -> Column:
+    """The moves to mate in ``#n``, negative when Black mates; null for any other form."""
+    return F.when(value.rlike(r"^#[+-]?[0-9]+\z"), F.substring(value, 2, 1 << 30).try_cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knightline.functions.dates import calendar_date
 from knightline.functions.tags import tag
 from knightline.functions.text import drop_byte_order_mark, drop_every_cr, utf8_length
 from knightline.operators.curate import PARSED_RECORDS_SQL, classify_records, fence, one_per_record, with_tags
@@ -89,9 +90,7 @@ def late_landed_records(records: DataFrame, days: int = 30) -> DataFrame:
             "record_id",
             "archive",
             "landed_at",
-            F.when(raw_date.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(raw_date, "yyyy.MM.dd")).alias(
-                "game_date"
-            ),
+            calendar_date(raw_date).alias("game_date"),
         )
     ).filter(F.col("game_date").isNotNull())
     landed_micros = F.unix_micros("landed_at")

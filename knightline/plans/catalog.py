@@ -10,7 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knightline.operators import approx, archives, curate, export, lookup, openings, pools, ratings, records, trim
+from knightline.operators import (
+    approx,
+    archives,
+    copies,
+    curate,
+    export,
+    field_quality,
+    lookup,
+    openings,
+    players,
+    plies,
+    pools,
+    ratings,
+    records,
+    trim,
+)
 from knightline.operators.curate import fence, one_per_record
 from knightline.sources import tables
 from knightline.plans import jobs
@@ -470,3 +485,36 @@ def curated_opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Openings per rating band of freshly curated games: landed records to the project's question."""
     games = curate.curate_games(_records(spark, folder)).drop("record_id")
     return openings.opening_frequency_by_rating(games)
+
+
+# Moves, players and overlapping archives --------------------------------------
+
+
+def build_move_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per move of every kept game, written as a table and read back."""
+    return jobs.write_move_table(_records(spark, folder), scratch_path(spark, "moves"))
+
+
+def move_loss_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean evaluation given away per move in each pool and rating band."""
+    return plies.move_loss_by_rating(plies.annotated_moves(_records(spark, folder)))
+
+
+def merge_game_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """One curated row per real game, its copies in several archives merged."""
+    return copies.merge_game_copies(_records(spark, folder))
+
+
+def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's last rating of every month and its change."""
+    return players.player_rating_history(_games(spark, folder))
+
+
+def event_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Final standings of every tournament in the store."""
+    return players.event_standings(_games(spark, folder))
+
+
+def landed_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each source fills every field of a game."""
+    return field_quality.landed_data_quality(_records(spark, folder))

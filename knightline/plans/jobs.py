@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from knightline.operators import archives, curate, funnel, lookup, trim
+from knightline.operators import archives, curate, funnel, lookup, plies, reconcile, trim
 from knightline.operators.export import pgn_text
 from knightline.schema import STORED_COLUMNS
-from knightline.session import checkpointed
+from knightline.session import checkpointed, written_copy
 from knightline.functions.text import newline_count
 from knightline.sources import archive_text, store
 from knightline.sources.documents import DEFAULT_WRITERS, game_documents, publish_documents
@@ -188,14 +188,14 @@ def land_archives(
     Returns the plan: ``archive, source, bytes, action``.
     """
     replaced = [r["source"] for r in sources.filter(F.col("on_refresh") == "replace").select("source").collect()]
-    return _land(spark, archives.plan_landing(listings, log, sources), replaced, log, disk_root, raw_path, log_path)
+    return land_planned(spark, archives.plan_landing(listings, log, sources), replaced, log, disk_root, raw_path, log_path)
 
 
 def ingest_new_archives(
     spark: SparkSession, listings: DataFrame, log: DataFrame, disk_root: str, raw_path: str, log_path: str
 ) -> DataFrame:
     """Land every current archive that has never landed: ``archive, source, bytes``."""
-    return _land(spark, archives.ingest_new_archives(listings, log), [], log, disk_root, raw_path, log_path)
+    return land_planned(spark, archives.ingest_new_archives(listings, log), [], log, disk_root, raw_path, log_path)
 
 
 def refresh_source(
@@ -203,11 +203,11 @@ def refresh_source(
 ) -> DataFrame:
     """Replace one source's landed records with its current archives; the landed archives afterwards."""
     state = checkpointed(archives.refresh_source(listings, log, source))
-    _land(spark, state.filter(F.col("source") == source), [source], log, disk_root, raw_path, log_path)
+    land_planned(spark, state.filter(F.col("source") == source), [source], log, disk_root, raw_path, log_path)
     return state
 
 
-def _land(
+def land_planned(
     spark: SparkSession, plan: DataFrame, replaced: Sequence[str], log: DataFrame, disk_root: str, raw_path: str, log_path: str
 ) -> DataFrame:
     """Land the archives of ``plan`` (``archive, source``) and log every attempt.
@@ -227,7 +227,8 @@ def _land(
         part.select("archive", "seq", "pgn").write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/source={source}")
     others = _split_files(spark, disk_root, [archive for own, archive in found if own not in replaced])
     if _exists(spark, raw_path):
-        there = checkpointed(read_raw_records(spark, raw_path).select("archive", "seq"))
+        there = read_raw_records(spark, raw_path).join(planned, "archive", "left_semi").select("archive", "seq")
+        there = checkpointed(there)
         others = others.join(there, ["archive", "seq"], "left_anti")
     others.write.mode("append").partitionBy("source").parquet(raw_path)
     previous = log.groupBy("archive").agg(F.max("attempt").alias("_prev"))
@@ -300,6 +301,27 @@ def ingest_curate_publish(
     return written
 
 
+# Moves and reconciliation -------------------------------------------------------------
+
+
+def write_move_table(records: DataFrame, path: str) -> DataFrame:
+    """Write one row per move of every kept game to ``path`` and return the table as read back."""
+    moves = plies.move_table(records)
+    moves.write.mode("append").parquet(path)
+    return records.sparkSession.read.schema(moves.schema).parquet(path)
+
+
+def reconcile_stored_games(expected: DataFrame, stored: DataFrame, missing_path: str) -> DataFrame:
+    """Compare a stored game table with the games it should hold, month by month.
+
+    Missing games, each as often as it is missing, are written to
+    ``missing_path``, ready to be appended to the store.
+    """
+    counted = written_copy(reconcile.row_counts(expected, stored), "reconciled")
+    store.write_games(reconcile.missing_games(counted), missing_path, "append")
+    return reconcile.summary(counted)
+
+
 # Restartable and incremental curation --------------------------------------------
 
 

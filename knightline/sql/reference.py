@@ -1,6 +1,6 @@
 """Reference SQL gathered by query name; each statement lives beside the code of its query."""
 
-from knightline.operators import archives, curate, export, lookup, openings, pools, records, trim
+from knightline.operators import archives, curate, export, field_quality, lookup, openings, players, pools, records, trim
 
 REFERENCE_SQL = {
     "opening_frequency_by_rating": openings.OPENING_FREQUENCY_BY_RATING_SQL,
@@ -52,4 +52,7 @@ REFERENCE_SQL = {
     "Result, Moves, Move_Count, ECO, Round, Rating_Type, year, month FROM statuses WHERE status = 'kept'",
     "trim_oversize_archives": trim.TRIMMED_ARCHIVES_SQL,
     "extract_mainline_moves": curate.EXTRACT_MAINLINE_MOVES_SQL,
+    "player_rating_history": players.PLAYER_RATING_HISTORY_SQL,
+    "event_standings": players.EVENT_STANDINGS_SQL,
+    "landed_data_quality": field_quality.LANDED_DATA_QUALITY_SQL,
 }

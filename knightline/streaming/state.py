@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -12,7 +13,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path`` with ``schema``, or an empty table when nothing is written yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -10,16 +10,17 @@ result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from knightline.functions.dates import game_day
 from knightline.operators import curate
 from knightline.operators.archives import ARCHIVE_SUFFIX
-from knightline.schema import LISTING_SCHEMA, RECORD_SCHEMA
+from knightline.plans import jobs
+from knightline.schema import LANDING_LOG_SCHEMA, LISTING_SCHEMA, RECORD_SCHEMA
 from knightline.sources import store
-from knightline.streaming.state import exists, read_or_empty
-from knightline.session import checkpointed
+from knightline.streaming.state import read_or_empty
 
 RECORD_KEY = T.StructType([T.StructField("record_id", T.LongType())])
 
@@ -54,12 +55,6 @@ def _run(writer, spark: SparkSession) -> None:
         raise query.exception()
 
 
-def game_day() -> Column:
-    """``UTC_Date`` as a calendar date; null unless it is a valid ``yyyy.MM.dd``."""
-    d = F.col("UTC_Date")
-    return F.when(d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(d, "yyyy.MM.dd"))
-
-
 def kept_once(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Curated games of a record stream, each record id once.
 
@@ -170,35 +165,32 @@ def stream_funnel_counts(
 
 
 def stream_land_new_archives(
-    spark: SparkSession, source: str, log: DataFrame, landed_path: str, log_path: str, checkpoint: str
+    spark: SparkSession, source: str, log: DataFrame, disk_root: str, raw_path: str, log_path: str, checkpoint: str
 ) -> DataFrame:
     """Land archives as their listings arrive: each ``.pgn`` path once, at its first listing.
 
-    A batch lands the paths it lists that neither the landing log (``ok``)
-    nor an earlier batch has landed, and appends a log row for each. A batch
-    replayed after a restart finds its own paths already landed and writes
-    nothing again.
+    Records go to the raw record table at ``raw_path`` and one row per attempt
+    to ``log_path``, which also tells what the stream has dealt with: a batch
+    replayed after a stop adds only the records and log rows still missing. A
+    file not on disk when first listed is logged as an error and left to
+    :func:`knightline.plans.jobs.ingest_new_archives`.
+
+    Returns ``archive, source, first_listed_at`` for every path attempted.
     """
     ok = log.filter(F.col("status") == "ok").select("archive").distinct()
-    attempts = log.groupBy("archive").agg(F.max("attempt").alias("_prev"))
+
+    def attempted() -> DataFrame:
+        return read_or_empty(spark, log_path, LANDING_LOG_SCHEMA).select("archive").distinct()
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        listed = batch.filter(F.col("archive").endswith(ARCHIVE_SUFFIX))
-        first = listed.groupBy("archive").agg(
-            F.min_by("source", "listed_at").alias("source"), F.min("listed_at").alias("first_listed_at")
-        )
-        already = read_or_empty(spark, landed_path, "archive string, source string, first_listed_at timestamp")
-        new = first.join(ok, "archive", "left_anti").join(already.select("archive"), "archive", "left_anti")
-        new = checkpointed(new)
-        new.write.mode("append").parquet(landed_path)
-        new.join(attempts, "archive", "left").select(
-            "archive",
-            "source",
-            F.current_timestamp().alias("landed_at"),
-            (F.coalesce(F.col("_prev"), F.lit(0)) + 1).cast("int").alias("attempt"),
-            F.lit("ok").alias("status"),
-        ).write.mode("append").parquet(log_path)
-
-    stream = listing_stream(spark, source)
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), spark)
-    return read_or_empty(spark, landed_path, "archive string, source string, first_listed_at timestamp")
+        new = _first_listings(batch).join(ok, "archive", "left_anti").join(attempted(), "archive", "left_anti")
+        jobs.land_planned(spark, new, [], log, disk_root, raw_path, log_path)
+
+    _run(listing_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), spark)
+    return _first_listings(read_or_empty(spark, source, LISTING_SCHEMA)).join(attempted(), "archive", "left_semi")
+
+
+def _first_listings(listings: DataFrame) -> DataFrame:
+    """``archive, source, first_listed_at`` of every ``.pgn`` path."""
+    listed = listings.filter(F.col("archive").endswith(ARCHIVE_SUFFIX))
+    return listed.groupBy("archive").agg(F.min_by("source", "listed_at").alias("source"), F.min("listed_at").alias("first_listed_at"))

@@ -207,3 +207,20 @@ def test_quarantine_keeps_the_text_of_rejected_records(spark, sf001):
     assert rejected == {k: (status, texts[k]) for k, status in statuses.items() if status != "kept"}
     kept = store.read_games(spark, f"{work}/games", jobs.RECORD_KEY).select("record_id").collect()
     assert sorted(r["record_id"] for r in kept) == sorted(k for k, status in statuses.items() if status == "kept")
+
+
+def test_stream_lands_each_archive_once(spark):
+    from knightline.streaming import streams
+
+    disk, listing, log, _ = _setup(spark)
+    work = tempfile.mkdtemp(prefix="knightline-stream-land-")
+    paths = (f"{work}/in", log, disk, f"{work}/raw", f"{work}/log")
+    expected = {"lichess/m2.pgn", "lichess/missing.pgn", "OTB_databases/db.pgn"}
+    listing.coalesce(1).write.parquet(f"{work}/in")
+    for checkpoint in ("first", "first", "lost"):  # a restart, then one that sees every listing again
+        landed = streams.stream_land_new_archives(spark, *paths, f"{work}/{checkpoint}")
+        assert {r["archive"] for r in landed.collect()} == expected
+        raw = jobs.read_raw_records(spark, f"{work}/raw").groupBy("archive").count().collect()
+        assert {r["archive"]: r["count"] for r in raw} == {"lichess/m2.pgn": 3, "OTB_databases/db.pgn": 3}
+        attempts = [(r["archive"], r["status"] == "ok") for r in spark.read.parquet(f"{work}/log").collect()]
+        assert sorted(attempts) == sorted((a, "missing" not in a) for a in expected)
