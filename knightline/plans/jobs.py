@@ -21,7 +21,7 @@ from knightline.schema import STORED_COLUMNS
 from knightline.session import checkpointed, written_copy
 from knightline.functions.text import newline_count
 from knightline.sources import archive_text, store
-from knightline.sources.documents import DEFAULT_WRITERS, game_documents, publish_documents
+from knightline.sources.documents import DEFAULT_WRITERS, publish_documents
 
 ARCHIVE_KEY = T.StructType([T.StructField("archive", T.StringType()), T.StructField("seq", T.LongType())])
 RECORD_KEY = T.StructType([T.StructField("record_id", T.LongType())])
