@@ -2,7 +2,9 @@
 
 A target model and a background model, both interpolated word-pair models over
 one shared vocabulary, give every word a loss. A document whose words cost the
-target model less than the background model resembles the target texts.
+target model less than the background model resembles the target texts. Every
+word and every word pair has its own count, in a written table that grows with
+the corpus.
 """
 
 from __future__ import annotations
@@ -12,32 +14,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knightline.llm.tables import small_side
-from knightline.llm.texts import map_texts, mixed, slices, word_codes, word_hashes
+from knightline.llm.texts import mixed, slices, word_codes, word_hashes
 from knightline.session import written_copy
 
-# The vocabulary is 2**18 word classes, picked by a hash of the word; word pairs
-# share 2**20 counters. Both bound the models' size whatever the corpus holds.
-WORD_BITS = 18
-PAIR_BITS = 20
 PAIR_WEIGHT = 8.0
+BATCH_ROWS = 100_000
 
+# Counts of the target (t) and the background (b) that score documents of either half.
+COUNTS = ("t0", "t1", "b0", "b1")
 
-def _cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a slice: its class, the class before it, their pair's counter, and its text.
 
-    The first word of a text follows class zero, which stands for the start.
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a slice: the word before it, the word, the pair of both, and its text.
+
+    Words are 64-bit hashes, and so are pairs: among a billion of them, two share
+    a hash about once in forty corpora. The first word of a text follows zero.
     """
     codes, owner, distinct = word_codes(column)
-    classes = (word_hashes(distinct) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    word = np.maximum(classes, 1)[codes] if len(codes) else np.zeros(0, np.int64)
+    word = np.maximum(word_hashes(distinct), np.uint64(1))[codes] if len(codes) else np.zeros(0, np.uint64)
     before = np.zeros_like(word)
-    before[1:] = np.where(owner[1:] == owner[:-1], word[:-1], 0)
-    pair = (mixed((before << WORD_BITS | word).astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return word, before, pair, owner
+    before[1:] = np.where(owner[1:] == owner[:-1], word[:-1], np.uint64(0))
+    return before, word, (before << np.uint64(1) | before >> np.uint64(63)) ^ word, owner
+
+
+def _pair(before: Column, word: Column) -> Column:
+    """The same pair hash as in ``_pairs``."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
 
 
 def _fold(ids: np.ndarray) -> np.ndarray:
@@ -45,58 +51,73 @@ def _fold(ids: np.ndarray) -> np.ndarray:
     return (mixed(ids.astype(np.uint64) + np.uint64(1)) & np.uint64(1)).astype(np.int64)
 
 
+def _number(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("number")
+
+
+def _batches(columns: dict[str, np.ndarray | pa.Array]) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
+    for start in range(0, whole.num_rows, BATCH_ROWS):
+        yield whole.slice(start, BATCH_ROWS)
+
+
 @dataclass(frozen=True)
 class LossModels:
-    """Counts by [fold][word class or pair counter] for the target and the background."""
+    """``pairs`` has one row per distinct word pair of ``docs``: ``before, word`` and ``COUNTS``."""
+
+    docs: DataFrame
+    pairs: DataFrame
+
+    def losses(self) -> DataFrame:
+        """``pair`` and the loss of its second word after its first, one column for each of ``COUNTS``."""
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        words = written_copy(self.pairs.groupBy("word").agg(*sums, F.count(F.lit(1)).alias("pairs")), "word-counts")
+        firsts = written_copy(self.pairs.groupBy("before").agg(*sums, F.count(F.lit(1)).alias("pairs")), "first-word-counts")
+        total = words.agg(F.count(F.lit(1)).alias("words"), *sums).first()
 
-    target: np.ndarray
-    background: np.ndarray
+        def repeated(counts: DataFrame, key: str) -> DataFrame:
+            """Words of several pairs; one that stands in a single pair has that pair's counts."""
+            return small_side(counts.where("pairs > 1").select(key, *(F.col(name).alias(f"{key}_{name}") for name in COUNTS)))
 
-    @staticmethod
-    def _loss(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        words, pairs = counts[: 1 << WORD_BITS], counts[1 << WORD_BITS :]
-        single = (words[word] + 1.0) / (words[1:].sum(dtype=np.int64) + (1 << WORD_BITS))
-        return -np.log((np.minimum(pairs[pair], words[before]) + PAIR_WEIGHT * single) / (words[before] + PAIR_WEIGHT))
+        joined = self.pairs.join(repeated(words, "word"), "word", "left").join(repeated(firsts, "before"), "before", "left")
 
-    def losses(self, fold: int, *cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._loss(self.target[fold], *cells), self._loss(self.background[fold], *cells)
+        def loss(name: str) -> Column:
+            own, word, before = F.col(name), F.coalesce(f"word_{name}", name), F.coalesce(f"before_{name}", name)
+            single = (word + 1.0) / F.lit(float((total[name] or 0) + total["words"]))
+            return -F.log((own + PAIR_WEIGHT * single) / (before + PAIR_WEIGHT))
+
+        return joined.select(_pair(F.col("before"), F.col("word")).alias("pair"), *(loss(name).cast("float").alias(name) for name in COUNTS))
+
+
+def _count_pairs(chosen: DataFrame) -> DataFrame:
+    """Count the word pairs of ``chosen`` (``number, text, is_target``); null for ``is_target`` lists them with counts of zero."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                before, word, pair, owner = _pairs(part.column("text"))
+                _, first, place = np.unique(pair, return_index=True, return_inverse=True)
+                is_target = part.column("is_target")
+                group = 1 - _fold(part.column("number").to_numpy()) + 2 * is_target.fill_null(False).to_numpy(zero_copy_only=False)
+                counted = is_target.is_valid().to_numpy(zero_copy_only=False)[owner]
+                found = np.bincount((4 * place + group[owner])[counted], minlength=4 * len(first)).reshape(-1, 4)
+                sums = (found[:, 2], found[:, 3], found[:, 0] + found[:, 2], found[:, 1] + found[:, 3])
+                yield from _batches({"before": before[first].view(np.int64), "word": word[first].view(np.int64), **dict(zip(COUNTS, sums))})
+
+    partial = chosen.mapInArrow(count, "before bigint, word bigint, " + ", ".join(f"{name} bigint" for name in COUNTS))
+    return partial.groupBy("before", "word").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
 def fit_loss_models(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LossModels:
     """Count words and pairs over the whole corpus; documents in ``target_ids`` (``doc_id``) also make the target.
 
-    Counts add up in each task before they are shuffled, and the summed tables have a fixed size.
+    Counts add up in each task before they are shuffled.
     """
     target = small_side(written_copy(target_ids.select(F.col("doc_id").alias("target_id")).distinct(), "target-ids"))
     marked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     marked = marked.join(target, F.col("doc_id") == F.col("target_id"), "left")
-    chosen = marked.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_id"), "text", F.col("target_id").isNotNull().alias("is_target"))
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((4, size), np.int32)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                word, before, pair, owner = _cells(part.column("text"))
-                group = 1 - _fold(part.column("doc_id").to_numpy()) + 2 * part.column("is_target").to_numpy(zero_copy_only=False)
-                starts = np.flatnonzero(before == 0)
-                for k in range(4):
-                    own = (group == k)[owner]
-                    if own.any():
-                        totals[k] += np.bincount(np.r_[word[own], pair[own] + (1 << WORD_BITS)], minlength=size).astype(np.int32)
-                        totals[k, 0] += int(own[starts].sum())
-        used = np.flatnonzero(totals.any(axis=0))
-        for start in range(0, len(used), 100_000):
-            cells = used[start : start + 100_000]
-            columns = [pa.array(cells.astype(np.int32)), *(pa.array(row[cells].astype(np.int64)) for row in totals)]
-            yield pa.RecordBatch.from_arrays(columns, ["cell", "n0", "n1", "n2", "n3"])
-
-    partial = chosen.mapInArrow(count, "cell int, n0 bigint, n1 bigint, n2 bigint, n3 bigint")
-    summed = partial.groupBy("cell").agg(*(F.sum(f"n{k}").alias(f"n{k}") for k in range(4))).toArrow()
-    dense = np.zeros((4, size), np.int64)
-    for k in range(4):
-        dense[k, summed.column("cell").to_numpy()] = summed.column(f"n{k}").to_numpy()
-    return LossModels(dense[2:], dense[:2] + dense[2:])
+    chosen = marked.select(_number("doc_id"), "text", F.col("target_id").isNotNull().alias("is_target"))
+    return LossModels(docs.select(text_col), written_copy(_count_pairs(chosen), "pair-counts"))
 
 
 def score_documents(docs: DataFrame, models: LossModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,19 +126,41 @@ def score_documents(docs: DataFrame, models: LossModels, id_col: str = "doc_id",
     Losses are means per word in nats. A lower difference means closer to the
     target. Texts without words, null ones too, have losses and a difference of zero.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(part: pa.RecordBatch) -> pa.RecordBatch:
-        *cells, owner = _cells(part.column("text"))
-        fold = _fold(part.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False))[owner]
-        losses = np.zeros((2, len(owner)))
-        for k in (0, 1):
-            own = fold == k
-            losses[:, own] = shared.value.losses(k, *(cell[own] for cell in cells))
-        words = np.bincount(owner, minlength=part.num_rows)
-        target, background = (np.bincount(owner, row, part.num_rows) / np.maximum(words, 1) for row in losses)
-        columns = [part.column("doc_id"), *map(pa.array, (words, target, background, target - background))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "background_loss", "loss_difference"])
-
-    schema = "n_words bigint, target_loss double, background_loss double, loss_difference double"
-    return map_texts(docs, id_col, text_col, score, schema)
+    if not docs.select(text_col).sameSemantics(models.docs):
+        # Other documents may hold pairs that were never counted.
+        others = docs.select(_number(id_col), F.col(text_col).cast("string").alias("text"), F.lit(None).cast("boolean").alias("is_target"))
+        both = models.pairs.unionByName(_count_pairs(others)).groupBy("before", "word")
+        models = LossModels(docs.select(text_col), written_copy(both.agg(*(F.sum(name).alias(name) for name in COUNTS)), "pair-counts"))
+    chosen = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _number(id_col), F.col(text_col).cast("string").alias("text")
+    )
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's distinct pairs; a text without words has one row that counts nothing."""
+        for batch in batches:
+            for part in slices(batch, "text"):
+                *_, pair, owner = _pairs(part.column("text"))
+                empty = np.flatnonzero(np.bincount(owner, minlength=part.num_rows) == 0)
+                order = np.lexsort((pair, owner))
+                pair, owner = pair[order], owner[order]
+                starts = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])][: len(pair)])
+                times = np.diff(np.r_[starts, len(pair)])
+                text = np.r_[owner[starts], empty].astype(np.int64)
+                columns = {name: part.column(name).take(pa.array(text)) for name in ("row", "doc_id")}
+                columns["fold"] = _fold(part.column("number").to_numpy())[text].astype(np.int32)
+                columns["pair"] = np.r_[pair[starts], mixed(empty.astype(np.uint64))].view(np.int64)
+                columns["times"] = np.r_[times, np.zeros(len(empty), np.int64)].astype(np.int64)
+                yield from _batches(columns)
+
+    kind = chosen.schema["doc_id"].dataType.simpleString()
+    held = chosen.mapInArrow(spread, f"row bigint, doc_id {kind}, fold int, pair bigint, times bigint")
+    joined = held.join(models.losses(), "pair", "left")
+
+    def mean(model: str) -> Column:
+        loss = F.when(F.col("fold") == 0, F.col(f"{model}0")).otherwise(F.col(f"{model}1")).cast("double")
+        return F.coalesce(F.sum(F.when(F.col("times") > 0, loss * F.col("times"))) / F.greatest(F.sum("times"), F.lit(1)), F.lit(0.0))
+
+    scored = joined.groupBy("row", "doc_id").agg(
+        F.sum("times").alias("n_words"), mean("t").alias("target_loss"), mean("b").alias("background_loss")
+    )
+    return scored.drop("row").withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))

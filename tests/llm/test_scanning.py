@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import fnmatch
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from knightline.llm import loss_difference, personal_data, url_globs
@@ -96,3 +100,24 @@ def test_documents_like_the_target_score_lower(spark):
     scored = loss_difference.score_documents(docs, loss_difference.fit_loss_models(docs, target)).collect()
     like = [r["loss_difference"] for r in scored if r["doc_id"] % 2]
     assert max(like) < min(r["loss_difference"] for r in scored if not r["doc_id"] % 2)
+
+
+def test_losses_come_from_the_exact_counts(spark):
+    texts = {k: sentence(k % 40, 30).split() + ["end"] * (k % 3) for k in range(60)}
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id bigint, text string")
+    models = loss_difference.fit_loss_models(docs, docs.where("doc_id < 20"))
+    half = dict(zip(texts, loss_difference._fold(np.array(list(texts))).tolist()))
+    vocabulary = len({word for words in texts.values() for word in words})
+
+    def loss(doc_id, most):
+        seen = [words for k, words in texts.items() if k < most and half[k] != half[doc_id]]
+        pairs = Counter(pair for words in seen for pair in zip(["", *words], words))
+        single, first = Counter(word for words in seen for word in words), Counter(before for before, _ in pairs.elements())
+        chance = lambda b, w: (pairs[b, w] + 8 * (single[w] + 1) / (single.total() + vocabulary)) / (first[b] + 8)
+        own = texts[doc_id]
+        return -sum(math.log(chance(*pair)) for pair in zip(["", *own], own)) / len(own)
+
+    for some in (docs, docs.where("doc_id % 7 = 0")):
+        for row in loss_difference.score_documents(some, models).collect():
+            expected = loss(row["doc_id"], 20), loss(row["doc_id"], 60)
+            assert (row["target_loss"], row["background_loss"]) == pytest.approx(expected, rel=1e-5)
