@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from knightline.llm import exact_dedup, piece_encoding, pu_quality, simhash
 from knightline.llm.queries import LEAST_QUALITY, NEAR_BITS, NEAR_SHINGLE_WORDS, documents, training_labels
 from knightline.llm.source_mixing import Mix
-from knightline.llm.tables import without
+from knightline.llm.tables import ROW_KEY, one_of_each, with_row_keys
 from knightline.session import written_copy
 
 
@@ -24,16 +24,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text. Rows without an id all stay; rows that repeat an id stay or go together."""
-    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("dropped_id"))
-    return without(docs, written_copy(dropped.distinct(), "dropped-copies"))
+    """Keep one row of each text: the one with the smallest id."""
+    keyed = with_row_keys(docs)
+    groups = exact_dedup.exact_duplicates(keyed, id_col=ROW_KEY)
+    return one_of_each(keyed, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows without an id all stay."""
-    groups = simhash.near_duplicates(docs, NEAR_SHINGLE_WORDS, NEAR_BITS)
-    dropped = groups.where("doc_id <> component_id")
-    return without(docs, written_copy(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-near-copies"))
+    """Keep one row of each group of near copies: the one with the smallest id."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, NEAR_SHINGLE_WORDS, NEAR_BITS, id_col=ROW_KEY)
+    return one_of_each(keyed, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

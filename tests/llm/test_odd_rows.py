@@ -18,7 +18,7 @@ from knightline.llm import (
     source_mixing,
     url_globs,
 )
-from tests.llm.rows import CLASHING, SCHEMA, odd_rows
+from tests.llm.rows import CLASHING, SCHEMA, odd_rows, sentence
 
 
 def _labels(docs):
@@ -76,8 +76,19 @@ def test_stages_keep_the_columns(spark, folder, stage, rows):
 def test_duplicate_stages_keep_one_of_each_group(spark, folder):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     stages = dict(corpus_pipeline.STAGES)
-    exact = {r["doc_id"] for r in stages["exact duplicates"](spark, docs, folder).collect()}
-    # 100 and 101 repeat text 3, the null id repeats text 7, and 103 is as empty as 102.
-    assert exact == {row[0] for row in odd_rows()} - {100, 101, 103} | {None}
-    near = {r["doc_id"] for r in stages["near duplicates"](spark, docs, folder).collect()}
-    assert near >= set(range(12)) and not near & {100, 101, 103, 104}
+    exact = [(r["doc_id"], r["text"]) for r in stages["exact duplicates"](spark, docs, folder).collect()]
+    # 100 and 101 repeat text 3, one null id repeats text 7, 8 is there twice, and 103 is as empty as 102.
+    left = [row[:2] for row in odd_rows() if row[0] not in (100, 101, 103) and row[:2] != (None, odd_rows()[7][1])][:-1]
+    assert sorted(exact, key=repr) == sorted(left, key=repr)
+    near = [r["doc_id"] for r in stages["near duplicates"](spark, docs, folder).collect()]
+    assert set(near) >= set(range(12)) and not set(near) & {100, 101, 103, 104}
+    assert near.count(8) == near.count(None) == 1
+
+
+@pytest.mark.parametrize("stage", ["exact duplicates", "near duplicates"])
+def test_a_copy_does_not_take_another_text_of_its_id_along(spark, folder, stage):
+    texts = [sentence(k, 50) for k in range(3)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame([(*row, "en", "s", 1) for row in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).collect()]
+    assert sorted(kept, key=repr) == sorted([rows[0], rows[2], rows[3]], key=repr)
