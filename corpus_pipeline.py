@@ -38,8 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every source its weight: documents are repeated or left out, and one per source may be cut short."""
-    mixed = Mix(docs).documents(docs)
+    """Give every source its weight in every part of the result: its documents are dealt to slots of equal length.
+
+    Documents are repeated or left out, and cut where a slot ends.
+    """
+    keyed = with_row_keys(docs)
+    mixed = Mix(keyed).documents(keyed)
     return mixed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType))
 
 

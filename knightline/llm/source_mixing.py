@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knightline.llm.tables import small_side
+from knightline.llm.tables import ROW_KEY, small_side
 from knightline.session import written_copy
 
 BLOCK_WORDS = 1024
@@ -91,9 +91,10 @@ class Mix:
     """
 
     def __init__(self, docs: DataFrame, weigh=cycling_weights, seed: int = 7, most_repeats: int = MOST_REPEATS) -> None:
-        """``docs`` needs ``doc_id, text, source``; null is a source of its own."""
-        sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-        sized = written_copy(sized.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+        """``docs`` needs ``doc_id, text, source``; null is a source of its own. ``documents`` needs row keys too."""
+        row = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id()
+        sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("row"))
+        sized = written_copy(sized, "document-sizes")
         self.shelves, self.most_repeats = max(1, math.ceil(sized.count() / SHELF_ROWS)), most_repeats
         shelved = sized.select("*", *_order(self.shelves, seed))
         totals = written_copy(shelved.groupBy("source", "shelf").agg(F.sum("size").alias("shelf_size")), "shelf-sizes")
@@ -119,64 +120,71 @@ class Mix:
         return rows.join(small_side(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     def slots(self) -> DataFrame:
-        """The mix itself: ``slot, source, doc_id, row, from_word, to_word``, in the order of ``slot``.
+        """The mix itself: ``slot, place, source, doc_id, row, size, from_word, to_word``, in the order of ``slot, place``.
 
         A slot holds the words of one block, which may come from several documents
         and start or end inside one. A document taken again has rows in later blocks.
+        Documents without words stand between those around them.
         """
         points = self.sources.agg(F.sum("blocks")).first()[0] or 1
         step = golden_step(points)
         back = pow(step, -1, points) if points > 1 else 0
         rounds = F.sequence(F.lit(0), F.lit(self.most_repeats - 1))
-        lines = self._with_sources(self.placed.where("size > 0")).withColumn("again", F.explode(rounds))
+        lines = self._with_sources(self.placed).withColumn("again", F.explode(rounds))
         begin = F.col("start") + F.col("again") * F.col("source_size")
         lines = lines.withColumn("begin", begin).withColumn("end", F.least(F.col("begin") + F.col("size"), "taken_size"))
-        first, last = F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS)
-        pieces = lines.where("begin < end").withColumn("block", F.explode(F.sequence(first, last)))
+        first = F.floor(F.col("begin") / BLOCK_WORDS)
+        last = F.greatest(first, F.floor((F.col("end") - 1) / BLOCK_WORDS))
+        pieces = lines.where("begin < taken_size").withColumn("block", F.explode(F.sequence(first, last)))
         point = (F.col("first_point") + F.col("block")).cast("decimal(19,0)")
         slot = ((point * F.lit(back).cast("decimal(19,0)")) % F.lit(points).cast("decimal(19,0)")).cast("bigint")
+        start = F.greatest("begin", F.col("block") * BLOCK_WORDS)
         return pieces.select(
-            slot.alias("slot"), "source", "doc_id", "row",
-            (F.greatest("begin", F.col("block") * BLOCK_WORDS) - F.col("begin")).alias("from_word"),
+            slot.alias("slot"), (start - F.col("block") * BLOCK_WORDS).alias("place"), "source", "doc_id", "row", "size",
+            (start - F.col("begin")).alias("from_word"),
             (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("begin")).alias("to_word"),
         )
 
     def taken(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken`` for every row of the input.
+        """``doc_id, size, source_size, target, taken, slots`` for every row of the input.
 
         ``taken`` counts the document's words in the mix, repeats included; it is at
         most ``most_repeats`` times ``size``, and adds up to the rounded target per source.
+        ``slots`` names the slots that hold them, in order.
         """
-        words = self.slots().groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+        words = self.slots().groupBy("row").agg(
+            F.sum(F.col("to_word") - F.col("from_word")).alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots")
+        )
         every = self._with_sources(self.placed).join(words, "row", "left")
-        return every.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+        return every.select(
+            "doc_id", "size", "source_size", "target",
+            F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+            F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"),
+        )
 
-    def documents(self, docs: DataFrame, seed: int = 7) -> DataFrame:
-        """The rows of ``docs`` as often as the mix takes them, with the columns of ``docs``.
+    def documents(self, docs: DataFrame) -> DataFrame:
+        """The mix as text, with the columns of ``docs``: partitioned by ranges of slots and sorted by slot.
 
-        The stream of a source is taken whole some number of times and then up to
-        one document, so each row is decided by comparing its shuffled order with
-        that document's, and no text is moved. That one document is cut after its
-        last word taken. Documents without words go as often as those around them.
+        ``docs`` are the rows given to the mix, with their row keys. A document that
+        runs over the end of a block goes on in that block's successor, so it has a
+        row in each of their slots; put together, these give its text, white space included.
         """
-        rest = F.col("taken_size") % F.greatest("source_size", F.lit(1))
-        whole = F.floor(F.col("taken_size") / F.greatest("source_size", F.lit(1)))
-        ends = self._with_sources(self.placed.where("size > 0")).withColumn("rest", rest)
-        ends = ends.where("start < rest and rest <= start + size")
-        key = F.struct("shelf", "mark", "doc_id")
-        cut = ends.select(F.col("source").alias("_cut"), key.alias("cut_key"), (F.col("rest") - F.col("start")).alias("cut_words"))
-        limits = self.sources.withColumn("whole", whole).join(cut, F.col("source").eqNullSafe(F.col("_cut")), "left")
-        limits = written_copy(limits.select(F.col("source").alias("_source"), "whole", "cut_key", "cut_words"), "source-ends")
-        ordered = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source")
-        ordered = ordered.select("_row", "source", F.struct(*_order(self.shelves, seed), "doc_id").alias("_key"))
-        matched = ordered.join(small_side(limits), F.col("source").eqNullSafe(F.col("_source")))
-        partial = F.coalesce(F.col("_key") <= F.col("cut_key"), F.lit(False)).cast("int")
-        times = F.sequence(F.lit(1).cast("bigint"), F.col("whole") + partial)
-        copies = matched.where(F.col("whole") + partial > 0).withColumn("_time", F.explode(times))
-        is_cut = (F.col("_time") > F.col("whole")) & (F.col("_key") == F.col("cut_key"))
-        words = F.split(F.col("_row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-        lead = F.when(F.col("_row.text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-        short = F.array_join(F.slice(words, F.lit(1), (F.col("cut_words") + lead).cast("int")), "")
-        text = F.when(is_cut, short).otherwise(F.col("_row.text"))
-        columns = [text.alias("text") if name == "text" else F.col(f"_row.`{name}`") for name in docs.columns]
-        return copies.select(*columns)
+        piece = F.struct("slot", "place", "from_word", "to_word", "size")
+        pieces = written_copy(self.slots().groupBy("row").agg(F.collect_list(piece).alias("_pieces")), "document-slots")
+        matched = docs.join(small_side(pieces.withColumnRenamed("row", ROW_KEY)), ROW_KEY)
+        lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+        words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+
+        def cut(split: Column, piece: Column) -> Column:
+            """White space before the first word goes with it."""
+            begin = F.when(piece["from_word"] > 0, piece["from_word"] + F.col("_lead")).otherwise(0)
+            run = F.slice(split, (begin + 1).cast("int"), (piece["to_word"] + F.col("_lead") - begin).cast("int"))
+            whole = (piece["from_word"] == 0) & (piece["to_word"] == piece["size"])
+            return F.struct(piece["slot"].alias("slot"), piece["place"].alias("place"), F.when(whole, F.col("text")).otherwise(F.array_join(run, "")).alias("text"))
+
+        # The split text is bound once as the only element of an array, not worked out again for every piece.
+        cuts = F.flatten(F.transform(F.array(words), lambda split: F.transform("_pieces", lambda piece: cut(split, piece))))
+        others = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", ROW_KEY)]
+        dealt = matched.withColumn("_lead", lead).select(*others, ROW_KEY, F.explode(cuts).alias("_cut"))
+        placed = dealt.repartitionByRange("_cut.slot").sortWithinPartitions("_cut.slot", "_cut.place", ROW_KEY)
+        return placed.select(*(F.col("_cut.text").alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name != ROW_KEY))

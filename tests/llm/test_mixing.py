@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from knightline.llm import source_mixing
+from knightline.llm.tables import with_row_keys
 from tests.llm.rows import SCHEMA, odd_rows, sentence
 
 
@@ -36,7 +37,7 @@ def rows():
 def test_words_taken_meet_the_targets(spark, rows, monkeypatch):
     monkeypatch.setattr(source_mixing, "SHELF_ROWS", 50)
     monkeypatch.setattr(source_mixing, "BLOCK_WORDS", 64)
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = with_row_keys(spark.createDataFrame(rows, SCHEMA))
     mix = source_mixing.Mix(docs)
     taken = {r["doc_id"]: r for r in mix.taken().collect()}
     source = {row[0]: row[3] for row in rows}
@@ -64,9 +65,18 @@ def test_words_taken_meet_the_targets(spark, rows, monkeypatch):
     off = {s: first[s] - target[s] / 4 for s in sizes}
     assert max(map(abs, off.values())) <= 4 * 64, off  # every stretch of the mix is balanced
 
-    kept = Counter()
+    kept, early, passed = Counter(), Counter(), 0
+    text = {row[0]: row[1] for row in rows}
     for row in mix.documents(docs).collect():
-        kept[row["doc_id"]] += len((row["text"] or "").encode().split())
+        words = len((row["text"] or "").encode().split())
+        assert (row["text"] or "") in (text[row["doc_id"]] or "")
+        kept[row["doc_id"]] += words
+        passed += words
+        if passed <= sum(sizes.values()) / 4:
+            early[row["source"]] += words
+    assert max(abs(early[s] - target[s] / 4) for s in sizes) <= 5 * 64, early  # the rows come in the order of the slots
+    dealt = {(row["doc_id"], row["slot"]) for row in slots if row["to_word"] > row["from_word"]}
+    assert dealt == {(k, slot) for k, r in taken.items() for slot in r["slots"] if r["taken"]}
     assert {k: v for k, v in kept.items() if v} == {k: r["taken"] for k, r in taken.items() if r["taken"]}
 
 
