@@ -59,12 +59,6 @@ def source_targets(sizes: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFr
     return levels.withColumn("target", F.least("_limit", level * F.col("weight"))).drop("_limit", "_level")
 
 
-def _order(shelves: int, seed: int) -> list[Column]:
-    """A document's place in the shuffled order of its source: shelf, hash, then id."""
-    mark = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    return [F.pmod(mark, F.lit(shelves)).alias("shelf"), F.xxhash64(mark).alias("mark")]
-
-
 def golden_step(points: int) -> int:
     """A step near ``points`` over the golden ratio that visits every point once.
 
@@ -93,10 +87,13 @@ class Mix:
     def __init__(self, docs: DataFrame, weigh=cycling_weights, seed: int = 7, most_repeats: int = MOST_REPEATS) -> None:
         """``docs`` needs ``doc_id, text, source``; null is a source of its own. ``documents`` needs row keys too."""
         row = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id()
-        sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("row"))
+        sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("row"), F.xxhash64("text").alias("print"))
+        # Rows that share an id, or have none, take places of their own in the shuffled order.
+        own = F.when(F.col("doc_id").isNull(), F.col("row")).otherwise(F.col("print"))
+        sized = sized.select("doc_id", "source", "size", "row", F.xxhash64(F.lit(seed), F.col("doc_id"), own).alias("mark"))
         sized = written_copy(sized, "document-sizes")
         self.shelves, self.most_repeats = max(1, math.ceil(sized.count() / SHELF_ROWS)), most_repeats
-        shelved = sized.select("*", *_order(self.shelves, seed))
+        shelved = sized.withColumn("shelf", F.pmod("mark", F.lit(self.shelves))).withColumn("mark", F.xxhash64("mark"))
         totals = written_copy(shelved.groupBy("source", "shelf").agg(F.sum("size").alias("shelf_size")), "shelf-sizes")
         sizes = weigh(totals.groupBy("source").agg(F.sum("shelf_size").alias("source_size")))
         taken = F.round("target").cast("bigint")

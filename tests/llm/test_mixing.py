@@ -85,3 +85,17 @@ def test_runs_agree_however_the_rows_are_dealt(spark, rows):
         sorted(map(tuple, source_mixing.Mix(spark.createDataFrame(rows, SCHEMA).repartition(parts)).taken().collect())) for parts in (1, 7)
     ]
     assert taken[0] == taken[1]
+
+
+def test_rows_without_an_id_are_taken_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "SHELF_ROWS", 20)
+    rows = [(None if k % 4 else 5, sentence(k, 40), "en", "ab"[k % 2], 1) for k in range(200)]
+    docs = with_row_keys(spark.createDataFrame(rows, SCHEMA))
+    mix = source_mixing.Mix(docs)
+    words = Counter()
+    for row in mix.documents(docs).collect():
+        words[row["source"]] += len(row["text"].split())
+    target = _targets({"a": 4000, "b": 4000})
+    assert all(abs(words[s] - target[s]) <= 0.5 for s in "ab")
+    for ids in ("doc_id is null", "doc_id = 5"):
+        assert mix.placed.where(ids).select("shelf").distinct().count() > 5
