@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -14,6 +15,13 @@ from knightline.llm.texts import as_bytes, map_texts
 LEAST_DICE = 0.8
 _WORD = re.compile(r"[^\W_]+")
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
 # Licence identifiers with the wording of their short notices and, where it is short, their full text.
 TEMPLATES = {
     "MIT": (
@@ -36,6 +44,43 @@ TEMPLATES = {
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
         "later version.",
     ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+        "later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any "
+        "later version.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
+        "Released under the BSD License.",
+        "This project is licensed under the BSD License.",
+        f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
@@ -65,7 +110,10 @@ class NoticeFinder:
     def __init__(self, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST_DICE) -> None:
         made = [(name, pairs(words_of(text))) for name, texts in templates.items() for text in texts]
         self.templates = sorted(((own.total(), name, own) for name, own in made), key=lambda t: t[:2])
-        self.known = {pair for _, _, own in self.templates for pair in own}
+        self.known: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for number, (_, _, own) in enumerate(self.templates):
+            for pair in own:
+                self.known[pair].append(number)
         self.least = least
 
     def best(self, own: Counter) -> tuple[float, str] | None:
@@ -83,14 +131,78 @@ class NoticeFinder:
         return min(((-d, name) for d, name in found if d >= self.least), default=None)
 
     def notices(self, text: str) -> Iterator[dict]:
+        """Every licence notice in a text, in order: whole lines that make one up, and notices inside other text."""
+        lines = [words_of(line) if line else [] for line in text.split("\n")]
+        words = [word for line in lines for word in line]
+        if not any(pair in self.known for pair in zip(words, words[1:])):
+            return
+        found = list(self._in_lines(lines))
+        taken = {number for notice in found for number in range(notice["first_line"], notice["last_line"] + 1)}
+        rest: list[tuple[int, str]] = []
+        for number, line in enumerate(lines):
+            if number in taken:
+                found += self._inside(rest)
+                rest = []
+            else:
+                rest += [(number, word) for word in line]
+        found += self._inside(rest)
+        yield from sorted(found, key=lambda notice: notice["first_line"])
+
+    def _inside(self, rest: list[tuple[int, str]]) -> Iterator[dict]:
+        """Notices anywhere in a run of words (``line, word``), in order; line breaks play no part.
+
+        Of overlapping ones the notice with the most pairs in common stays.
+        """
+        words = [word for _, word in rest]
+        places = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:])):
+            for number in self.known.get(pair, ()):
+                places[number].append((at, pair))
+        found = sorted(window for number, hits in places.items() for window in self._windows(number, hits))
+        free, kept = bytearray(len(words)), []
+        for _, dice, name, start, end in found:
+            if not any(free[start : end + 1]):
+                free[start : end + 1] = b"\1" * (end + 1 - start)
+                kept.append((start, end, name, -dice))
+        for start, end, name, dice in sorted(kept):
+            yield {"licence": name, "first_line": rest[start][0], "last_line": rest[end][0], "dice": dice}
+
+    def _windows(self, number: int, hits: list[tuple[int, tuple[str, str]]]) -> Iterator[tuple[int, float, str, int, int]]:
+        """Windows that start and end at a template's pairs: ``-common, -dice, name, first word, last word``.
+
+        A window counts as at least as long as the template, so a mere part of one does not pass.
+        """
+        count, name, own = self.templates[number]
+        least, reach = math.ceil(self.least * count - 1e-9), count * (2 - self.least) / self.least
+        if len(hits) < least:
+            return
+        inside: Counter = Counter()
+        common = stop = 0
+        for first, (start, pair) in enumerate(hits):
+            while stop < len(hits) and hits[stop][0] - start < reach:
+                inside[hits[stop][1]] += 1
+                common += inside[hits[stop][1]] <= own[hits[stop][1]]
+                stop += 1
+            if common >= least:
+                seen: Counter = Counter()
+                shared, best = 0, (0.0, 0, 0)
+                for at, other in hits[first:stop]:
+                    seen[other] += 1
+                    shared += seen[other] <= own[other]
+                    best = max(best, (2 * shared / (max(at - start + 1, count) + count), shared, -at))
+                if best[0] >= self.least:
+                    yield -best[1], -best[0], name, start, 1 - best[2]
+            common -= inside[pair] <= own[pair]
+            inside[pair] -= 1
+
+    def _in_lines(self, lines: list[list[str]]) -> Iterator[dict]:
         """Every line that is a licence notice, and every longer run of lines that make up one.
 
         Only neighbouring lines that each share a word pair with some template, or
         hold a word at most, are joined.
         """
         run: list[tuple[int, list[str]]] = []
-        for number, line in enumerate(text.split("\n")):
-            words = words_of(line) if line else []
+        for number, words in enumerate(lines):
             if any(pair in self.known for pair in zip(words, words[1:])) or run and len(words) < 2:
                 run.append((number, words))
             elif run:

@@ -92,6 +92,20 @@ def test_licence_notices():
     assert not list(finder.notices("She was released under the bridge.\nNo rights are reserved here for anyone at all."))
 
 
+def test_licence_notices_inside_other_text():
+    finder = NoticeFinder()
+    names = lambda text: [(n["licence"], n["first_line"], n["last_line"]) for n in finder.notices(text)]
+    assert names(f"{sentence(1, 30)} Released under the MIT License. {sentence(2, 30)}") == [("MIT", 0, 0)]
+    assert names("Copyright 2024 Acme. All rights reserved.") == [("All-rights-reserved", 0, 0)]
+    assert names(f"{sentence(1, 30)} licensed under the Apache\nLicense, Version 2.0. {sentence(2, 30)}") == [("Apache-2.0", 0, 1)]
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert names(text) == [(name, 0, 0)]
+            assert names(f"{sentence(3, 300)} {text} {sentence(4, 300)}") == [(name, 0, 0)], text
+    assert {"BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "LGPL-3.0", "AGPL-3.0"} <= TEMPLATES.keys()
+    assert not names(f"{sentence(5, 30)} this work is licensed under the terms of the house {sentence(6, 30)}")
+
+
 def test_documents_like_the_target_score_lower(spark):
     # Two made-up languages; half of the first are named as the target.
     rows = [(k, " ".join(random.Random(k).choices(("la", "mi", "so") if k % 2 else ("do", "re", "fa"), k=80))) for k in range(200)]
