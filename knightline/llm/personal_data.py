@@ -3,14 +3,17 @@
 Four formats are found by their exact rules. Loose generators then propose any
 other run of characters that might identify someone or open an account. Trees
 judge each proposal by its own format and by the text around it, and a threshold
-per kind, set on proposals kept apart from the training, selects what is redacted.
+per kind, set on all documents kept apart from the training, selects what is
+redacted. What the words before it name is always selected.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect, insort
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from knightline.llm.boosting import Forest, fit_forest
 from knightline.llm.samples import first_by_hash
 from knightline.llm.texts import as_bytes, map_texts
+from knightline.session import written_copy
 
 Span = tuple[str, int, int]
 
@@ -45,6 +49,8 @@ _HOLDER = re.compile(r"(?i)(?:account|iban|passport|licen[cs]e no|ssn|social sec
 CONTEXT_CHARS = 32
 
 MOST_WRONG = 0.05
+# Probabilities are counted in steps of this fraction to find the thresholds.
+STEPS = 10_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -131,62 +137,80 @@ def is_named(text: str, span: Span) -> bool:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees over proposals and the least probability for each added kind; above 1 selects none."""
+    """Trees over proposals and the least probability for each added kind; above 1 selects only what is named."""
 
     trees: Forest
     least: dict[str, float]
 
     def select(self, text: str, taken: list[Span]) -> list[Span]:
-        """The proposals that pass, longest first where they overlap."""
+        """The proposals that pass or are named; where they overlap, named ones first, then the first and longest."""
         found = proposals(text, taken)
         if not found:
             return []
         chance = self.trees.probability(np.array([describe(text, span) for span in found]))
-        kept: list[Span] = []
-        passed = [span for span, p in zip(found, chance) if p >= self.least[span[0]]]
-        free = 0
-        for span in sorted(passed, key=lambda s: (s[1], -s[2])):
-            if span[1] >= free:
-                kept.append(span)
-                free = span[2]
-        return sorted(kept, key=lambda s: (KINDS.index(s[0]), s[1]))
+        passed = []
+        for span, p in zip(found, chance):
+            named = is_named(text, span)
+            if named or p >= self.least[span[0]]:
+                passed.append((not named, span[1], -span[2], span[0]))
+        kept: list[tuple[int, int, str]] = []
+        for _, start, minus_end, kind in sorted(passed):
+            at = bisect(kept, (start, -minus_end, kind))
+            if (not at or kept[at - 1][1] <= start) and (at == len(kept) or -minus_end <= kept[at][0]):
+                insort(kept, (start, -minus_end, kind))
+        return sorted(((kind, start, end) for start, end, kind in kept), key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
 def fit_span_model(docs: DataFrame, sample_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> SpanModel:
     """Learn from the proposals in at most ``sample_rows`` documents, chosen by a hash of their ids.
 
-    A proposal counts as personal when the words before it name it. Half of the
-    proposals set the thresholds: the lowest at which at most ``MOST_WRONG`` of
-    those selected are unnamed. A kind without named proposals selects nothing.
+    A proposal counts as personal when the words before it name it. The sample comes
+    from one half of the ids. All documents outside it set the thresholds: the lowest
+    at which at most ``MOST_WRONG`` of those selected are unnamed.
     """
-    chosen = first_by_hash(docs.select(F.col(id_col).alias("doc_id")), sample_rows)
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    half = named.select("doc_id").where(F.pmod(F.xxhash64(F.lit(1), F.col("doc_id")), F.lit(2)) == 0)
+    chosen = F.broadcast(written_copy(first_by_hash(half, sample_rows).distinct(), "span-sample"))
     width = len(describe("0", ("secret", 0, 1)))
 
-    def measure(part: pa.RecordBatch) -> pa.RecordBatch:
-        ids, rows, marks = [], [], []
-        for number, raw in zip(part.column("doc_id"), as_bytes(part.column("text"))):
+    def measured(part: pa.RecordBatch) -> Iterator[tuple[int, list[float], bool]]:
+        for place, raw in enumerate(as_bytes(part.column("text"))):
             text = raw.decode("utf-8", "replace")
             for span in proposals(text, base_spans(text)):
-                ids.append(number.as_py())
-                rows.append(describe(text, span))
-                marks.append(is_named(text, span))
-        columns = [pa.array(ids, part.column("doc_id").type), pa.array(rows, pa.list_(pa.float64())), pa.array(marks, pa.bool_())]
+                yield place, describe(text, span), is_named(text, span)
+
+    def measure(part: pa.RecordBatch) -> pa.RecordBatch:
+        places, rows, marks = list(zip(*measured(part))) or [(), (), ()]
+        columns = [part.column("doc_id").take(pa.array(places, pa.int64())), pa.array(rows, pa.list_(pa.float64())), pa.array(marks, pa.bool_())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "named"])
 
-    sample = map_texts(named.join(F.broadcast(chosen.distinct()), "doc_id"), "doc_id", "text", measure, "row array<double>, named boolean")
+    sample = map_texts(named.join(chosen, "doc_id"), "doc_id", "text", measure, "row array<double>, named boolean")
     found = sorted((row["doc_id"], list(row["row"]), row["named"]) for row in sample.collect())
     rows = np.array([row for _, row, _ in found]).reshape(-1, width)
-    marks = np.array([mark for *_, mark in found], np.int64)
-    trees = fit_forest(rows[::2], marks[::2])
-    chance, kinds, truth = trees.probability(rows[1::2]), rows[1::2, 0] > 0, marks[1::2]
+    trees = fit_forest(rows, np.array([mark for *_, mark in found], np.int64))
+
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        _, rows, marks = list(zip(*measured(part))) or [(), (), ()]
+        table = np.array(rows).reshape(-1, width)
+        steps = np.floor(trees.probability(table) * STEPS).astype(int).tolist() if len(table) else []
+        counted = Counter(zip((table[:, 0] > 0).tolist(), steps, marks))
+        secret, step, mark = list(zip(*counted)) or [(), (), ()]
+        columns = [pa.nulls(len(counted), part.column("doc_id").type), pa.array(secret, pa.bool_()), pa.array(step, pa.int32())]
+        columns += [pa.array(mark, pa.bool_()), pa.array(list(counted.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "secret", "step", "named", "times"])
+
+    others = named.join(chosen, "doc_id", "left_anti")
+    counts = map_texts(others, "doc_id", "text", count, "secret boolean, step int, named boolean, times bigint")
+    scores = counts.groupBy("secret", "step", "named").agg(F.sum("times").alias("times")).collect()
     least = {}
     for kind in ADDED_KINDS:
-        own = kinds == (kind == "secret")
-        order = np.argsort(-chance[own], kind="stable")
-        wrong = np.cumsum(1 - truth[own][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero((wrong <= MOST_WRONG) & (truth[own][order] == 1))
-        least[kind] = max(0.5, float(chance[own][order][good[-1]])) if len(good) else 2.0
+        own = np.zeros((2, STEPS + 1), np.int64)
+        for row in scores:
+            if row["secret"] == (kind == "secret"):
+                own[int(row["named"]), row["step"]] = row["times"]
+        wrong, right = own[:, ::-1].cumsum(axis=1)[:, ::-1]
+        good = np.flatnonzero((wrong <= MOST_WRONG * (wrong + right)) & (own[1] > 0))
+        least[kind] = max(0.5, float(good[0]) / STEPS) if len(good) else 2.0
     return SpanModel(trees, least)
 
 

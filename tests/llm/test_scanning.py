@@ -82,6 +82,15 @@ def test_secrets_are_added_and_plain_text_left_alone(spark):
     assert personal_data.redact(text, [("secret", text.find('"') + 1, text.rfind('"'))]).count("<secret>") == 1
 
 
+def test_a_named_number_is_found_however_rare(spark):
+    # Made up for the test: one passport number among many plain ones.
+    rows = [(k, f"{sentence(k, 9)} {'passport ' if k == 77 else ''}{10_000_000 + k} {sentence(k, 5)}") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = personal_data.find_personal_data(docs, personal_data.fit_span_model(docs, sample_rows=20)).where("spans <> ''").collect()
+    start = rows[77][1].find("10000077")
+    assert [(row["doc_id"], row["spans"]) for row in found] == [(77, f"account:{start}:{start + 8}")]
+
+
 def test_licence_notices():
     finder = NoticeFinder()
     full = TEMPLATES["MIT"][2].replace(", ", ",\n")
