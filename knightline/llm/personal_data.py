@@ -41,7 +41,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _PROPOSALS = {
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,512}+"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,}+"),
     "account": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?[0-9]){6,40}"),
 }
 _CREDENTIAL = re.compile(r"(?i)(?:token|secret|passw|api.?key|access.?key|credential)[^\n]{0,12}[=:]\W{0,4}$")

@@ -82,6 +82,11 @@ def test_secrets_are_added_and_plain_text_left_alone(spark):
     assert personal_data.redact(text, [("secret", text.find('"') + 1, text.rfind('"'))]).count("<secret>") == 1
 
 
+def test_a_long_secret_is_covered_whole():
+    key = "".join(random.Random(5).choices("0123456789abcdef", k=3000))  # made up for the test
+    assert personal_data.proposals(f'token = "{key}"', [])[0] == ("secret", 9, 3009)
+
+
 def test_a_named_number_is_found_however_rare(spark):
     # Made up for the test: one passport number among many plain ones.
     rows = [(k, f"{sentence(k, 9)} {'passport ' if k == 77 else ''}{10_000_000 + k} {sentence(k, 5)}") for k in range(200)]
