@@ -151,7 +151,7 @@ def top_openings_per_band(games: DataFrame, width: int = 200, k: int = 3) -> Dat
 def opening_move_tree(games: DataFrame, depth: int = 4) -> DataFrame:
     """Games per pool and move prefix of 1 to ``depth`` plies, with the share of the pool's
     games that reach that many plies."""
-    used = distinct_games(games, moves=4).select("Rating_Type", "Moves", "Move_Count")
+    used = distinct_games(games, moves=depth).select("Rating_Type", "Moves", "Move_Count")
     levels = F.filter(F.array(*[F.lit(d) for d in range(1, depth + 1)]), lambda d: d <= F.col("Move_Count"))
     prefixes = used.select("Rating_Type", "Moves", F.explode(levels).alias("depth")).select(
         "Rating_Type", F.col("depth").cast("int"), F.array_join(F.slice("Moves", 1, F.col("depth")), " ").alias("prefix")

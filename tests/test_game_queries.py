@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from knightline.operators import curate, export
+from knightline.operators import curate, export, openings
 from knightline.plans import catalog
 from tests.conftest import data_root
 
@@ -272,3 +272,10 @@ def test_period_elo_ratings_match_replay(spark, folder):
     for key, r in rating.items():
         assert got[key][0] == count[key]
         assert abs(got[key][1] - r) < 1e-6, key
+
+
+def test_move_tree_goes_as_deep_as_asked(spark):
+    moves = ["e4", "e5", "Nf3", "Nc6", "Bb5", "a6"]
+    games = spark.createDataFrame([("otb", moves, 6)], "Rating_Type string, Moves array<string>, Move_Count int")
+    found = {r["depth"]: r["prefix"] for r in openings.opening_move_tree(games, depth=6).collect()}
+    assert found == {depth: " ".join(moves[:depth]) for depth in range(1, 7)}
