@@ -13,9 +13,12 @@ from knightline.llm import (
     piece_encoding,
     pu_quality,
     quality_rules,
+    reply_trees,
     simhash,
     source_mixing,
+    token_alignment,
     url_globs,
+    word_variants,
 )
 from knightline.llm.samples import held_out
 from knightline.sources.tables import read_table
@@ -96,3 +99,36 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document."""
     return piece_encoding.encode_documents(documents(spark, folder), piece_encoding.load_vocabulary())
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the links between them are."""
+    aligned = token_alignment.align_documents(documents(spark, folder), token_alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation of ``turns`` (``conv_id, turn, role, text``) formatted, and what can be read back from it."""
+    best = reply_trees.format_branches(*reply_trees.chain_turns(turns))
+    written = best.select(
+        F.col("thread").alias("conv_id"),
+        reply_trees.formatted(F.col("segments")).alias("conversation"),
+        reply_trees.learned_text(F.col("segments")).alias("learned"),
+    )
+    turns_read = written.withColumn("turns", reply_trees.read_turns(F.col("conversation")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return turns_read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("conversation").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of ``docs`` and, for rare ones, the frequent word that they are probably a misspelling of."""
+    return word_variants.spelling_variants(word_variants.count_words(docs))

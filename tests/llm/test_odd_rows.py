@@ -16,6 +16,7 @@ from knightline.llm import (
     quality_rules,
     simhash,
     source_mixing,
+    token_alignment,
     url_globs,
 )
 from tests.llm.rows import CLASHING, SCHEMA, odd_rows, sentence
@@ -35,6 +36,7 @@ OPERATORS = {
     "source_mixing": lambda d: source_mixing.Mix(d).taken(),
     "piece_encoding": lambda d: piece_encoding.encode_documents(d, piece_encoding.load_vocabulary()),
     "quality_rules": lambda d: quality_rules.apply_quality_rules(d, quality_rules.fit_quality_rules(d, _labels(d))),
+    "token_alignment": lambda d: token_alignment.rate_links(token_alignment.align_documents(d, token_alignment.read_tokenizers())),
     "url_globs": lambda d: url_globs.judge_urls(d, [("net/", "block")], id_col="doc_id", url_col="text"),
 }
 
