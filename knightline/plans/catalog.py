@@ -18,6 +18,7 @@ from knightline.operators import (
     export,
     field_quality,
     lookup,
+    opening_effect,
     openings,
     players,
     plies,
@@ -28,7 +29,7 @@ from knightline.operators import (
 )
 from knightline.operators.curate import fence, one_per_record
 from knightline.sources import tables
-from knightline.plans import jobs
+from knightline.plans import jobs, studies
 from knightline.session import scratch_path
 from knightline.schema import STORED_COLUMNS
 
@@ -518,3 +519,16 @@ def event_standings(spark: SparkSession, folder: str) -> DataFrame:
 def landed_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well each source fills every field of a game."""
     return field_quality.landed_data_quality(_records(spark, folder))
+
+
+# Openings and positions --------------------------------------------------------
+
+
+def infer_missing_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely opening of every curated game without a code, from games with the same first moves."""
+    return studies.fill_missing_openings(curate.curate_games(_records(spark, folder)), scratch_path(spark, "filled-openings"))
+
+
+def opening_effect_on_score(spark: SparkSession, folder: str) -> DataFrame:
+    """White's score with each opening, plain and with the players' strengths taken out."""
+    return opening_effect.opening_effect_on_score(_games(spark, folder))

@@ -6,9 +6,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Rows of a few short columns; about 200 MB in an executor at most.
+BROADCAST_ROWS = 1_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -55,3 +59,11 @@ def written_copy(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(written: DataFrame) -> DataFrame:
+    """``written`` with a broadcast hint if it is small, else as it is, so that the join shuffles.
+
+    Its rows are counted first, so it should read a written table.
+    """
+    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
