@@ -22,6 +22,8 @@ from knightline.functions.timecontrol import normalize_time_control
 from knightline.schema import GAME_COLUMNS, STORED_COLUMNS
 
 DEFAULT_REQUIRED = ("Time_Control", "White_Player", "Black_Player", "Result")
+# The tags that are converted, as written.
+RAW_COLUMNS = ("_time_control", "_white_elo", "_black_elo")
 STATUSES = ("incomplete", "short", "rating_gap", "kept")
 
 
@@ -115,6 +117,7 @@ def project_games(
     base_unit: str = "seconds",
     date_fallback: bool = False,
     clock_means_lichess: bool = True,
+    raw_values: bool = False,
 ) -> DataFrame:
     """Map each record's tags and moves onto the fourteen typed game columns.
 
@@ -122,13 +125,14 @@ def project_games(
     ``mainline_only`` reads only the main line, ``base_unit`` changes how
     ``B+I`` time controls are read, ``date_fallback`` takes ``Date`` when
     ``UTCDate`` is missing, and ``clock_means_lichess=False`` stops a clock
-    comment alone from marking a game as lichess play. The parse runs once per
+    comment alone from marking a game as lichess play. ``raw_values`` adds what the
+    converted tags said (``RAW_COLUMNS``). The parse runs once per
     record; the output is fenced so that filters on it do not repeat it.
     """
     keep = list(keep)
     staged_cols, raw_cols, game_cols = _game_columns(pgn, mainline_only, base_unit, date_fallback, clock_means_lichess)
     staged = with_tags(records, pgn).select(*keep, *staged_cols)
-    games = staged.select(*keep, *raw_cols).select(*keep, *game_cols)
+    games = staged.select(*keep, *raw_cols).select(*keep, *game_cols, *(RAW_COLUMNS if raw_values else ()))
     return fence(games, keep)
 
 

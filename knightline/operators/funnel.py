@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightline.functions.text import BYTE_ORDER_MARK, newline_count
@@ -10,16 +10,18 @@ from knightline.operators.curate import classify_records
 from knightline.sources.archive_text import RECORD_SEPARATOR, RECORD_START, read_positioned
 
 STAGES = ["lines", "records", "parsed", "typed", "long_enough", "rating_ok", "final"]
-_FLAGS = ["parsed", "long_enough", "rating_ok"]
+_FLAGS = {"parsed": 2, "long_enough": 1, "rating_ok": 0}
 
 
-def _flags() -> list:
+def _packed_flags() -> Column:
+    """One bit per stage that a record's ``status`` has passed."""
     s = F.col("status")
-    return [
-        (s != "incomplete").cast("int").alias("parsed"),
-        s.isin("rating_gap", "kept").cast("int").alias("long_enough"),
-        (s == "kept").cast("int").alias("rating_ok"),
-    ]
+    passed = {"parsed": s != "incomplete", "long_enough": s.isin("rating_gap", "kept"), "rating_ok": s == "kept"}
+    return sum((F.when(passed[name], 1 << bit).otherwise(0) for name, bit in _FLAGS.items()), F.lit(0))
+
+
+def _flag(packed: Column, name: str) -> Column:
+    return F.shiftright(packed, _FLAGS[name]).bitwiseAND(F.lit(1))
 
 
 def funnel_rows(counts: DataFrame) -> DataFrame:
@@ -39,78 +41,53 @@ def curation_funnel(spark: SparkSession, root: str) -> DataFrame:
 
     The files are read once, cut into records. Lines are counted from the
     newlines inside each record plus the separators between records. A file's
-    first record carries no separator; a record is classified as if it followed
-    one, and only the few block-start records that could be a file's first
-    (those not already starting with ``[Event ``) are classified a second time
-    as they stand; per file, the first record's flags are then corrected.
+    first record carries no separator; every record is classified as if it
+    followed one. Which record is a file's first is known only after the counts
+    are added up, so the candidates' text goes along, and that one record per
+    file is then classified again as it stands to correct the counts.
 
-    Every aggregate is a sum, ``min`` or ``max`` of numbers, so both levels
-    (per split, then per file) are hash aggregations with map-side merging.
     The first and last rows of a split are found by packing the row's index
     within its partition together with its flags into one number.
     """
     raw = read_positioned(spark, root, RECORD_SEPARATOR)
     bare = F.regexp_replace(F.col("value"), "^" + BYTE_ORDER_MARK, "")
-    maybe_first = (F.col("_block") == 0) & ~bare.startswith(RECORD_START)
-    variants = F.array(
-        F.struct(F.lit(False).alias("as_first"), F.concat(F.lit(RECORD_START), F.col("value")).alias("pgn")),
-        F.when(maybe_first, F.struct(F.lit(True).alias("as_first"), F.col("value").alias("pgn"))),
-    )
-    exploded = raw.select(
+    row = F.col("_pos").bitwiseAND(F.lit(_ROW_BITS))
+    records = raw.select(
         "archive",
         "_block",
-        F.col("_pos").bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
+        row.alias("_row"),
         newline_count(F.col("value")).alias("_newlines"),
         ((F.col("value") != "") & ~F.col("value").endswith("\n")).cast("int").alias("_open_end"),
-        F.inline(F.filter(variants, lambda v: v.isNotNull())),
+        F.when((F.col("_block") == 0) & ~bare.startswith(RECORD_START), F.struct(row.alias("row"), F.col("value").alias("pgn"))).alias("_head"),
+        F.concat(F.lit(RECORD_START), F.col("value")).alias("pgn"),
     )
-    classified = classify_records(exploded, keep=("archive", "_block", "_row", "_newlines", "_open_end", "as_first"))
-    s = F.col("status")
-    flagged = classified.select(
-        "archive",
-        "_block",
-        "_row",
-        "_newlines",
-        "_open_end",
-        "as_first",
-        (F.when(s != "incomplete", 4).otherwise(0) + F.when(s.isin("rating_gap", "kept"), 2).otherwise(0)
-         + F.when(s == "kept", 1).otherwise(0)).alias("_flags"),
-    )
-    later = ~F.col("as_first")
+    flagged = classify_records(records, keep=("archive", "_block", "_row", "_newlines", "_open_end", "_head")).withColumn("_flags", _packed_flags())
     flags = F.col("_flags")
     per_split = flagged.groupBy("archive", "_block").agg(
-        F.count_if(later).alias("records"),
-        F.sum(F.when(later, F.col("_newlines"))).alias("newlines"),
-        F.sum(F.when(later, F.shiftright(flags, 2))).alias("parsed"),
-        F.sum(F.when(later, F.shiftright(flags, 1).bitwiseAND(F.lit(1)))).alias("long_enough"),
-        F.sum(F.when(later, flags.bitwiseAND(F.lit(1)))).alias("rating_ok"),
-        F.min(F.when(later, F.col("_row") * 8 + flags)).alias("first_later"),
-        F.min(F.when(F.col("as_first"), F.col("_row") * 8 + flags)).alias("first_as_is"),
-        F.max(F.when(later, F.col("_row") * 2 + F.col("_open_end"))).alias("last_open"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("_newlines").alias("newlines"),
+        *[F.sum(_flag(flags, name)).alias(name) for name in _FLAGS],
+        F.min(F.col("_row") * 8 + flags).alias("first"),
+        F.min("_head").alias("head"),
+        F.max(F.col("_row") * 2 + F.col("_open_end")).alias("last_open"),
     )
     first_block = F.col("_block") == 0
     per_file = per_split.groupBy("archive").agg(
         F.sum("records").alias("records"),
         F.sum("newlines").alias("newlines"),
         *[F.sum(c).alias(c) for c in _FLAGS],
-        F.min(F.when(first_block, F.col("first_later"))).alias("first_later"),
-        F.min(F.when(first_block, F.col("first_as_is"))).alias("first_as_is"),
+        F.min(F.when(first_block, F.col("first"))).alias("first"),
+        F.min(F.when(first_block, F.col("head"))).alias("head"),
         F.max(F.col("_block") * 2 + F.col("last_open").bitwiseAND(F.lit(1))).alias("last_open"),
     )
-    fix = F.col("first_as_is").isNotNull() & (
-        F.shiftright(F.col("first_as_is"), 3) == F.shiftright(F.col("first_later"), 3)
-    )
-    bits = {"parsed": 2, "long_enough": 1, "rating_ok": 0}
-
-    def flag_of(packed: str, name: str):
-        return F.shiftright(F.col(packed), bits[name]).bitwiseAND(F.lit(1))
-
+    heads = per_file.withColumn("pgn", F.when(F.col("head.row") == F.shiftright("first", 3), F.col("head.pgn")))
+    counted = ("records", "newlines", "last_open", "first", *_FLAGS)
+    files = classify_records(heads.withColumn("_known", F.col("pgn").isNotNull()).fillna("", ["pgn"]), keep=(*counted, "_known"))
     corrected = [
-        (F.col(f) + F.when(fix, flag_of("first_as_is", f) - flag_of("first_later", f)).otherwise(F.lit(0))).alias(f)
-        for f in _FLAGS
+        (F.col(f) + F.when(F.col("_known"), _flag(_packed_flags(), f) - _flag(F.col("first"), f)).otherwise(F.lit(0))).alias(f) for f in _FLAGS
     ]
     lines = F.col("newlines") + F.col("records") - 1 + F.col("last_open").bitwiseAND(F.lit(1))
-    files = per_file.select(lines.alias("lines"), "records", *corrected)
+    files = files.select(lines.alias("lines"), "records", *corrected)
     totals = files.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),

@@ -107,6 +107,52 @@ def late_landed_records(records: DataFrame, days: int = 30) -> DataFrame:
     return one_per_record(late)
 
 
+# Each traced tag with the column it is stored in, and the column that holds it as written.
+TRACED = {
+    "Event": ("Event", "Event"),
+    "UTCDate": ("UTC_Date", "UTC_Date"),
+    "UTCTime": ("UTC_Time", "UTC_Time"),
+    "TimeControl": ("Time_Control", "_time_control"),
+    "White": ("White_Player", "White_Player"),
+    "Black": ("Black_Player", "Black_Player"),
+    "WhiteElo": ("White_Elo", "_white_elo"),
+    "BlackElo": ("Black_Elo", "_black_elo"),
+    "Result": ("Result", "Result"),
+    "ECO": ("ECO", "ECO"),
+    "Round": ("Round", "Round"),
+}
+
+
+def trace_records(records: DataFrame) -> DataFrame:
+    """``record_id, field, archive, raw, value, status``: what each record said in each field and what became of it.
+
+    Every distinct record has one row per field, dropped records too. ``raw`` is the
+    tag as written, ``value`` what the game table stores, both null where there is none;
+    ``status`` is ``kept`` or the reason for which the record was dropped.
+    """
+    classified = classify_records(records, keep=("record_id", "archive"), raw_values=True)
+    fields = [
+        F.struct(F.lit(field).alias("field"), F.col(raw).alias("raw"), F.col(stored).cast("string").alias("value"))
+        for field, (stored, raw) in TRACED.items()
+    ]
+    traced = one_per_record(classified.select("record_id", "archive", "status", F.array(*fields).alias("fields")))
+    return traced.select("record_id", "archive", "status", F.inline("fields")).select(
+        "record_id", "field", "archive", "raw", "value", "status"
+    )
+
+
+def readable_trace(traced: DataFrame, record_id: int) -> DataFrame:
+    """``text``: the trace of one record as lines to read, its outcome first."""
+    one = traced.where(F.col("record_id") == record_id)
+    shown = [F.coalesce(F.concat(F.lit("'"), name, F.lit("'")), F.lit("nothing")) for name in ("raw", "value")]
+    became = F.when(F.col("raw").eqNullSafe(F.col("value")), F.lit("")).otherwise(F.concat(F.lit(" -> "), shown[1]))
+    line = F.concat(F.rpad("field", 12, " "), shown[0], became)
+    head = F.concat(F.lit("record "), F.col("record_id"), F.lit(" of "), F.col("archive"), F.lit(": "), F.col("status"))
+    return one.groupBy(head.alias("head")).agg(F.sort_array(F.collect_list(line)).alias("lines")).select(
+        F.concat_ws("\n", "head", "lines").alias("text")
+    )
+
+
 # Reference SQL (DuckDB) for the checks above, on the record parse of the curation module.
 
 CURATE_WITH_QUARANTINE_SQL = PARSED_RECORDS_SQL + "SELECT record_id, archive, status FROM statuses"

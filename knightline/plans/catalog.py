@@ -532,3 +532,8 @@ def infer_missing_openings(spark: SparkSession, folder: str) -> DataFrame:
 def opening_effect_on_score(spark: SparkSession, folder: str) -> DataFrame:
     """White's score with each opening, plain and with the players' strengths taken out."""
     return opening_effect.opening_effect_on_score(_games(spark, folder))
+
+
+def trace_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What every record said in each field, what is stored of it, and where the record was dropped."""
+    return studies.trace_records(_records(spark, folder))

@@ -8,9 +8,11 @@ again derive their progress from what they have committed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,13 @@ from pyspark.sql import types as T
 from knightline.operators import archives, curate, funnel, lookup, plies, reconcile, trim
 from knightline.operators.export import pgn_text
 from knightline.schema import STORED_COLUMNS
-from knightline.session import checkpointed, written_copy
+from knightline.session import broadcast_if_small, checkpointed, written_copy
 from knightline.functions.text import newline_count
 from knightline.sources import archive_text, store
 from knightline.sources.documents import DEFAULT_WRITERS, publish_documents
 
+logger = logging.getLogger(__name__)
+
 ARCHIVE_KEY = T.StructType([T.StructField("archive", T.StringType()), T.StructField("seq", T.LongType())])
 RECORD_KEY = T.StructType([T.StructField("record_id", T.LongType())])
 # Small tables counted before a join are broadcast up to this many rows.
@@ -56,18 +60,17 @@ def publish_and_read(games: DataFrame, target: str, writers: int = DEFAULT_WRITE
     return games.sparkSession.read.text(target).select(F.col("value").alias("document"))
 
 
-def curate_with_funnel(records: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Observation]:
-    """Classified records filtered to kept games, observing the funnel counts as they pass.
+def curate_with_funnel(records: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Callable[[], dict]]:
+    """Classified records filtered to kept games, and the funnel counts, observed as they pass.
 
     ``records`` must carry ``pgn`` and ``_newlines`` (the lines the record
-    adds to its file). The counts arrive in the returned observation once an
-    action has run.
+    adds to its file). The returned function gives the counts once an action has
+    run. Spark loses them if no game was kept at all; then the records are counted again.
     """
     obs = Observation("curation_funnel")
     classified = curate.classify_records(records, keep=[*keep, "_newlines"])
     s = F.col("status")
-    observed = classified.observe(
-        obs,
+    counts = (
         F.coalesce(F.sum("_newlines"), F.lit(0)).alias("lines"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(s != "incomplete").alias("parsed"),
@@ -76,8 +79,15 @@ def curate_with_funnel(records: DataFrame, keep: Sequence[str]) -> tuple[DataFra
         F.count_if(s == "kept").alias("rating_ok"),
         F.count_if(s == "kept").alias("final"),
     )
-    kept = curate.add_year_month(observed.filter(s == "kept")).select(*keep, *STORED_COLUMNS)
-    return kept, obs
+    kept = curate.add_year_month(classified.observe(obs, *counts).filter(s == "kept")).select(*keep, *STORED_COLUMNS)
+
+    def observed() -> dict:
+        try:
+            return obs.get
+        except Py4JJavaError:
+            return classified.agg(*counts).first().asDict()
+
+    return kept, observed
 
 
 def _line_count(pgn: Column) -> Column:
@@ -87,30 +97,45 @@ def _line_count(pgn: Column) -> Column:
     return newlines + F.when(open_end, 1).otherwise(0)
 
 
-def save_funnel(spark: SparkSession, obs: Observation, path: str) -> DataFrame:
-    """Write the observed funnel counts as a seven-row table and return it."""
-    counts = obs.get
+def save_funnel(spark: SparkSession, counts: dict, path: str) -> DataFrame:
+    """Write the funnel counts as a seven-row table and return it."""
     row = spark.createDataFrame([{name: int(counts.get(name) or 0) for name in funnel.STAGES}])
     rows = funnel.funnel_rows(row)
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def curate_archives(spark: SparkSession, root: str, store_path: str, funnel_path: str | None = None) -> DataFrame:
+def curate_archives(
+    spark: SparkSession, root: str, store_path: str, funnel_path: str | None = None, left_out: DataFrame | None = None
+) -> DataFrame:
     """The processing job: split every archive file under ``root``, curate, append to the store.
 
     Rows are identified by ``archive`` and ``seq``. The seven funnel counts
     are observed during the write, without a second pass, and saved to
-    ``funnel_path`` when given. Returns the stored table as read back.
+    ``funnel_path`` when given. Archives in ``left_out`` (``archive``, read from a
+    written table) are skipped. Returns the stored table as read back.
     """
-    recs = archive_text.split_games(spark, root).withColumn("_newlines", _line_count(F.col("pgn")))
-    kept, obs = curate_with_funnel(recs, ("archive", "seq"))
+    recs = archive_text.split_games(spark, root)
+    if left_out is not None and not left_out.isEmpty():
+        recs = recs.join(broadcast_if_small(left_out.select("archive")), "archive", "left_anti")
+    recs = recs.withColumn("_newlines", _line_count(F.col("pgn")))
+    kept, counts = curate_with_funnel(recs, ("archive", "seq"))
     store.write_games(kept, store_path, "append")
     if funnel_path:
-        save_funnel(spark, obs, funnel_path)
+        save_funnel(spark, counts(), funnel_path)
     return store.read_games(spark, store_path, ARCHIVE_KEY)
 
 
+def curate_readable_archives(spark: SparkSession, root: str, store_path: str, funnel_path: str | None = None) -> DataFrame:
+    """Curate the archives that are valid UTF-8, warn of each of the others, and report on all of them."""
+    report = written_copy(archive_text.report_undecodable_archives(spark, root), "archive-encodings")
+    undecodable = report.where("not readable")
+    for row in undecodable.toLocalIterator():
+        logger.warning("%s is not valid UTF-8: see line %d", row["archive"], row["bad_line"])
+    curate_archives(spark, root, store_path, funnel_path, left_out=undecodable)
+    return report
+
+
 def curate_quarantine(records: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
     """Write kept games to the store and every rejected record, with reason and text, to quarantine.
 
@@ -228,8 +253,7 @@ def land_planned(
     others = _split_files(spark, disk_root, [archive for own, archive in found if own not in replaced])
     if _exists(spark, raw_path):
         there = read_raw_records(spark, raw_path).join(planned, "archive", "left_semi").select("archive", "seq")
-        there = checkpointed(there)
-        others = others.join(there, ["archive", "seq"], "left_anti")
+        others = without_landed(others, written_copy(there, "landed-before"))
     others.write.mode("append").partitionBy("source").parquet(raw_path)
     previous = log.groupBy("archive").agg(F.max("attempt").alias("_prev"))
     entries = planned.join(previous, "archive", "left").select(
@@ -243,6 +267,18 @@ def land_planned(
     return plan
 
 
+def without_landed(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """``records`` without those that a stopped run has landed (``archive, seq``, read from a written table).
+
+    Usually there are none, and the records pass as they are; a few are broadcast. So new
+    text is shuffled only after a run that stopped with much of its work done.
+    """
+    count = landed.count()
+    if not count:
+        return records
+    return records.join(F.broadcast(landed) if count <= BROADCAST_ROWS else landed, ["archive", "seq"], "left_anti")
+
+
 def _split_files(spark: SparkSession, disk_root: str, archives_found: list[str]) -> DataFrame:
     """Records of the given archive files, relative to ``disk_root``; empty when none."""
     if not archives_found:
@@ -293,9 +329,9 @@ def ingest_curate_publish(
     store_path, docs_path = f"{work}/games", f"{work}/documents"
     land_archives(spark, listings, log, sources, disk_root, raw_path, log_path)
     landed = read_raw_records(spark, raw_path).withColumn("_newlines", _line_count(F.col("pgn")))
-    kept, obs = curate_with_funnel(landed, ("archive", "seq"))
+    kept, counts = curate_with_funnel(landed, ("archive", "seq"))
     store.write_games(kept, store_path, "append")
-    save_funnel(spark, obs, f"{work}/funnel")
+    save_funnel(spark, counts(), f"{work}/funnel")
     written = store.read_games(spark, store_path, ARCHIVE_KEY)
     publish_documents(written.select(*STORED_COLUMNS), docs_path)
     return written

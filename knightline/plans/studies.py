@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from knightline.operators import missing_openings, positions
+from knightline.operators import missing_openings, positions, records
 from knightline.session import written_copy
 from knightline.sources import store
 
+logger = logging.getLogger(__name__)
+
 
 def fill_missing_openings(games: DataFrame, path: str, min_games: int = 10) -> DataFrame:
     """Infer the opening of every game without a code, and write the games with their openings filled in.
@@ -28,3 +33,16 @@ def count_positions(games: DataFrame, path: str) -> DataFrame:
     replayed = written_copy(positions.replay_games(games), "replayed-games")
     positions.unplayable_moves(replayed).write.parquet(path)
     return positions.positions_reached(replayed)
+
+
+def trace_records(landed: DataFrame, shown: int | None = None) -> DataFrame:
+    """Trace every record through curation, and log the trace of record ``shown`` to be read.
+
+    Without ``shown`` the record with the smallest id among the dropped ones is logged.
+    """
+    traced = written_copy(records.trace_records(landed), "record-traces")
+    if shown is None:
+        shown = traced.where("status <> 'kept'").agg(F.min("record_id")).first()[0]
+    for row in records.readable_trace(traced, shown).collect() if shown is not None else ():
+        logger.info(row["text"])
+    return traced

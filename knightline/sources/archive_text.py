@@ -140,3 +140,28 @@ def split_games(spark: SparkSession, root: str) -> DataFrame:
     ordered = with_file_order(raw, "seq")
     pgn = record_text(F.col("seq"), F.col("value"), F.col("_last"))
     return ordered.select("archive", "source", "seq", pgn.alias("pgn"))
+
+
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """``archive, source, bytes`` of every ``.pgn`` file under ``root`` that is not empty; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.pgn").load(root)
+    archive = _relative_archive(spark, root)
+    return files.select(archive.alias("archive"), F.get(F.split(archive, "/"), 0).alias("source"), F.col("length").alias("bytes"))
+
+
+def report_undecodable_archives(spark: SparkSession, root: str) -> DataFrame:
+    """``archive, source, bytes, readable, bad_line``: whether every ``.pgn`` file under ``root`` is valid UTF-8.
+
+    Empty files are not listed. ``bad_line`` is the first line, counted from 1, that is not; null for a readable file.
+    A line feed is never part of another character, so lines can be judged one by one,
+    wherever the file is split.
+    """
+    lines = read_positioned(spark, root, "\n")
+    wrong = F.when(~F.is_valid_utf8("value"), F.col("_pos"))
+    splits = lines.groupBy("archive", "_block").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"), F.min(wrong).alias("wrong"))
+    earlier = Window.partitionBy("archive").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    line = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.col("wrong") - F.col("first") + 1
+    found = splits.select("archive", line.alias("line")).groupBy("archive").agg(F.min("line").alias("bad_line"))
+    return list_archives(spark, root).join(found, "archive", "left").select(
+        "archive", "source", "bytes", F.col("bad_line").isNull().alias("readable"), "bad_line"
+    )
