@@ -93,6 +93,31 @@ TEMPLATES = {
     "All-rights-reserved": ("All rights reserved.",),
 }
 
+# How licences are called in passing.
+CALLED = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache 2.0",),
+    "GPL-3.0": ("GPLv3", "GPL v3"),
+    "GPL-2.0": ("GPLv2", "GPL v2"),
+    "LGPL-2.1": ("LGPLv2.1",),
+    "LGPL-3.0": ("LGPLv3",),
+    "AGPL-3.0": ("AGPLv3",),
+    "MPL-2.0": ("MPL 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause",),
+    "BSD-3-Clause": ("BSD 3-Clause",),
+    "ISC": ("ISC",),
+}
+PHRASES = ("Licensed under the {}.", "Licensed under the {} license.", "Released under the {} license.", "The {} License ({}).")
+
+
+def with_short_forms(templates: Mapping[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """``templates`` with the SPDX line of every licence and the usual phrases around its short names."""
+    short = {
+        name: [f"SPDX-License-Identifier: {name}", *(phrase.format(called, called) for called in CALLED[name] for phrase in PHRASES)]
+        for name in templates.keys() & CALLED.keys()
+    }
+    return {name: (*texts, *(text for text in short.get(name, ()) if text not in texts)) for name, texts in templates.items()}
+
 
 def pairs(words: list[str]) -> Counter:
     """Neighbouring words of a text with their counts."""
@@ -108,7 +133,7 @@ class NoticeFinder:
     """Templates sorted by size, so that only those of a similar size are compared."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST_DICE) -> None:
-        made = [(name, pairs(words_of(text))) for name, texts in templates.items() for text in texts]
+        made = [(name, pairs(words_of(text))) for name, texts in with_short_forms(templates).items() for text in texts]
         self.templates = sorted(((own.total(), name, own) for name, own in made), key=lambda t: t[:2])
         self.known: dict[tuple[str, str], list[int]] = defaultdict(list)
         for number, (_, _, own) in enumerate(self.templates):
@@ -199,10 +224,12 @@ class NoticeFinder:
         """Every line that is a licence notice, and every longer run of lines that make up one.
 
         Only neighbouring lines that each share a word pair with some template, or
-        hold a word at most, are joined.
+        hold one word, are joined. Lines without words stand between them unnoticed.
         """
         run: list[tuple[int, list[str]]] = []
         for number, words in enumerate(lines):
+            if not words:
+                continue
             if any(pair in self.known for pair in zip(words, words[1:])) or run and len(words) < 2:
                 run.append((number, words))
             elif run:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import fnmatch
 import math
 import random
+import time
 import re
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from knightline.llm import loss_difference, personal_data, url_globs
-from knightline.llm.licence_notices import TEMPLATES, NoticeFinder
+from knightline.llm.licence_notices import TEMPLATES, NoticeFinder, pairs, words_of
 from tests.llm.rows import sentence
 
 RULES = [("net/", "block"), ("example.net/en/", "allow")]
@@ -120,6 +121,52 @@ def test_licence_notices_inside_other_text():
     assert not names(f"{sentence(5, 30)} this work is licensed under the terms of the house {sentence(6, 30)}")
 
 
+def test_short_forms_of_licence_notices():
+    finder = NoticeFinder()
+    forms = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "Licensed under the MIT license": "MIT",
+        "The MIT License (MIT)": "MIT",
+        "Licensed under the GPLv3": "GPL-3.0",
+        "released under the Apache 2.0 license": "Apache-2.0",
+    }
+    for text, name in forms.items():
+        assert [n["licence"] for n in finder.notices(text)] == [name], text
+        assert [n["licence"] for n in finder.notices(f"{sentence(1, 40)} {text} {sentence(2, 40)}")] == [name], text
+
+
+def test_blank_lines_after_a_notice_take_no_time():
+    text = "Released under the MIT License.\n" + "\n" * 100_000 + "All rights reserved."
+    start = time.perf_counter()
+    found = [(n["licence"], n["first_line"], n["last_line"]) for n in NoticeFinder().notices(text)]
+    assert found == [("MIT", 0, 0), ("All-rights-reserved", 100_001, 100_001)]
+    assert time.perf_counter() - start < 2
+
+
+def test_licence_notices_match_a_search_of_all_windows():
+    templates = {"long": ("the work may be used and shared by anyone who keeps this notice with it",), "short": ("all rights are reserved",)}
+    finder, rnd = NoticeFinder(templates), random.Random(8)
+    made = [pairs(words_of(text)) for texts in templates.values() for text in texts]
+
+    def in_a_window(words):
+        """Whether any window of words reaches the coefficient with a template, counted as at least as long as that."""
+        windows = [pairs(words[a:b]) for a in range(len(words)) for b in range(a + 2, len(words) + 1)]
+        return any(2 * (w & t).total() / (max(w.total(), t.total()) + t.total()) >= 0.8 for w in windows for t in made)
+
+    outcomes = set()
+    for _ in range(300):
+        words = words_of(rnd.choice([text for texts in templates.values() for text in texts]))
+        for _ in range(rnd.randint(0, 3)):
+            at = rnd.randrange(len(words))
+            words[at : at + rnd.randint(0, 1)] = rnd.choices(["new", "the", "rights"], k=rnd.randint(0, 2))
+            words = words or ["x"]
+        words = sentence(rnd.randint(0, 9), 5).split() + words + sentence(rnd.randint(0, 9), 5).split()
+        outcomes.add(in_a_window(words))
+        assert bool(list(finder.notices(" ".join(words)))) == in_a_window(words), words
+    assert outcomes == {True, False}
+
+
 def test_documents_like_the_target_score_lower(spark):
     # Two made-up languages; half of the first are named as the target.
     rows = [(k, " ".join(random.Random(k).choices(("la", "mi", "so") if k % 2 else ("do", "re", "fa"), k=80))) for k in range(200)]
