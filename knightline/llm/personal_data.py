@@ -41,11 +41,11 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _PROPOSALS = {
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,}+"),
-    "account": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?[0-9]){6,40}"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+"),
+    "account": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?[0-9]){6,}+"),
 }
 _CREDENTIAL = re.compile(r"(?i)(?:token|secret|passw|api.?key|access.?key|credential)[^\n]{0,12}[=:]\W{0,4}$")
-_HOLDER = re.compile(r"(?i)(?:account|iban|passport|licen[cs]e no|ssn|social security|tax id)[^\n]{0,12}$")
+_HOLDER = re.compile(r"(?i)(?<![a-z])(?:account|iban|passport|licen[cs]e no|ssn|social security|tax id)[^\n]{0,12}$")
 CONTEXT_CHARS = 32
 
 MOST_WRONG = 0.05
@@ -98,10 +98,12 @@ def base_spans(text: str) -> list[Span]:
 
 
 def proposals(text: str, taken: list[Span]) -> list[Span]:
-    """Loose candidates outside the spans in ``taken``; they may overlap each other."""
-    if not _DIGIT.search(text):
-        return []
+    """Loose candidates outside the spans in ``taken``; they may overlap each other.
+
+    A run without a digit is usually a word, so it is proposed only if the words before it name it.
+    """
     found = [(kind, *m.span()) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text)]
+    found = [span for span in found if _DIGIT.search(text, span[1], span[2]) or is_named(text, span)]
     blocked = sorted((start, end) for _, start, end in taken)
     starts, ends = [s for s, _ in blocked], np.maximum.accumulate([e for _, e in blocked] or [0])
     before = np.searchsorted(starts, [end for _, _, end in found])
@@ -109,7 +111,7 @@ def proposals(text: str, taken: list[Span]) -> list[Span]:
 
 
 def describe(text: str, span: Span) -> list[float]:
-    """Format and context of one proposal."""
+    """Format and context of one proposal; the words that name some of them are left out, so that the others are found."""
     kind, start, end = span
     own, before, after = text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + 2]
     size = len(own)
@@ -125,7 +127,6 @@ def describe(text: str, span: Span) -> list[float]:
         sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:])) / size,
         float(before[-1:] in ('"', "'") and after[:1] == before[-1:]),
         float(before.rstrip("\"' ")[-1:] in ("=", ":")),
-        float(bool(_HOLDER.search(before))),
     ]
 
 

@@ -88,6 +88,30 @@ def test_a_long_secret_is_covered_whole():
     assert personal_data.proposals(f'token = "{key}"', [])[0] == ("secret", 9, 3009)
 
 
+def test_letters_and_long_numbers_are_covered_whole():
+    # Made up for the test.
+    for text, span in [
+        (f'token = "{"abcdefgh" * 6}7xyz"', ("secret", 9, 61)),
+        (f"password: {'q' * 32}", ("secret", 10, 42)),
+        (f"account {'1234567890' * 6}", ("account", 8, 68)),
+    ]:
+        assert span in personal_data.proposals(text, []), text
+    assert personal_data.proposals("an internationalisation/localisation question", []) == []
+
+
+def test_trees_find_secrets_that_nothing_names(spark):
+    # Made up for the test: the model sees named secrets and plain numbers, then secrets without the naming word.
+    rnd = random.Random(4)
+    rows = [(k, f'{sentence(k, 9)} token = "{"".join(rnd.choices("0123456789abcdef", k=40))}" {sentence(k, 5)}') for k in range(200)]
+    rows += [(k, f"{sentence(k, 9)} {10_000_000 + k} {sentence(k, 5)}") for k in range(200, 400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = personal_data.fit_span_model(docs)
+    unnamed = [text.replace("token", "value") for _, text in rows]
+    found = [model.select(text, []) for text in unnamed]
+    assert sum(len(spans) == 1 and spans[0][2] - spans[0][1] == 40 for spans in found[:200]) >= 180
+    assert not any(found[200:])
+
+
 def test_a_named_number_is_found_however_rare(spark):
     # Made up for the test: one passport number among many plain ones.
     rows = [(k, f"{sentence(k, 9)} {'passport ' if k == 77 else ''}{10_000_000 + k} {sentence(k, 5)}") for k in range(200)]
