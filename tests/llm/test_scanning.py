@@ -103,7 +103,7 @@ def test_trees_find_secrets_that_nothing_names(spark):
     # Made up for the test: the model sees named secrets and plain numbers, then secrets without the naming word.
     rnd = random.Random(4)
     rows = [(k, f'{sentence(k, 9)} token = "{"".join(rnd.choices("0123456789abcdef", k=40))}" {sentence(k, 5)}') for k in range(200)]
-    rows += [(k, f"{sentence(k, 9)} {10_000_000 + k} {sentence(k, 5)}") for k in range(200, 400)]
+    rows += [(k, f"{sentence(k, 9)} {10_000_000 + k} {sentence(k, 5)}".replace("ssn", "s")) for k in range(200, 400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     model = personal_data.fit_span_model(docs)
     unnamed = [text.replace("token", "value") for _, text in rows]
