@@ -20,6 +20,7 @@ from knightline.operators import (
     lookup,
     opening_effect,
     openings,
+    player_games,
     players,
     plies,
     pools,
@@ -537,3 +538,31 @@ def opening_effect_on_score(spark: SparkSession, folder: str) -> DataFrame:
 def trace_records(spark: SparkSession, folder: str) -> DataFrame:
     """What every record said in each field, what is stored of it, and where the record was dropped."""
     return studies.trace_records(_records(spark, folder))
+
+
+# Players ------------------------------------------------------------------------
+
+
+def rating_at_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Both ratings of every curated game, a missing one taken from the player's latest earlier game."""
+    return studies.fill_missing_ratings(curate.curate_games(_records(spark, folder), date_fallback=True), scratch_path(spark, "rated-games"))
+
+
+def player_lookup_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored games once per player, written for lookups by name."""
+    return studies.build_player_lookup(_games(spark, folder), scratch_path(spark, "player-lookup"))
+
+
+def online_playing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's sittings of online play, with the results early and late in each."""
+    return player_games.online_playing_sessions(_games(spark, folder))
+
+
+def opponent_preparation(spark: SparkSession, folder: str) -> DataFrame:
+    """What every player plays with each colour, and with what success."""
+    return player_games.opponent_preparation(_games(spark, folder))
+
+
+def repertoire_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders in which many players take up openings."""
+    return player_games.repertoire_sequences(_games(spark, folder))

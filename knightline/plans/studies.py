@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knightline.operators import missing_openings, positions, records
+from knightline.operators.earlier_ratings import rating_at_game
 from knightline.session import written_copy
-from knightline.sources import store
+from knightline.sources import player_lookup, store
 
 logger = logging.getLogger(__name__)
 
@@ -46,3 +47,19 @@ def trace_records(landed: DataFrame, shown: int | None = None) -> DataFrame:
     for row in records.readable_trace(traced, shown).collect() if shown is not None else ():
         logger.info(row["text"])
     return traced
+
+
+def fill_missing_ratings(games: DataFrame, path: str) -> DataFrame:
+    """Find earlier ratings for games that lack one, and write the games with them filled in to ``path``."""
+    games = written_copy(games, "curated-games")
+    found = written_copy(rating_at_game(games), "ratings-at-games")
+    ratings = found.select("record_id", "white_rating", "black_rating")
+    filled = games.join(ratings, "record_id").withColumns({"White_Elo": F.col("white_rating"), "Black_Elo": F.col("black_rating")})
+    store.write_games(filled.select(*games.columns), path)
+    return found
+
+
+def build_player_lookup(games: DataFrame, path: str) -> DataFrame:
+    """Write the table for lookups by player, and return it as read back."""
+    player_lookup.write_player_lookup(games, path)
+    return player_lookup.read_player_lookup(games.sparkSession, path)
