@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knightline.functions.dates import game_day
@@ -29,26 +29,31 @@ def player_rating_history(games: DataFrame) -> DataFrame:
     return months.withColumn("change", F.col("rating").cast("bigint") - before)
 
 
-def event_standings(games: DataFrame) -> DataFrame:
-    """Games, points and place of every player of every tournament.
+def in_tournament() -> Column:
+    """True for decided and drawn games of a tournament between two different players."""
+    in_round = (F.col("Event") != "") & ~F.col("Round").isin(*NO_ROUND)
+    return F.col("Result").isin(*RESULTS) & in_round & (F.col("White_Player") != F.col("Black_Player"))
 
-    Places come from the number of players on each score, so a tournament with
-    very many players is never ranked in one task.
-    """
-    played = distinct_games(games).filter(
-        F.col("Result").isin(*RESULTS)
-        & (F.col("Event") != "")
-        & ~F.col("Round").isin(*NO_ROUND)
-        & (F.col("White_Player") != F.col("Black_Player"))
-    )
+
+def event_standings(games: DataFrame) -> DataFrame:
+    """Games, points and place of every player of every tournament."""
     sides = F.array(
         F.struct(F.col("White_Player").alias("player"), white_score().alias("score")),
         F.struct(F.col("Black_Player").alias("player"), (1 - white_score()).alias("score")),
     )
-    listed = played.select("Event", F.inline(sides)).filter(F.col("player") != "")
+    listed = distinct_games(games).filter(in_tournament()).select("Event", F.inline(sides)).filter(F.col("player") != "")
     totals = listed.groupBy("Event", "player").agg(
         F.count(F.lit(1)).cast("bigint").alias("games"), F.sum("score").alias("points")
     )
+    return with_places(totals)
+
+
+def with_places(totals: DataFrame) -> DataFrame:
+    """``Event, player, games, points`` with each player's place.
+
+    Places come from the number of players on each score, so a tournament with
+    very many players is never ranked in one task.
+    """
     above = Window.partitionBy("Event").orderBy(F.col("points").desc()).rowsBetween(Window.unboundedPreceding, -1)
     scores = totals.groupBy("Event", "points").agg(F.count(F.lit(1)).alias("_players"))
     places = scores.select("Event", "points", (F.coalesce(F.sum("_players").over(above), F.lit(0)) + 1).cast("int").alias("place"))

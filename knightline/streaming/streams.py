@@ -39,7 +39,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, spark: SparkSession) -> None:
+def run_available(writer, spark: SparkSession) -> None:
     """Run until the available input is processed, with state kept on disk rather than in executor memory.
 
     A stream that already has a checkpoint keeps the state store it began with.
@@ -92,7 +92,7 @@ def stream_curate_records(
         .partitionBy("year", "month")
         .outputMode("append")
     )
-    _run(writer, spark)
+    run_available(writer, spark)
     return store.read_games(spark, store_path, RECORD_KEY)
 
 
@@ -117,7 +117,7 @@ def stream_daily_game_counts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
 
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert), spark)
+    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert), spark)
     return latest_counts(spark, out_path)
 
 
@@ -153,7 +153,7 @@ def stream_funnel_counts(
     def snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
 
-    _run(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot), spark)
+    run_available(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot), spark)
     schema = "records bigint, parsed bigint, typed bigint, long_enough bigint, rating_ok bigint, batch_id bigint"
     log = read_or_empty(spark, out_path, schema)
     last = log.orderBy(F.col("batch_id").desc()).limit(1)
@@ -186,7 +186,7 @@ def stream_land_new_archives(
         new = _first_listings(batch).join(ok, "archive", "left_anti").join(attempted(), "archive", "left_anti")
         jobs.land_planned(spark, new, [], log, disk_root, raw_path, log_path)
 
-    _run(listing_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), spark)
+    run_available(listing_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), spark)
     return _first_listings(read_or_empty(spark, source, LISTING_SCHEMA)).join(attempted(), "archive", "left_semi")
 
 
