@@ -24,6 +24,7 @@ from knightline.llm.texts import as_bytes, map_texts
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+# Ids of so many stretches are kept for the next texts, each of at most ``SHORT_CHARS``: some 200 MB.
 REMEMBERED = 800_000
 SHORT_CHARS = 64
 
@@ -170,7 +171,10 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, set().union(*split)
         self.known |= self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in split]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in split]
+        for long in [stretch for stretch in new if len(stretch) > SHORT_CHARS]:
+            del self.known[long]
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of ``ids``, without the leading space that encoding added."""

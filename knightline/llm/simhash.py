@@ -31,6 +31,8 @@ TILE_ROWS = 4096
 # Neighbouring small bands are compared together up to this many rows.
 BLOCK_ROWS = 512
 QUERIES_AT_ONCE = 128
+# Up to so many distinct fingerprints the fewest bands are used.
+FEW_PRINTS = 10**8
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -194,15 +196,19 @@ def near_duplicates(
 
     ``component_id`` is the smallest id reachable over links, the row's own
     included. Texts without words, null ones too, share the fingerprint zero and
-    are linked like any other. Rows with a null id link nothing by themselves but
-    take the component of their fingerprint, null if no row with an id has it.
+    are linked like any other. Rows with a null id link others as well; their component
+    is null only if no row in it has an id. Many fingerprints are compared in more
+    ``bands`` than few, with the same result.
     """
     prints = written_copy(fingerprints(docs, words_per_shingle, id_col, text_col), "simhash")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").cast("bigint").alias("name")).where("name is not null")
-    distinct = written_copy(distinct, "distinct-simhash")
-    roots = components(near_links(distinct, radius, bands))
-    group = distinct.join(roots, distinct["name"] == roots["node"], "left")
-    group = written_copy(group.select("bits", F.coalesce("root", "name").alias("component_id")), "simhash-groups")
-    return prints.join(group, "bits", "left").select(
+    distinct = written_copy(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-simhash")
+    if bands is None:
+        bands = radius + (1 if distinct.count() <= FEW_PRINTS else 4)
+    roots = components(near_links(distinct.select("bits", F.col("bits").alias("name")), radius, bands))
+    group = distinct.join(roots, distinct["bits"] == roots["node"], "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
+    group = written_copy(group, "simhash-groups")
+    least = group.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = written_copy(group.join(least, "root").select("bits", "component_id"), "simhash-components")
+    return prints.join(named, "bits", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )

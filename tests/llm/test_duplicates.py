@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -97,3 +98,25 @@ def test_components_of_a_long_chain_and_a_loop(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert found == {k: 0 for k in range(1, 61)} | {101: 100, 102: 100}
+
+
+@pytest.mark.parametrize("bands", [None, 5, 8])
+def test_components_match_all_pairs_with_odd_ids(spark, bands):
+    rnd = random.Random(12)
+    rows = []
+    for k in range(60):
+        words = sentence(k // 6, 900).split()
+        for _ in range(k % 6):
+            words[rnd.randrange(900)] = rnd.choice(["one", "two"])
+        rows.append((rnd.choice([None, k, k, k, 7]), " ".join(words)))
+    rows += [(90, ""), (None, None), (91, "  ")]
+    prints = [simhash.simhash((text or "").encode(), 4) for _, text in rows]
+    label = _linked(np.array(prints, np.uint64), 4).tolist()
+    least = {}
+    for (doc_id, _), group in zip(rows, label):
+        if doc_id is not None:
+            least[group] = min(least.get(group, doc_id), doc_id)
+    expected = sorted(((doc_id, f"{bits:016x}", least.get(group)) for (doc_id, _), bits, group in zip(rows, prints, label)), key=repr)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, simhash.near_duplicates(docs, 4, 4, bands).collect()), key=repr) == expected
+    assert len(set(label)) < len(rows) - 10

@@ -55,3 +55,12 @@ def test_documents_round_trip(spark):
     back = sorted(map(tuple, decode_documents(encoded, vocabulary).collect()))
     assert back == sorted((row["doc_id"], row["text"] or "") for row in docs.collect())
     assert np.all([row["n_ids"] > 0 for row in encoded.collect() if row["doc_id"] < 12])
+
+
+def test_long_stretches_are_not_remembered(monkeypatch):
+    encoder, rnd = Encoder(load_vocabulary()), random.Random(6)
+    texts = [" ".join("".join(rnd.choices("日本語の文章です", k=length)) for length in (5, 300, 9000)).encode() for _ in range(6)]
+    once = [encoder([text])[0].tolist() for text in texts]
+    assert 0 < sum(map(len, encoder.known)) <= 6 * 64 and max(map(len, encoder.known)) <= 64
+    assert [ids.tolist() for ids in encoder(texts)] == once
+    assert [encoder.decode(np.array(ids)) for ids in once] == texts
