@@ -391,20 +391,30 @@ def curate_archives_resumable(
     archives_per_commit: int = 64,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Curate archive files in commits of ``archives_per_commit`` files; safe to stop at any point and restart.
-
-    An archive counts as finished once it is listed in the progress table beside
-    the store, which is written after its games. A restart works on all others
-    again and appends only the games that are not stored yet, so none is lost or
-    stored twice. ``stop_after`` ends the run after that many commits.
+    """Curate archive files in commits; safe to stop at any point and restart.
+
+    The first commit takes ``archives_per_commit`` files and each further one twice as
+    many as the one before, so that any number of archives needs few commits, and a stop
+    costs little more work than the run had finished. An archive counts as finished once it is listed in
+    the progress table beside the store, which is written after its games. A restart works
+    on all others again and appends only the games that are not stored yet, so none is lost
+    or stored twice. ``stop_after`` ends the run after that many commits.
     """
     progress = _progress_path(store_path)
-    todo = sorted(r["archive"] for r in disk_files(spark, root).join(_read_progress(spark, progress), "archive", "left_anti").collect())
-    commits = [todo[i : i + archives_per_commit] for i in range(0, len(todo), archives_per_commit)]
-    for batch in commits[:stop_after]:
-        recs = _split_files(spark, root, batch)
-        _append_missing(curate.curate_games(recs, keep=("archive", "seq"), dedupe_key=None), store_path, ARCHIVE_KEY)
+    finished = _read_progress(spark, progress)
+    todo = sorted(r["archive"] for r in disk_files(spark, root).join(finished, "archive", "left_anti").collect())
+    # Only a write that was stopped part-way leaves games of unfinished archives behind.
+    left = None
+    if todo and _exists(spark, store_path):
+        stored = store.read_games(spark, store_path, ARCHIVE_KEY).select(*ARCHIVE_KEY.fieldNames())
+        left = written_copy(stored.join(finished, "archive", "left_anti"), "stored-before")
+    start, size, commits = 0, archives_per_commit, 0
+    while start < len(todo) and commits != stop_after:
+        batch = todo[start : start + size]
+        games = curate.curate_games(_split_files(spark, root, batch), keep=("archive", "seq"), dedupe_key=None)
+        store.write_games(games if left is None else without_landed(games, left), store_path, "append")
         spark.createDataFrame([(archive,) for archive in batch], "archive string").write.mode("append").parquet(progress)
+        start, size, commits = start + size, 2 * size, commits + 1
     return store.read_games(spark, store_path, ARCHIVE_KEY)
 
 

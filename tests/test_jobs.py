@@ -155,3 +155,21 @@ def test_jobs_run_from_the_command_line(spark, folder, tmp_path):
     for wrong in (["query", "scratch_path", folder, "x"], ["fly"]):
         with pytest.raises(SystemExit):
             command.main(wrong)
+
+
+def test_many_archives_take_few_commits(spark, tmp_path, monkeypatch):
+    # Made-up archives of one game each.
+    moves = "1. e4 e5 2. Nf3 Nc6 3. Bb5 a6 4. Ba4 Nf6 5. O-O Be7 6. Re1 b5 1-0"
+    names = [f"s/{k:02}.pgn" for k in range(12)]
+    os.makedirs(tmp_path / "raw" / "s")
+    for name in names:
+        (tmp_path / "raw" / name).write_text(f'[Event "{name}"]\n[White "a"]\n[Black "b"]\n[Result "1-0"]\n[TimeControl "300"]\n\n{moves}\n')
+    root, path, commits, write = str(tmp_path / "raw"), str(tmp_path / "games"), [], store.write_games
+    jobs.curate_archives_resumable(spark, root, path, archives_per_commit=1, stop_after=1)
+    # A run stopped before it listed its archives as finished.
+    left = store.read_games(spark, path, jobs.ARCHIVE_KEY).limit(1).collect()[0].asDict() | {"archive": names[5]}
+    write(spark.createDataFrame([left], store.stored_schema(jobs.ARCHIVE_KEY)), path)
+    monkeypatch.setattr(store, "write_games", lambda *args: (commits.append(1), write(*args)))
+    done = jobs.curate_archives_resumable(spark, root, path, archives_per_commit=1)
+    assert sorted((r["archive"], r["seq"]) for r in done.collect()) == [(name, 1) for name in names]
+    assert len(commits) == 4
