@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knightline.operators.openings import RESULTS, distinct_games, has_opening, opening_code, white_score
-from knightline.session import BROADCAST_ROWS, written_copy
+from knightline.session import step_side, written_copy
 
 # Steps after which a fit that has not settled is given up with an error.
 MOST_STEPS = 500
@@ -16,11 +16,9 @@ MOST_STEPS = 500
 UNKNOWN = ["Rating_Type", "is_player", "name"]
 
 
-def _per_unknown(lines: DataFrame, value: Column, for_black: Column) -> DataFrame:
-    """Add up ``value`` for the opening and for White of each line, and ``for_black`` for Black."""
-    sides = ((False, "opening", value), (True, "white", value), (True, "black", for_black))
-    parts = [F.struct(F.lit(kind).alias("is_player"), F.col(name).alias("name"), part.alias("value")) for kind, name, part in sides]
-    return lines.select("Rating_Type", F.inline(F.array(*parts))).groupBy(*UNKNOWN).agg(F.sum("value").alias("value"))
+def _per_side(opening: Column, white: Column, black: Column) -> Column:
+    """One row for the opening of a line, one for White and one for Black."""
+    return F.inline(F.array(opening, white, black))
 
 
 def opening_effect_on_score(games: DataFrame, tolerance: float = 1e-5) -> DataFrame:
@@ -34,26 +32,39 @@ def opening_effect_on_score(games: DataFrame, tolerance: float = 1e-5) -> DataFr
 
     The fit is a least-squares problem with one unknown per opening and player, solved by
     conjugate gradients: every step joins the games, counted per opening and pair of
-    players, with the current direction and adds up per unknown. It ends when the
+    players, with the current direction and adds up per unknown. Openings and players are
+    numbered first, so that the steps carry no names. The fit ends when the
     remaining error is below ``tolerance``, and fails after ``MOST_STEPS`` steps.
     """
     used = distinct_games(games).where(has_opening() & F.col("Result").isin(*RESULTS) & (F.col("White_Player") != F.col("Black_Player")))
     pairs = ["Rating_Type", opening_code().alias("opening"), F.col("White_Player").alias("white"), F.col("Black_Player").alias("black")]
     lines = written_copy(used.groupBy(*pairs).agg(F.count(F.lit(1)).alias("n"), F.sum(white_score()).alias("score")), "opening-results")
     score, n = F.col("score"), F.col("n")
+
+    def side(name: str, sign: int) -> Column:
+        return F.struct(F.lit(name != "opening").alias("is_player"), F.col(name).alias("name"), (sign * score).alias("rest"), n.alias("weight"))
+
+    sums = lines.select("Rating_Type", _per_side(side("opening", 1), side("white", 1), side("black", -1))).groupBy(*UNKNOWN)
     # An unknown weighs as much as it has games, a player one more, which holds the strength near zero.
-    weights = _per_unknown(lines, n, n).select(*UNKNOWN, (F.col("value") + F.col("is_player").cast("int")).alias("weight"))
-    start = _per_unknown(lines, score, -score).withColumnRenamed("value", "rest").join(weights, UNKNOWN)
-    state = written_copy(start.withColumns({"x": F.lit(0.0), "step": F.col("rest") / F.col("weight")}), "opening-fit")
-    small = state.count() <= BROADCAST_ROWS
+    weight = (F.sum("weight") + F.col("is_player").cast("int")).alias("weight")
+    unknowns = written_copy(sums.agg(F.sum("rest").alias("rest"), weight).withColumn("id", F.monotonically_increasing_id()), "opening-unknowns")
+    counts = {r["is_player"]: r["count"] for r in unknowns.groupBy("is_player").count().collect()}
+    sides, numbered = {"opening": False, "white": True, "black": True}, lines
+    for name, kind in sides.items():
+        ids = unknowns.where(F.col("is_player") == kind).select("Rating_Type", F.col("name").alias(name), F.col("id").alias(f"{name}_id"))
+        numbered = numbered.join(ids, ["Rating_Type", name])
+    numbered = written_copy(numbered.select("n", *(F.col(f"{name}_id").alias(name) for name in sides)), "opening-lines")
+    state = unknowns.select("id", "is_player", "weight", F.lit(0.0).alias("x"), "rest", (F.col("rest") / F.col("weight")).alias("step"))
     for _ in range(MOST_STEPS):
-        moved = lines
-        for kind, side in ((False, "opening"), (True, "white"), (True, "black")):
-            steps = state.where(F.col("is_player") == kind).select("Rating_Type", F.col("name").alias(side), F.col("step").alias(f"{side}_step"))
-            moved = moved.join(F.broadcast(steps) if small else steps, ["Rating_Type", side])
+        moved = numbered
+        for name, kind in sides.items():
+            steps = state.where(F.col("is_player") == kind).select(F.col("id").alias(name), F.col("step").alias(f"{name}_step"))
+            moved = moved.join(step_side(steps, counts.get(kind, 0)), name)
         change = n * (F.col("opening_step") + F.col("white_step") - F.col("black_step"))
+        parts = (F.struct(F.col(name).alias("id"), (-change if name == "black" else change).alias("value")) for name in sides)
+        changes = moved.select(_per_side(*parts)).groupBy("id").agg(F.sum("value").alias("value"))
         held = F.col("value") + F.when(F.col("is_player"), F.col("step")).otherwise(0.0)
-        state = written_copy(state.join(_per_unknown(moved, change, -change), UNKNOWN).withColumn("value", held), "opening-fit")
+        state = written_copy(state.hint("merge").join(changes, "id").withColumn("value", held), "opening-fit")
         rest, value, weight = F.col("rest"), F.col("value"), F.col("weight")
         sums = state.agg(
             F.sum(rest * rest / weight), F.sum(rest * value / weight), F.sum(value * value / weight), F.sum(F.col("step") * value)
@@ -64,7 +75,8 @@ def opening_effect_on_score(games: DataFrame, tolerance: float = 1e-5) -> DataFr
         after = max(sums[0] - 2 * along * sums[1] + along * along * sums[2], 0.0)
         new_rest = rest - along * value
         state = state.select(
-            *UNKNOWN,
+            "id",
+            "is_player",
             "weight",
             (F.col("x") + along * F.col("step")).alias("x"),
             new_rest.alias("rest"),
@@ -75,5 +87,6 @@ def opening_effect_on_score(games: DataFrame, tolerance: float = 1e-5) -> DataFr
     else:
         raise ArithmeticError(f"the opening values did not settle in {MOST_STEPS} steps")
     plain = lines.groupBy("Rating_Type", "opening").agg(F.sum("n").alias("games"), (F.sum("score") / F.sum("n")).alias("white_score"))
-    fitted = state.where("not is_player").select("Rating_Type", F.col("name").alias("opening"), F.col("x").alias("adjusted_score"))
+    fitted = state.where("not is_player").join(unknowns.select("id", "Rating_Type", F.col("name").alias("opening")), "id")
+    fitted = fitted.select("Rating_Type", "opening", F.col("x").alias("adjusted_score"))
     return plain.join(fitted, ["Rating_Type", "opening"]).select("Rating_Type", "opening", "games", "white_score", "adjusted_score")

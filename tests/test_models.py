@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from knightline import session
+from knightline.operators.opening_effect import opening_effect_on_score
 from knightline.operators.openings import RESULTS
 from knightline.plans import catalog
 
@@ -84,3 +88,21 @@ def test_dated_games_without_a_year_are_found(spark):
     for g in lost[:3]:
         found = catalog.find_by_players_and_date(spark, folder, g["White_Player"], g["Black_Player"], g["UTC_Date"]).collect()
         assert [(r["White_Player"], r["Black_Player"], r["UTC_Date"]) for r in found] == [(g["White_Player"], g["Black_Player"], g["UTC_Date"])]
+
+
+@pytest.mark.parametrize("fit", [opening_effect_on_score])
+def test_large_fits_send_no_tables_through_the_driver(spark, monkeypatch, fit):
+    """With shuffled joins a fit gives the same values, and asks for no broadcast of what grows with the players."""
+    # Made-up results of four players.
+    rows = [("otb", "abcd"[k % 4], "abcd"[(k // 4) % 4], ("1-0", "0-1", "1/2-1/2")[k % 3], f"B0{k % 2}", k) for k in range(40)]
+    games = spark.createDataFrame(rows, "Rating_Type string, White_Player string, Black_Player string, Result string, ECO string, Move_Count int")
+    games = games.withColumn("Moves", F.array(F.lit("e4")))
+    small = {tuple(r)[:2]: tuple(r)[-1] for r in fit(games).collect()}
+    asked = []
+    monkeypatch.setattr(session, "STEP_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(session.F, "broadcast", lambda df: (asked.append(df.columns), df)[1])
+    large = {tuple(r)[:2]: tuple(r)[-1] for r in fit(games).collect()}
+    assert large == pytest.approx(small) and len(small) in (2, 4)
+    assert all("mean" in columns for columns in asked)
+    joined = spark.range(9).join(session.step_side(spark.range(9), 1), "id")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
