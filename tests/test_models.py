@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from knightline import session
 from knightline.operators.opening_effect import opening_effect_on_score
 from knightline.operators.openings import RESULTS
+from knightline.operators.ratings import player_strength_fit
 from knightline.plans import catalog
 
 SCORES = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}
@@ -90,7 +91,7 @@ def test_dated_games_without_a_year_are_found(spark):
         assert [(r["White_Player"], r["Black_Player"], r["UTC_Date"]) for r in found] == [(g["White_Player"], g["Black_Player"], g["UTC_Date"])]
 
 
-@pytest.mark.parametrize("fit", [opening_effect_on_score])
+@pytest.mark.parametrize("fit", [opening_effect_on_score, player_strength_fit])
 def test_large_fits_send_no_tables_through_the_driver(spark, monkeypatch, fit):
     """With shuffled joins a fit gives the same values, and asks for no broadcast of what grows with the players."""
     # Made-up results of four players.
