@@ -8,6 +8,7 @@ import random
 import time
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from knightline.llm import loss_difference, personal_data, url_globs
 from knightline.llm.licence_notices import TEMPLATES, NoticeFinder, pairs, words_of
+from knightline.session import checkpoint_root
 from tests.llm.rows import sentence
 
 RULES = [("net/", "block"), ("example.net/en/", "allow")]
@@ -220,3 +222,22 @@ def test_losses_come_from_the_exact_counts(spark):
         for row in loss_difference.score_documents(some, models).collect():
             expected = loss(row["doc_id"], 20), loss(row["doc_id"], 60)
             assert (row["target_loss"], row["background_loss"]) == pytest.approx(expected, rel=1e-5)
+
+
+def test_frequent_words_are_counted_exactly_in_several_places(spark, monkeypatch):
+    monkeypatch.setattr(loss_difference, "FREQUENT_USES", 20)
+    monkeypatch.setattr(loss_difference, "PLACE_USES", 2)
+    test_losses_come_from_the_exact_counts(spark)
+
+
+def test_scoring_writes_less_than_the_texts_hold(spark):
+    """No table of word pairs is written, however many different ones there are."""
+    # Made-up words, so that nearly every pair is new.
+    texts = [" ".join(f"{random.Random(k).getrandbits(16) + j:05x}" for j in range(500)) for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+    scored = loss_difference.score_documents(docs, loss_difference.fit_loss_models(docs, docs.where("doc_id < 50")))
+    assert scored.agg(F.sum("n_words")).first()[0] == 100_000
+    written = sum(file.stat().st_size for file in folder.rglob("*") if file.is_file()) - before
+    assert written < sum(map(len, texts)) / 10
