@@ -30,6 +30,8 @@ PAIR_WEIGHT = 8.0
 PART_TEXTS = 2048
 # Uses that one place counts and rates; the average never exceeds it.
 PLACE_USES = 1 << 20
+# Packed uses of a place, at two bytes each, that are unpacked at once; each then takes about a hundred bytes.
+PIECE_BYTES = 1 << 18
 # Tasks that share the places. The number is fixed, as each sends on its own sums of every text.
 TASKS = 128
 # Texts whose sums a task holds, at eight bytes each; beyond that it sends them on early.
@@ -185,7 +187,7 @@ class _Uses:
         self.counted = rows.column("counted").to_numpy(zero_copy_only=False)[self.row]
 
     def count(self, of: np.ndarray, size: int, chosen: np.ndarray) -> np.ndarray:
-        return np.bincount((4 * of + self.group)[chosen & self.counted], minlength=4 * size).reshape(-1, 4)
+        return np.bincount((4 * of + self.group)[chosen & self.counted], minlength=4 * size).reshape(-1, 4).astype(np.int32)
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +196,7 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     order = np.argsort(key)
     key = key[order]
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-    return key[starts], np.add.reduceat(count[order], starts) if len(starts) else count
+    return key[starts], np.add.reduceat(count[order], starts, dtype=np.int64) if len(starts) else count
 
 
 def _by_model(counts: np.ndarray) -> np.ndarray:
@@ -214,7 +216,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
                 yield held
                 held = []
             last = place[start]
-            held.extend(slices(batch.slice(start, stop - start), "uses"))
+            held.extend(slices(batch.slice(start, stop - start), "uses", PIECE_BYTES))
     if held:
         yield held
 

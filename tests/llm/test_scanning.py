@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +242,11 @@ def test_scoring_writes_less_than_the_texts_hold(spark):
     assert scored.agg(F.sum("n_words")).first()[0] == 100_000
     written = sum(file.stat().st_size for file in folder.rglob("*") if file.is_file()) - before
     assert written < sum(map(len, texts)) / 10
+
+
+def test_uses_of_a_place_are_unpacked_in_small_pieces():
+    """Each use takes about a hundred bytes once unpacked, and a place may have a million of them."""
+    rows = pa.RecordBatch.from_pydict({"place": [0] * 40 + [1] * 2, "uses": [bytes(100_000)] * 42})
+    pieces = [[sum(map(len, piece.column("uses").to_pylist())) for piece in held] for held in loss_difference._places(iter([rows]))]
+    assert list(map(sum, pieces)) == [4_000_000, 200_000]
+    assert max(map(max, pieces)) <= 300_000
