@@ -43,6 +43,7 @@ def map_texts(
     text_col: str,
     handle: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Run ``handle`` over bounded slices of two columns, which it finds as ``doc_id`` and ``text``.
 
@@ -54,7 +55,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", slice_bytes):
                 yield handle(part)
 
     return chosen.mapInArrow(run, f"doc_id {kind}, {schema}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -39,6 +40,9 @@ STRETCH_BREAK = re.compile(r"(?<=\S) (?!\Z)")
 REMEMBERED = 300_000
 SHORT_CHARS = 40
 
+# Text aligned at once: its stretches, tokens and links take over a hundred times as much memory.
+ALIGNED_BYTES = 2 << 20
+
 LINKS = "array<struct<a: int, b: int, times: int>>"
 
 
@@ -85,7 +89,7 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(files.byte_bpe)
         self.a.encode_special_tokens = True  # their strings inside a text are plain text
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
         # Printable bytes stand for themselves in the vocabulary; the others have the letters from U+0100 on, in order.
         letters = sorted(ByteLevel.alphabet())
@@ -102,24 +106,25 @@ class Aligner:
         self.sizes = [np.array(list(map(len, table)), np.int64) for table in (self.a_bytes, self.b_bytes)]
         self.names = np.array([str(k) for k in range(max(len(self.a_bytes), len(self.b_bytes)))], object)
 
-    def _encode_a(self, stretches: list[str]) -> list[list[int]]:
+    def _encode_a(self, stretches: list[str]) -> list[tuple[int, ...]]:
         """Byte-level ids, which take by far the longest to find, so those of short stretches are remembered."""
         new = [stretch for stretch in stretches if stretch not in self.known]
         found = self.a.encode_batch_fast([" " + stretch for stretch in new], add_special_tokens=False)
-        fresh = {stretch: encoded.ids for stretch, encoded in zip(new, found)}
+        # Python's garbage collector passes over tuples of numbers, but not over lists.
+        fresh = {stretch: tuple(encoded.ids) for stretch, encoded in zip(new, found)}
         ids = [fresh.get(stretch) or self.known[stretch] for stretch in stretches]
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known = {}
         self.known |= {stretch: own for stretch, own in fresh.items() if len(stretch) <= SHORT_CHARS}
         return ids
 
-    def _encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+    def _encode(self, stretches: list[str]) -> tuple[list[Sequence[int]], list[Sequence[int]], np.ndarray]:
         """Ids of both tokenizers for every stretch with a space before it, and whether both give back its bytes."""
         spaced = [" " + stretch for stretch in stretches]
         a = self._encode_a(stretches)
         b = self.b.encode(stretches, num_threads=1)
 
-        def given_back(ids: list[list[int]], table: list[bytes]) -> bytes:
+        def given_back(ids: list[Sequence[int]], table: list[bytes]) -> bytes:
             return b"".join(map(table.__getitem__, chain.from_iterable(ids)))
 
         exact = np.ones(len(stretches), bool)
@@ -209,7 +214,7 @@ def align_documents(docs: DataFrame, files: TokenizerFiles, id_col: str = "doc_i
         return pa.RecordBatch.from_arrays(arrays, ["doc_id", *found, "links"])
 
     schema = f"n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links {LINKS}"
-    return map_texts(docs, id_col, text_col, run, schema)
+    return map_texts(docs, id_col, text_col, run, schema, ALIGNED_BYTES)
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from knightline.llm import token_alignment
 from knightline.llm.token_alignment import Aligner, align_documents, rate_links, read_tokenizers
 from tests.llm.rows import SCHEMA, odd_rows, sentence
 
@@ -56,3 +59,20 @@ def test_links_are_rated_over_all_documents(spark, aligner):
         expected.append((doc_id, n_a, n_b, len(groups.split(";")) if groups else 0, links.total(), groups, best, total))
     found = rate_links(align_documents(spark.createDataFrame(rows, SCHEMA), read_tokenizers()))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_texts_are_aligned_in_small_slices(spark, monkeypatch):
+    """Aligning takes over a hundred times the memory of the text."""
+    sizes = []
+    map_texts = token_alignment.map_texts
+
+    def measured(docs, id_col, text_col, handle, schema, *options):
+        def size(part):
+            total = sum(map(len, part.column("text").to_pylist()))
+            return pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "bytes": [total] * part.num_rows})
+
+        sizes.extend(row["bytes"] for row in map_texts(docs, id_col, text_col, size, "bytes bigint", *options).collect())
+
+    monkeypatch.setattr(token_alignment, "map_texts", measured)
+    align_documents(spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 40_000).alias("text")), read_tokenizers())
+    assert len(sizes) == 40 and max(sizes) <= 2_200_000
